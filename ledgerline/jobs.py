@@ -11,10 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans import cleaning, kpis
+from ledgerline.plans import cleaning, exceptions, kpis, quality, serving
 from ledgerline.plans.extracts import Extracts
 from ledgerline.policy import DEFAULT_POLICY, Policy
-from ledgerline.sources import table_path, write_table
+from ledgerline.sources import (
+    RECEIVABLES_TABLES,
+    checkpoint_dir,
+    read_csv_report,
+    table_path,
+    write_csv_report,
+    write_table,
+)
+from ledgerline.sources.schemas import DATE_COLUMNS, MONEY_COLUMNS, RAW_COLUMNS
 
 
 class Run:
@@ -68,6 +76,44 @@ class Run:
             ),
         )
 
+    # Exceptions ----------------------------------------------------------
+    def exception_rules(self) -> list[DataFrame]:
+        return self.memo(
+            "exception_rules",
+            lambda: exceptions.exception_rules(
+                self.x.normalized("invoices"),
+                self.x.normalized("customers"),
+                self.x.normalized("payments"),
+                self.clean.status,
+                self.clean.customers,
+                self.clean.contracts,
+                self.customer_report(),
+                self.policy,
+            ),
+        )
+
+    def exception_log(self) -> DataFrame:
+        return self.memo("exception_log", lambda: exceptions.exception_log(self.exception_rules(), self.policy))
+
+    def flagged_customers(self) -> DataFrame:
+        return self.memo(
+            "flagged_customers",
+            lambda: exceptions.flag_customers(self.customer_report(), self.exception_log()),
+        )
+
+    # Quality and serving -------------------------------------------------
+    def raw_tables(self) -> dict[str, DataFrame]:
+        loose = Extracts(self.spark, self.folder, require=False)
+        return {t: loose.raw(t) for t in RECEIVABLES_TABLES}
+
+    def quality_report(self) -> DataFrame:
+        return self.memo(
+            "quality_report", lambda: quality.quality_report(self.spark, self.raw_tables(), self.policy)
+        )
+
+    def snapshot(self, month: str | None = None) -> DataFrame:
+        return serving.period_snapshot(self.monthly_summary(), month)
+
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         return write_table(df, table_path(self.spark, name))
 
@@ -184,3 +230,417 @@ def customer_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def entry_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*[F.col(c) for c in columns])
+
+
+# Exceptions -----------------------------------------------------------------
+
+
+def _rule(spark: SparkSession, folder: str, index: int) -> DataFrame:
+    rules = Run(spark, folder).exception_rules()
+    cols = exceptions.RULE_COLUMNS + (["contract_id"] if index == 9 else [])
+    return rules[index].select(*cols)
+
+
+def exc_duplicate_invoice(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw invoice row whose invoice id occurs more than once."""
+    return _rule(spark, folder, 0)
+
+
+def exc_missing_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw invoices whose customer is absent from the raw master."""
+    return _rule(spark, folder, 1)
+
+
+def exc_negative_invoice(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw invoices with a negative amount."""
+    return _rule(spark, folder, 2)
+
+
+def exc_negative_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw payments with a negative amount, attributed to their invoice's customer."""
+    return _rule(spark, folder, 3)
+
+
+def exc_unpaid_invoice(spark: SparkSession, folder: str) -> DataFrame:
+    """First reconciled invoices with nothing collected."""
+    return _rule(spark, folder, 4)
+
+
+def exc_overdue_invoice(spark: SparkSession, folder: str) -> DataFrame:
+    """First overdue reconciled invoices."""
+    return _rule(spark, folder, 5)
+
+
+def exc_late_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """First invoices whose latest payment came after the due date."""
+    return _rule(spark, folder, 6)
+
+
+def exc_high_overdue_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose rounded overdue ratio exceeds the threshold."""
+    return _rule(spark, folder, 7)
+
+
+def exc_inactive_open_invoice(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices with a balance for inactive customers."""
+    return _rule(spark, folder, 8)
+
+
+def exc_expired_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """First invoices dated after the end of an expired contract of their customer."""
+    return _rule(spark, folder, 9)
+
+
+def exception_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the numbered exception log."""
+    run = Run(spark, folder)
+    return run.publish("exception_report", run.exception_log())
+
+
+def flag_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the customer table with exception flags."""
+    run = Run(spark, folder)
+    return run.publish("customer_report", run.flagged_customers().select(*kpis.CUSTOMER_REPORT_COLUMNS))
+
+
+# Quality checks --------------------------------------------------------------
+
+
+def _checks(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    run = Run(spark, folder)
+    return quality.rule_checks(run.raw_tables(), names, run.policy)
+
+
+def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per extract, how many expected columns are absent."""
+    return quality.required_columns(spark, Run(spark, folder).raw_tables())
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows with a missing critical value, per keyed extract."""
+    return _checks(spark, folder, ["critical_fields_not_null"])
+
+
+def check_unique_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose primary key occurs more than once, per keyed extract."""
+    tables = Run(spark, folder).raw_tables()
+    parts = [quality.unique_key(tables[t], t) for t in ["customers", "invoices", "payments", "contracts", "cases"]]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_predicate(spark: SparkSession, folder: str) -> DataFrame:
+    """A caller-supplied invalidity condition; here negative invoice amounts."""
+    tables = Run(spark, folder).raw_tables()
+    return quality.predicate_check(
+        tables["invoices"], "invoice_amount_non_negative", "invoices", "Critical", F.col("invoice_amount") < 0
+    )
+
+
+def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Child rows whose reference is absent from the raw parent."""
+    parts = quality.foreign_keys(Run(spark, folder).raw_tables())
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Enumerated columns holding a value outside their allowed set."""
+    return _checks(
+        spark,
+        folder,
+        ["valid_active_flag", "valid_invoice_status", "valid_contract_status", "valid_case_status"],
+    )
+
+
+def check_non_negative(spark: SparkSession, folder: str) -> DataFrame:
+    """Money columns below zero."""
+    return _checks(
+        spark,
+        folder,
+        ["invoice_amount_non_negative", "payment_amount_non_negative", "target_revenue_non_negative"],
+    )
+
+
+def check_date_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices due before they were issued."""
+    return _checks(spark, folder, ["due_date_after_invoice_date"])
+
+
+def check_date_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments dated outside the accepted window."""
+    return _checks(spark, folder, ["payment_date_reasonable"])
+
+
+def check_value_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Targets whose collection rate is missing or outside zero to one."""
+    return _checks(spark, folder, ["target_collection_rate_valid"])
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the thirty-check audit report."""
+    run = Run(spark, folder)
+    return run.publish("quality_report", run.quality_report())
+
+
+# Dashboard and BI export -----------------------------------------------------
+
+
+def period_snapshot(spark: SparkSession, folder: str, month: str | None = None) -> DataFrame:
+    """The monthly summary row of a month, by default the latest."""
+    return Run(spark, folder).snapshot(month)
+
+
+def customer_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk, overdue and collection labels of each published customer."""
+    return serving.customer_categories(Run(spark, folder).flagged_customers())
+
+
+def bi_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the flat BI table."""
+    run = Run(spark, folder)
+    return run.publish("bi_export", serving.bi_export(run.flagged_customers(), run.snapshot()))
+
+
+def filter_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct dashboard filter values."""
+    run = Run(spark, folder)
+    return serving.filter_domains(run.monthly_summary(), run.flagged_customers())
+
+
+def customer_drilldown(
+    spark: SparkSession,
+    folder: str,
+    countries=None,
+    industries=None,
+    risk_ratings=None,
+) -> DataFrame:
+    """Published customers matching country, industry and risk lists (default: every value)."""
+    return serving.customer_drilldown(Run(spark, folder).flagged_customers(), countries, industries, risk_ratings)
+
+
+def top_outstanding_customers(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
+    """The largest outstanding balances among drilled-down customers."""
+    return serving.top_outstanding_customers(
+        serving.customer_drilldown(Run(spark, folder).flagged_customers()), k
+    )
+
+
+def executive_overview(spark: SparkSession, folder: str, month: str | None = None) -> DataFrame:
+    """Headline figures of a month plus High-risk overdue within the filter."""
+    run = Run(spark, folder)
+    return serving.executive_overview(run.snapshot(month), serving.customer_drilldown(run.flagged_customers()))
+
+
+def exception_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exception counts by severity and the most frequent types."""
+    return serving.exception_counts(Run(spark, folder).exception_log())
+
+
+def report_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Metric series for the dashboard charts."""
+    run = Run(spark, folder)
+    return serving.report_series(run.monthly_summary(), run.quality_report())
+
+
+# Loading and publishing runs ---------------------------------------------------
+
+_EIGHT_EXTRACTS = [
+    "customers",
+    "invoices",
+    "payments",
+    "contracts",
+    "cases",
+    "monthly_targets",
+    "close_input",
+    "transactions",
+]
+
+
+def load_raw_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the eight extracts by name and report rows and unparseable values per table.
+
+    Fails on a missing documented column.  Typed copies are written for later
+    stages; the returned table counts, per extract, stored rows, non-missing
+    date texts that do not parse and money values that are NaN (for the close
+    sheet: non-empty amount texts that are not plain numbers).
+    """
+    from ledgerline.functions import amount_text_parses, is_missing, parse_iso_date
+
+    x = Extracts(spark, folder)
+    parts = []
+    for name in _EIGHT_EXTRACTS:
+        raw = x.raw(name)
+        write_table(x.typed(name).drop("_ord"), table_path(spark, f"typed/{name}"))
+        dates = [] if name in ("close_input", "monthly_targets") else DATE_COLUMNS[name]
+        bad_dates = F.lit(0)
+        for c in dates:
+            bad_dates = bad_dates + F.when(
+                ~is_missing(c) & parse_iso_date(F.col(c)).isNull(), F.lit(1)
+            ).otherwise(F.lit(0))
+        if name == "close_input":
+            bad_amounts = F.lit(0)
+            for c in ["actual_eur", "plan_eur"]:
+                bad_amounts = bad_amounts + F.when(
+                    F.col(c).isNotNull() & (F.col(c) != "") & ~amount_text_parses(c), F.lit(1)
+                ).otherwise(F.lit(0))
+        else:
+            bad_amounts = F.lit(0)
+            for c in MONEY_COLUMNS[name]:
+                bad_amounts = bad_amounts + F.when(F.isnan(F.col(c)), F.lit(1)).otherwise(F.lit(0))
+        parts.append(
+            raw.agg(
+                F.count(F.lit(1)).alias("rows_read"),
+                F.coalesce(F.sum(bad_dates), F.lit(0)).cast("long").alias("bad_date_values"),
+                F.coalesce(F.sum(bad_amounts), F.lit(0)).cast("long").alias("bad_amount_values"),
+            ).select(F.lit(name).alias("table_name"), "rows_read", "bad_date_values", "bad_amount_values")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _count_rows(rows: list[tuple[str, DataFrame]], spark: SparkSession, name_col: str = "output_name") -> DataFrame:
+    """One row per written table: its name and the number of rows stored."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias(name_col), "row_count")
+             for n, df in rows]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+_CLEAN_OUTPUTS = [
+    ("clean_customers", "customers", lambda c: c.customers),
+    ("clean_contracts", "contracts", lambda c: c.contracts),
+    ("clean_invoices", "invoices", lambda c: c.invoices),
+    ("clean_payments", "payments", lambda c: c.payments),
+    ("clean_cases", "cases", lambda c: c.cases),
+    ("invoice_payment_status", None, lambda c: c.status),
+]
+
+
+def _write_clean_tables(run: Run) -> list[tuple[str, DataFrame, DataFrame]]:
+    written = []
+    for name, source, pick in _CLEAN_OUTPUTS:
+        cols = cleaning.CLEAN_COLUMNS.get(name, cleaning.STATUS_COLUMNS)
+        stored = run.publish(name, cleaning.published(pick(run.clean), cols))
+        rows_in = run.x.raw(source) if source else stored_clean_invoices(run)
+        written.append((name, rows_in, stored))
+    return written
+
+
+def stored_clean_invoices(run: Run) -> DataFrame:
+    return run.spark.read.parquet(table_path(run.spark, "clean_invoices"))
+
+
+def publish_clean_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the six processed tables and return rows read and written per table."""
+    run = Run(spark, folder)
+    written = _write_clean_tables(run)
+    parts = [
+        rows_in.agg(F.count(F.lit(1)).alias("rows_in")).crossJoin(
+            stored.agg(F.count(F.lit(1)).alias("rows_out"))
+        ).select(F.lit(name).alias("table_name"), F.col("rows_in").cast("long"), F.col("rows_out").cast("long"))
+        for name, rows_in, stored in written
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+class ProcessedRun(Run):
+    """A run whose cleaned tables are the published processed tables.
+
+    Published tables carry only their documented columns.  Each processed row
+    gets its stored position back from the raw extract: a processed row is the
+    first raw row of its key, so the position is that of the first raw row
+    with the same key.
+    """
+
+    _SOURCES = [
+        ("customers", "clean_customers", "customers", "customer_id"),
+        ("contracts", "clean_contracts", "contracts", "contract_id"),
+        ("invoices", "clean_invoices", "invoices", "invoice_id"),
+        ("payments", "clean_payments", "payments", "payment_id"),
+        ("cases", "clean_cases", "cases", "case_id"),
+        ("status", "invoice_payment_status", "invoices", "invoice_id"),
+    ]
+
+    def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY):
+        super().__init__(spark, folder, policy)
+        from ledgerline.operators import first_per_key
+
+        for attr, name, source, key in self._SOURCES:
+            stored = spark.read.parquet(table_path(spark, name))
+            positions = first_per_key(self.x.typed(source).select(key, "_ord"), [key]).withColumnRenamed(
+                key, "_pos_key"
+            )
+            self.clean._cache[attr] = stored.join(
+                positions, stored[key].eqNullSafe(positions["_pos_key"]), "left"
+            ).drop("_pos_key")
+
+
+def kpi_stage_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """From the published processed tables and raw targets, write the monthly summary and customer table."""
+    run = ProcessedRun(spark, folder)
+    summary = run.publish("monthly_summary", run.monthly_summary())
+    report = run.publish("customer_report", run.customer_report().select(*kpis.CUSTOMER_REPORT_COLUMNS))
+    return _count_rows([("monthly_summary", summary), ("customer_report", report)], spark)
+
+
+def exception_stage_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the exception log from raw and processed tables and republish the customer table flagged.
+
+    The flagged table is checkpointed before it replaces the customer table it
+    was computed from.
+    """
+    run = ProcessedRun(spark, folder)
+    stored_report = spark.read.parquet(table_path(spark, "customer_report"))
+    run._memo["customer_report"] = stored_report
+    log = run.publish("exception_report", run.exception_log())
+    flagged = exceptions.flag_customers(stored_report, log).select(*kpis.CUSTOMER_REPORT_COLUMNS)
+    checkpoint_dir(spark)
+    final = run.publish("customer_report", flagged.checkpoint(eager=True))
+    return _count_rows([("exception_report", log), ("customer_report", final)], spark)
+
+
+def receivables_reporting_pack(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole receivables job and return rows written per output.
+
+    Writes the quality report, six processed tables, the monthly summary,
+    the exception log, the flagged customer table and the BI export, each
+    replacing earlier output.  Failed checks do not stop the run.  Stages after
+    cleaning read the stored processed tables, so a rerun after a stop resumes
+    from complete tables and gives the same outputs.
+    """
+    run = Run(spark, folder)
+    outputs = [("quality_report", run.publish("quality_report", run.quality_report()))]
+    outputs += [(name, stored) for name, _, stored in _write_clean_tables(run)]
+    processed = ProcessedRun(spark, folder)
+    summary = processed.publish("monthly_summary", processed.monthly_summary())
+    outputs.append(("monthly_summary", summary))
+    log = processed.publish("exception_report", processed.exception_log())
+    outputs.append(("exception_report", log))
+    flagged = processed.publish(
+        "customer_report",
+        exceptions.flag_customers(processed.customer_report(), log).select(*kpis.CUSTOMER_REPORT_COLUMNS),
+    )
+    outputs.append(("customer_report", flagged))
+    export = processed.publish("bi_export", serving.bi_export(flagged, serving.period_snapshot(summary)))
+    outputs.append(("bi_export", export))
+    return _count_rows(outputs, spark)
+
+
+def publish_report_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the exception log as headed CSV text and return it read back by header."""
+    run = Run(spark, folder)
+    path = table_path(spark, "reports/exception_report_csv")
+    write_csv_report(run.exception_log().select(*exceptions.LOG_COLUMNS), path)
+    return read_csv_report(spark, path)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerline.functions import missing_to_null
 
 from ledgerline.sources.extracts import read_extract, typed
 
@@ -11,23 +14,36 @@ class Extracts:
     """Raw and typed views of the extracts in one folder.
 
     ``raw(name)`` keeps every column as delivered (plus ``_ord``);
+    ``normalized(name)`` only reads missing-value texts as NULL;
     ``typed(name)`` turns missing-value texts into NULL, dates into dates and
     money into decimal(18,2).  DataFrames are built once per instance so that
     one job plan reuses the same scans.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet", require: bool = True):
         self.spark = spark
         self.folder = folder
         self.fmt = fmt
+        self.require = require
         self._raw: dict[str, DataFrame] = {}
         self._typed: dict[str, DataFrame] = {}
+        self._normalized: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
-            self._raw[name] = read_extract(self.spark, self.folder, name, self.fmt)
+            self._raw[name] = read_extract(self.spark, self.folder, name, self.fmt, self.require)
         return self._raw[name]
 
+    def normalized(self, name: str) -> DataFrame:
+        """Raw extract with missing-value texts read as NULL; dates stay text, amounts stay doubles."""
+        if name not in self._normalized:
+            df = self.raw(name)
+            text = {c for c, t in df.dtypes if t == "string"}
+            self._normalized[name] = df.select(
+                *[missing_to_null(c).alias(c) if c in text else F.col(c) for c in df.columns]
+            )
+        return self._normalized[name]
+
     def typed(self, name: str) -> DataFrame:
         if name not in self._typed:
             self._typed[name] = typed(self.raw(name), name)

@@ -57,11 +57,14 @@ CUSTOMER_REPORT_COLUMNS = [
     "exception_flag",
 ]
 
-_ZERO = F.lit(0).cast(MONEY)
+
+
+def _zero() -> F.Column:
+    return F.lit(0).cast(MONEY)
 
 
 def _overdue_part() -> F.Column:
-    return F.when(F.col("is_overdue"), F.col("outstanding_amount")).otherwise(_ZERO)
+    return F.when(F.col("is_overdue"), F.col("outstanding_amount")).otherwise(_zero())
 
 
 def _with_customer_attributes(status: DataFrame, customers_clean: DataFrame) -> DataFrame:
@@ -92,7 +95,7 @@ def monthly_receivables(status: DataFrame, customers_clean: DataFrame) -> DataFr
         F.sum("_revenue").cast(MONEY).alias("total_revenue"),
         F.sum("_collected").cast(MONEY).alias("collected_amount"),
         F.sum("_outstanding").cast(MONEY).alias("outstanding_amount"),
-        F.coalesce(F.sum("_overdue"), _ZERO).cast(MONEY).alias("overdue_amount"),
+        F.coalesce(F.sum("_overdue"), _zero()).cast(MONEY).alias("overdue_amount"),
         F.try_divide(F.sum("_days_sum").cast("double"), F.sum("_days_n").cast("double")).alias(
             "avg_days_to_payment"
         ),
@@ -126,7 +129,7 @@ def monthly_cases(cases_clean: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
         .agg(
             F.count_if(status.isin(*policy.open_case_statuses)).cast("long").alias("open_cases"),
             F.count_if(status == "Closed").cast("long").alias("closed_cases"),
-            F.coalesce(F.sum("case_amount"), _ZERO).cast(MONEY).alias("case_amount"),
+            F.coalesce(F.sum("case_amount"), _zero()).cast(MONEY).alias("case_amount"),
         )
     )
 
@@ -142,7 +145,7 @@ def monthly_target_totals(targets: DataFrame) -> DataFrame:
         targets.filter(F.col("month").isNotNull())
         .withColumn("reporting_month", month_label("month"))
         .groupBy("reporting_month")
-        .agg(F.coalesce(F.sum("target_revenue"), _ZERO).cast(MONEY).alias("target_revenue"))
+        .agg(F.coalesce(F.sum("target_revenue"), _zero()).cast(MONEY).alias("target_revenue"))
     )
 
 
@@ -186,7 +189,7 @@ def monthly_summary(
         ratio(F.col("overdue_amount"), F.col("total_revenue")).alias("overdue_rate"),
         F.coalesce(F.col("open_cases"), F.lit(0)).cast("long").alias("open_cases"),
         F.coalesce(F.col("closed_cases"), F.lit(0)).cast("long").alias("closed_cases"),
-        F.coalesce(F.col("case_amount"), _ZERO).cast(MONEY).alias("case_amount"),
+        F.coalesce(F.col("case_amount"), _zero()).cast(MONEY).alias("case_amount"),
         F.coalesce(round_half_even(F.col("avg_days_to_payment"), 1), F.lit(0.0)).alias("avg_days_to_payment"),
         ratio(F.col("high_risk_invoices"), F.col("total_customers")).alias("high_risk_customer_share"),
         F.col("target_revenue").cast(MONEY).alias("target_revenue"),
@@ -204,7 +207,7 @@ def customer_receivables(status: DataFrame) -> DataFrame:
             F.sum("invoice_amount").cast(MONEY).alias("total_invoice_amount"),
             F.sum("collected_amount").cast(MONEY).alias("collected_amount"),
             F.sum("outstanding_amount").cast(MONEY).alias("outstanding_amount"),
-            F.coalesce(F.sum(_overdue_part()), _ZERO).cast(MONEY).alias("overdue_amount"),
+            F.coalesce(F.sum(_overdue_part()), _zero()).cast(MONEY).alias("overdue_amount"),
             F.avg("days_to_payment").alias("avg_days_to_payment"),
         )
     )
@@ -216,7 +219,7 @@ def customer_contracts(contracts_clean: DataFrame) -> DataFrame:
         contracts_clean.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
-            F.coalesce(F.sum("annual_contract_value"), _ZERO).cast(MONEY).alias("contract_value"),
+            F.coalesce(F.sum("annual_contract_value"), _zero()).cast(MONEY).alias("contract_value"),
             F.count_if(F.col("contract_status") == "Active").cast("long").alias("active_contracts"),
         )
     )
@@ -248,9 +251,9 @@ def customer_report(
         .join(contracts, "customer_id", "left")
         .join(open_cases, "customer_id", "left")
     )
-    invoiced = F.coalesce(F.col("total_invoice_amount"), _ZERO)
-    overdue = F.coalesce(F.col("overdue_amount"), _ZERO)
-    outstanding = F.coalesce(F.col("outstanding_amount"), _ZERO)
+    invoiced = F.coalesce(F.col("total_invoice_amount"), _zero())
+    overdue = F.coalesce(F.col("overdue_amount"), _zero())
+    outstanding = F.coalesce(F.col("outstanding_amount"), _zero())
     raw_ratio = F.coalesce(F.try_divide(overdue.cast("double"), invoiced.cast("double")), F.lit(0.0))
     status = (
         F.when((F.col("active_flag") == "N") & (outstanding > 0), F.lit("Review inactive account"))
@@ -266,12 +269,12 @@ def customer_report(
         "risk_rating",
         "account_manager",
         invoiced.cast(MONEY).alias("total_invoice_amount"),
-        F.coalesce(F.col("collected_amount"), _ZERO).cast(MONEY).alias("collected_amount"),
+        F.coalesce(F.col("collected_amount"), _zero()).cast(MONEY).alias("collected_amount"),
         outstanding.cast(MONEY).alias("outstanding_amount"),
         overdue.cast(MONEY).alias("overdue_amount"),
         round_half_even(raw_ratio, 4).alias("overdue_ratio"),
         F.coalesce(round_half_even(F.col("avg_days_to_payment"), 1), F.lit(0.0)).alias("avg_days_to_payment"),
-        F.coalesce(F.col("contract_value"), _ZERO).cast(MONEY).alias("contract_value"),
+        F.coalesce(F.col("contract_value"), _zero()).cast(MONEY).alias("contract_value"),
         F.coalesce(F.col("active_contracts"), F.lit(0)).cast("long").alias("active_contracts"),
         F.coalesce(F.col("open_cases"), F.lit(0)).cast("long").alias("open_cases"),
         status.alias("reporting_status"),
