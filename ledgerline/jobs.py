@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans import cleaning, exceptions, kpis, quality, serving
+from ledgerline.plans import close, cleaning, exceptions, kpis, marts, quality, serving, transactions
 from ledgerline.plans.extracts import Extracts
 from ledgerline.policy import DEFAULT_POLICY, Policy
 from ledgerline.sources import (
@@ -21,6 +21,7 @@ from ledgerline.sources import (
     table_path,
     write_csv_report,
     write_table,
+    write_text_summary,
 )
 from ledgerline.sources.schemas import DATE_COLUMNS, MONEY_COLUMNS, RAW_COLUMNS
 
@@ -644,3 +645,244 @@ def publish_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     path = table_path(spark, "reports/exception_report_csv")
     write_csv_report(run.exception_log().select(*exceptions.LOG_COLUMNS), path)
     return read_csv_report(spark, path)
+
+
+# SQL-style marts ---------------------------------------------------------------
+
+
+class MartRun:
+    """Typed raw extracts and the reporting base shared by the marts of one run."""
+
+    def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY):
+        self.spark = spark
+        self.policy = policy
+        self.x = Extracts(spark, folder)
+        self._base = None
+        self._kpis = None
+
+    @property
+    def base(self) -> DataFrame:
+        if self._base is None:
+            self._base = marts.reporting_base(
+                self.x.typed("invoices"), self.x.typed("payments"), self.x.typed("customers"), self.policy.as_of
+            )
+        return self._base
+
+    @property
+    def kpis(self) -> DataFrame:
+        if self._kpis is None:
+            self._kpis = marts.monthly_kpis(self.base, self.x.typed("monthly_targets"))
+        return self._kpis
+
+
+def mart_invoice_controls(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of raw invoice control counts."""
+    run = MartRun(spark, folder)
+    return marts.invoice_controls(run.x.typed("invoices"), run.x.typed("customers"))
+
+
+def mart_reporting_base(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid-amount invoices with customer attributes and payment totals."""
+    return MartRun(spark, folder).base
+
+
+def mart_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly KPIs of the reporting base."""
+    return MartRun(spark, folder).kpis
+
+
+def mart_exceptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Uncapped, numbered SQL-style exception list."""
+    run = MartRun(spark, folder)
+    return marts.exceptions(run.base, run.policy)
+
+
+def mart_dashboard_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-customer export with the latest month's KPIs."""
+    run = MartRun(spark, folder)
+    return marts.dashboard_export(run.base, run.kpis, run.policy)
+
+
+def mart_outstanding_rank(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Customers ranked by outstanding amount, ranks up to k."""
+    return marts.outstanding_rank(MartRun(spark, folder).base, k)
+
+
+def mart_operational_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly operations view with two all-time figures."""
+    run = MartRun(spark, folder)
+    return marts.operational_summary(run.base, run.kpis, run.x.typed("cases"))
+
+
+def sql_marts_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the seven marts from the typed raw extracts and write each; return rows written.
+
+    The reporting base and monthly KPIs are written first and the other marts
+    are built from the stored copies.
+    """
+    run = MartRun(spark, folder)
+    base = write_table(run.base, table_path(spark, "marts/reporting_base"))
+    kpis_ = write_table(
+        marts.monthly_kpis(base, run.x.typed("monthly_targets")), table_path(spark, "marts/monthly_kpis")
+    )
+    outputs = [
+        ("invoice_controls", marts.invoice_controls(run.x.typed("invoices"), run.x.typed("customers"))),
+        ("exceptions", marts.exceptions(base, run.policy)),
+        ("dashboard_export", marts.dashboard_export(base, kpis_, run.policy)),
+        ("outstanding_rank", marts.outstanding_rank(base)),
+        ("operational_summary", marts.operational_summary(base, kpis_, run.x.typed("cases"))),
+    ]
+    written = [("reporting_base", base), ("monthly_kpis", kpis_)]
+    written += [(name, write_table(df, table_path(spark, f"marts/{name}"))) for name, df in outputs]
+    return _count_rows(written, spark)
+
+
+# Monthly close -------------------------------------------------------------------
+
+
+def _close_input(spark: SparkSession, folder: str) -> DataFrame:
+    return Extracts(spark, folder, require=False).raw("close_input")
+
+
+def close_input_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Close rows and amount fields that do not parse."""
+    return close.input_errors(_close_input(spark, folder))
+
+
+def close_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per close row: variance, status and action."""
+    return close.variance(_close_input(spark, folder))
+
+
+def close_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality issues of each close row."""
+    return close.issues(_close_input(spark, folder))
+
+
+def close_unit_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per business unit close totals."""
+    return close.unit_scorecard(close.variance(_close_input(spark, folder)))
+
+
+def close_control_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of close totals with the report status."""
+    rows = _close_input(spark, folder)
+    return close.control_summary(close.variance(rows), close.issues(rows))
+
+
+def close_issue_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Close issue counts by unit and severity."""
+    return close.issue_summary(close.issues(_close_input(spark, folder)))
+
+
+def close_audit_log(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Four audit rows for the close run."""
+    rows = _close_input(spark, folder)
+    return close.audit_log(rows, close.variance(rows), close.issues(rows), run_id or DEFAULT_POLICY.run_id)
+
+
+def monthly_close_report(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Run the close: stop on a missing column or unparseable amount, else publish six outputs.
+
+    Returns the control summary row.  Outputs are written even when the close
+    is blocked by quality issues.
+    """
+    rows = _close_input(spark, folder)
+    absent = close.missing_columns(rows)
+    if absent:
+        if rows.limit(1).count() == 0:
+            return spark.createDataFrame([], close_control_schema())
+        raise close.CloseInputError(f"close input has no column '{absent[0]}'")
+    errors = close.input_errors(rows).limit(1).collect()
+    if errors:
+        e = errors[0]
+        raise close.CloseInputError(
+            f"close input amount '{e['field']}' of business unit '{e['business_unit']}' "
+            f"(month {e['month']}) is not a number: {e['value']!r}"
+        )
+    report = write_table(close.variance(rows), table_path(spark, "close/monthly_report"))
+    issue_rows = write_table(close.issues(rows), table_path(spark, "close/quality_issues"))
+    write_table(close.unit_scorecard(report), table_path(spark, "close/business_unit_scorecard"))
+    summary = write_table(close.control_summary(report, issue_rows), table_path(spark, "close/control_summary"))
+    write_table(close.issue_summary(issue_rows), table_path(spark, "close/exception_summary"))
+    write_table(
+        close.audit_log(rows, report, issue_rows, run_id or DEFAULT_POLICY.run_id),
+        table_path(spark, "close/audit_log"),
+    )
+    return summary
+
+
+def close_control_schema() -> str:
+    return (
+        "rows_processed bigint, actual_eur decimal(18,2), plan_eur decimal(18,2), variance_eur decimal(18,2), "
+        "variance_pct double, review_items bigint, quality_issues bigint, report_status string"
+    )
+
+
+# Transactions ---------------------------------------------------------------------
+
+
+def _labelled(spark: SparkSession, folder: str) -> DataFrame:
+    return transactions.quarantine(Extracts(spark, folder).typed("transactions"))
+
+
+def txn_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction labelled OK or REJECTED with a reason."""
+    return _labelled(spark, folder)
+
+
+def txn_validation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions per validation status."""
+    return transactions.validation_counts(_labelled(spark, folder))
+
+
+def txn_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted amount per month and business unit."""
+    return transactions.monthly_totals(transactions.accepted(_labelled(spark, folder)))
+
+
+def txn_segment_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted amount per segment."""
+    return transactions.segment_totals(transactions.accepted(_labelled(spark, folder)))
+
+
+def txn_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct unit, region and segment combinations among accepted transactions."""
+    return transactions.dimensions(transactions.accepted(_labelled(spark, folder)))
+
+
+def txn_executive_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted record count and total, also written as a text summary."""
+    summary = transactions.executive_summary(transactions.accepted(_labelled(spark, folder)))
+    stored = write_table(summary, table_path(spark, "transactions/executive_summary"))
+    write_text_summary(transactions.summary_lines(stored), "line", table_path(spark, "transactions/executive_summary_text"))
+    return stored
+
+
+def transaction_validation_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the transactions extract and publish accepted and rejected rows and the summaries."""
+    from ledgerline.sources import check_columns
+
+    x = Extracts(spark, folder, require=False)
+    check_columns(x.raw("transactions"), "transactions")
+    labelled = write_table(
+        transactions.quarantine(x.typed("transactions")), table_path(spark, "transactions/labelled")
+    )
+    ok = write_table(transactions.accepted(labelled), table_path(spark, "transactions/accepted"))
+    bad = write_table(transactions.rejected(labelled), table_path(spark, "transactions/rejected"))
+    counts = write_table(transactions.validation_counts(labelled), table_path(spark, "transactions/validation_report"))
+    monthly = write_table(transactions.monthly_totals(ok), table_path(spark, "transactions/monthly_summary"))
+    dims = write_table(transactions.dimensions(ok), table_path(spark, "transactions/business_metadata"))
+    summary = write_table(transactions.executive_summary(ok), table_path(spark, "transactions/executive_summary"))
+    write_text_summary(transactions.summary_lines(summary), "line", table_path(spark, "transactions/executive_summary_text"))
+    return _count_rows(
+        [
+            ("accepted", ok),
+            ("rejected", bad),
+            ("validation_report", counts),
+            ("monthly_summary", monthly),
+            ("business_metadata", dims),
+            ("executive_summary", summary),
+        ],
+        spark,
+    )

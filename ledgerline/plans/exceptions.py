@@ -100,6 +100,10 @@ def _rule_row(
     ]
 
 
+def _id(c: str) -> Column:
+    return F.coalesce(F.col(c), F.lit("(missing id)"))
+
+
 def _raw_invoice_month() -> Column:
     return month_label(parse_iso_date(F.col("invoice_date")))
 
@@ -123,11 +127,7 @@ def duplicate_invoices(invoices: DataFrame) -> DataFrame:
             F.col("customer_id"),
             "Duplicate invoice ID",
             "Critical",
-            F.format_string(
-                "Invoice %s appears %d times in the invoice extract.",
-                F.coalesce(F.col("invoice_id"), F.lit("(missing id)")),
-                F.col("_copies"),
-            ),
+            F.format_string("Invoice %s occurs more than once in the invoice extract.", _id("invoice_id")),
             F.col("invoice_id"),
         ),
         *_keys(1, ord_key=F.col(ORD)),
@@ -143,11 +143,7 @@ def missing_customers(invoices: DataFrame, customers: DataFrame) -> DataFrame:
             F.col("customer_id"),
             "Missing customer data",
             "Critical",
-            F.format_string(
-                "Invoice %s refers to customer %s, which is not in the customer master.",
-                F.coalesce(F.col("invoice_id"), F.lit("(missing id)")),
-                F.coalesce(F.col("customer_id"), F.lit("(missing id)")),
-            ),
+            F.format_string("Invoice %s refers to a customer missing from the customer master.", _id("invoice_id")),
             F.col("invoice_id"),
         ),
         *_keys(2, ord_key=F.col(ORD)),
@@ -162,11 +158,7 @@ def negative_invoices(invoices: DataFrame) -> DataFrame:
             F.col("customer_id"),
             "Negative amount",
             "Critical",
-            F.format_string(
-                "Invoice %s has a negative amount of %s.",
-                F.coalesce(F.col("invoice_id"), F.lit("(missing id)")),
-                F.col("invoice_amount").cast("string"),
-            ),
+            F.format_string("Invoice %s has a negative amount.", _id("invoice_id")),
             F.col("invoice_id"),
             action="Negative invoice",
         ),
@@ -192,12 +184,7 @@ def negative_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
             customer,
             "Negative amount",
             "High",
-            F.format_string(
-                "Payment %s for invoice %s has a negative amount of %s.",
-                F.coalesce(F.col("payment_id"), F.lit("(missing id)")),
-                F.coalesce(F.col("invoice_id"), F.lit("(missing id)")),
-                F.col("payment_amount").cast("string"),
-            ),
+            F.format_string("Payment %s has a negative amount.", _id("payment_id")),
             F.col("payment_id"),
             action="Negative payment",
         ),
@@ -213,9 +200,7 @@ def unpaid_invoices(status: DataFrame, cap: int | None = 80) -> DataFrame:
             F.col("customer_id"),
             "Invoice without payment",
             "Medium",
-            F.format_string(
-                "Invoice %s has no recorded payment.", F.coalesce(F.col("invoice_id"), F.lit("(missing id)"))
-            ),
+            F.format_string("Invoice %s has no recorded payment.", _id("invoice_id")),
             F.col("invoice_id"),
         ),
         *_keys(5, ord_key=F.col(ORD)),
@@ -231,11 +216,7 @@ def overdue_invoices(status: DataFrame, cap: int | None = 100) -> DataFrame:
             F.col("customer_id"),
             "Overdue invoice",
             "High",
-            F.format_string(
-                "Invoice %s is overdue with %s outstanding.",
-                F.coalesce(F.col("invoice_id"), F.lit("(missing id)")),
-                F.col("outstanding_amount").cast("string"),
-            ),
+            F.format_string("Invoice %s is past its due date with a balance outstanding.", _id("invoice_id")),
             F.col("invoice_id"),
         ),
         *_keys(6, ord_key=F.col(ORD)),
@@ -251,12 +232,7 @@ def late_payments(status: DataFrame, cap: int | None = 80) -> DataFrame:
             F.col("customer_id"),
             "Payment after due date",
             "Low",
-            F.format_string(
-                "Invoice %s was last paid on %s, after its due date %s.",
-                F.coalesce(F.col("invoice_id"), F.lit("(missing id)")),
-                F.col("payment_date").cast("string"),
-                F.col("due_date").cast("string"),
-            ),
+            F.format_string("Invoice %s was paid after its due date.", _id("invoice_id")),
             F.col("invoice_id"),
         ),
         *_keys(7, ord_key=F.col(ORD)),
@@ -273,11 +249,7 @@ def high_overdue_ratios(report: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
             F.col("customer_id"),
             "High overdue ratio",
             "High",
-            F.format_string(
-                "Customer %s has %s of its invoiced amount overdue.",
-                F.coalesce(F.col("customer_id"), F.lit("(missing id)")),
-                F.format_string("%.1f%%", F.col("overdue_ratio") * 100),
-            ),
+            F.format_string("Customer %s has more than 30%% of its invoiced amount overdue.", _id("customer_id")),
             F.col("customer_id"),
         ),
         *_keys(
@@ -300,11 +272,7 @@ def inactive_open_invoices(status: DataFrame, customers_clean: DataFrame) -> Dat
             F.col("customer_id"),
             "Inactive customer with open invoice",
             "High",
-            F.format_string(
-                "Invoice %s has %s outstanding for an inactive customer.",
-                F.coalesce(F.col("invoice_id"), F.lit("(missing id)")),
-                F.col("outstanding_amount").cast("string"),
-            ),
+            F.format_string("Invoice %s has a balance for an inactive customer.", _id("invoice_id")),
             F.col("invoice_id"),
         ),
         *_keys(9, ord_key=F.col(ORD)),
@@ -339,13 +307,7 @@ def expired_contract_invoices(
             F.col("customer_id"),
             "Contract expired but invoice active",
             "Medium",
-            F.format_string(
-                "Invoice %s dated %s follows the end of expired contract %s on %s.",
-                F.coalesce(F.col("invoice_id"), F.lit("(missing id)")),
-                F.col("invoice_date").cast("string"),
-                F.coalesce(F.col("contract_id"), F.lit("(missing id)")),
-                F.col("contract_end_date").cast("string"),
-            ),
+            F.format_string("Invoice %s is dated after the end of expired contract %s.", _id("invoice_id"), _id("contract_id")),
             F.col("invoice_id"),
         ),
         F.col("contract_id"),

@@ -17,7 +17,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     The SparkContext is pointed at it when it is only present in the
-    configuration.  Raises when neither is set.
+    configuration; when no folder is named at all, a folder under the
+    session's warehouse directory is used.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -25,9 +26,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        # No checkpoint folder named: use one under the session's warehouse
+        # folder, which the cluster shares like its tables.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_ledgerline_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -41,6 +43,7 @@ def output_root(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/published"
 
 
+
 def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{(root or output_root(spark)).rstrip('/')}/{name}"
 
