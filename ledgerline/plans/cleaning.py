@@ -114,15 +114,19 @@ def clean_invoices(invoices: DataFrame, customers_clean: DataFrame, policy: Poli
     return kept.select(*CLEAN_COLUMNS["clean_invoices"], ORD)
 
 
-def clean_payments(payments: DataFrame, invoices_clean: DataFrame) -> DataFrame:
-    """First copy per payment id, for a clean invoice, with a valid amount and date."""
+def valid_payments(payments: DataFrame) -> DataFrame:
+    """First copy per payment id, kept when its amount and date are valid (any invoice)."""
     first = first_per_key(payments, ["payment_id"])
-    valid = first.filter(
+    return first.filter(
         F.col("payment_amount").isNotNull()
         & (F.col("payment_amount") >= 0)
         & F.col("payment_date").isNotNull()
     )
-    kept = semi_join_null_safe(valid, invoices_clean, "invoice_id", "invoice_id")
+
+
+def clean_payments(payments: DataFrame, invoices_clean: DataFrame) -> DataFrame:
+    """First copy per payment id, for a clean invoice, with a valid amount and date."""
+    kept = semi_join_null_safe(valid_payments(payments), invoices_clean, "invoice_id", "invoice_id")
     return kept.select(*CLEAN_COLUMNS["clean_payments"], ORD)
 
 
@@ -214,6 +218,14 @@ class CleanTables:
 
     @property
     def status(self) -> DataFrame:
+        # Totals of valid first-copy payments joined to clean invoices equal
+        # those of clean payments: the join itself keeps only clean invoices'
+        # payments, so clean invoices are not derived a second time.
         return self._get(
-            "status", lambda: invoice_payment_status(self.invoices, self.payments, self.policy)
+            "status",
+            lambda: reconcile(
+                self.invoices,
+                payment_totals(valid_payments(self.x.typed("payments"))),
+                self.policy.as_of,
+            ),
         )
