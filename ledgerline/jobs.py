@@ -17,6 +17,7 @@ from ledgerline.policy import DEFAULT_POLICY, Policy
 from ledgerline.sources import (
     RECEIVABLES_TABLES,
     checkpoint_dir,
+    materialize,
     read_csv_report,
     table_path,
     write_csv_report,
@@ -29,14 +30,24 @@ from ledgerline.sources.schemas import DATE_COLUMNS, MONEY_COLUMNS, RAW_COLUMNS
 class Run:
     """Shared inputs of one job run: extracts, cleaned tables and KPIs, built lazily."""
 
-    def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY):
+    def __init__(
+        self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, shared: bool = False
+    ):
         self.spark = spark
         self.folder = folder
         self.policy = policy
+        self.shared = shared
         self.x = Extracts(spark, folder)
         self.clean = cleaning.CleanTables(self.x, policy)
         self._memo: dict[str, DataFrame] = {}
 
+    def shared_table(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` stored once when this run feeds it to several outputs, else as is."""
+        return materialize(df, name) if self.shared else df
+
+    def status(self) -> DataFrame:
+        return self.memo("status", lambda: self.shared_table("status", self.clean.status))
+
     def memo(self, name, build):
         if name not in self._memo:
             self._memo[name] = build()
@@ -46,7 +57,7 @@ class Run:
     def monthly_receivables(self) -> DataFrame:
         return self.memo(
             "monthly_receivables",
-            lambda: kpis.monthly_receivables(self.clean.status, self.clean.customers),
+            lambda: kpis.monthly_receivables(self.status(), self.clean.customers),
         )
 
     def monthly_cases(self) -> DataFrame:
@@ -68,12 +79,15 @@ class Run:
     def customer_report(self) -> DataFrame:
         return self.memo(
             "customer_report",
-            lambda: kpis.customer_report(
-                self.clean.customers,
-                kpis.customer_receivables(self.clean.status),
-                kpis.customer_contracts(self.clean.contracts),
-                kpis.customer_open_cases(self.clean.cases, self.policy),
-                self.policy,
+            lambda: self.shared_table(
+                "customer_report",
+                kpis.customer_report(
+                    self.clean.customers,
+                    kpis.customer_receivables(self.status()),
+                    kpis.customer_contracts(self.clean.contracts),
+                    kpis.customer_open_cases(self.clean.cases, self.policy),
+                    self.policy,
+                ),
             ),
         )
 
@@ -85,7 +99,7 @@ class Run:
                 self.x.normalized("invoices"),
                 self.x.normalized("customers"),
                 self.x.normalized("payments"),
-                self.clean.status,
+                self.status(),
                 self.clean.customers,
                 self.clean.contracts,
                 self.customer_report(),
@@ -99,7 +113,9 @@ class Run:
     def flagged_customers(self) -> DataFrame:
         return self.memo(
             "flagged_customers",
-            lambda: exceptions.flag_customers(self.customer_report(), self.exception_log()),
+            lambda: exceptions.flag_customers(
+                self.customer_report(), exceptions.logged_customers(self.exception_rules(), self.policy)
+            ),
         )
 
     # Quality and serving -------------------------------------------------
@@ -294,13 +310,13 @@ def exc_expired_contract(spark: SparkSession, folder: str) -> DataFrame:
 
 def exception_report(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the numbered exception log."""
-    run = Run(spark, folder)
+    run = Run(spark, folder, shared=True)
     return run.publish("exception_report", run.exception_log())
 
 
 def flag_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the customer table with exception flags."""
-    run = Run(spark, folder)
+    run = Run(spark, folder, shared=True)
     return run.publish("customer_report", run.flagged_customers().select(*kpis.CUSTOMER_REPORT_COLUMNS))
 
 
@@ -398,18 +414,18 @@ def period_snapshot(spark: SparkSession, folder: str, month: str | None = None)
 
 def customer_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Risk, overdue and collection labels of each published customer."""
-    return serving.customer_categories(Run(spark, folder).flagged_customers())
+    return serving.customer_categories(Run(spark, folder, shared=True).flagged_customers())
 
 
 def bi_export(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the flat BI table."""
-    run = Run(spark, folder)
+    run = Run(spark, folder, shared=True)
     return run.publish("bi_export", serving.bi_export(run.flagged_customers(), run.snapshot()))
 
 
 def filter_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct dashboard filter values."""
-    run = Run(spark, folder)
+    run = Run(spark, folder, shared=True)
     return serving.filter_domains(run.monthly_summary(), run.flagged_customers())
 
 
@@ -421,30 +437,30 @@ def customer_drilldown(
     risk_ratings=None,
 ) -> DataFrame:
     """Published customers matching country, industry and risk lists (default: every value)."""
-    return serving.customer_drilldown(Run(spark, folder).flagged_customers(), countries, industries, risk_ratings)
+    return serving.customer_drilldown(Run(spark, folder, shared=True).flagged_customers(), countries, industries, risk_ratings)
 
 
 def top_outstanding_customers(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     """The largest outstanding balances among drilled-down customers."""
     return serving.top_outstanding_customers(
-        serving.customer_drilldown(Run(spark, folder).flagged_customers()), k
+        serving.customer_drilldown(Run(spark, folder, shared=True).flagged_customers()), k
     )
 
 
 def executive_overview(spark: SparkSession, folder: str, month: str | None = None) -> DataFrame:
     """Headline figures of a month plus High-risk overdue within the filter."""
-    run = Run(spark, folder)
+    run = Run(spark, folder, shared=True)
     return serving.executive_overview(run.snapshot(month), serving.customer_drilldown(run.flagged_customers()))
 
 
 def exception_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Exception counts by severity and the most frequent types."""
-    return serving.exception_counts(Run(spark, folder).exception_log())
+    return serving.exception_counts(Run(spark, folder, shared=True).exception_log())
 
 
 def report_series(spark: SparkSession, folder: str) -> DataFrame:
     """Metric series for the dashboard charts."""
-    run = Run(spark, folder)
+    run = Run(spark, folder, shared=True)
     return serving.report_series(run.monthly_summary(), run.quality_report())
 
 
@@ -559,10 +575,10 @@ def publish_clean_tables(spark: SparkSession, folder: str) -> DataFrame:
 class ProcessedRun(Run):
     """A run whose cleaned tables are the published processed tables.
 
-    Published tables carry only their documented columns.  Each processed row
-    gets its stored position back from the raw extract: a processed row is the
-    first raw row of its key, so the position is that of the first raw row
-    with the same key.
+    Published tables carry only their documented columns.  With
+    ``with_positions`` each processed row gets its stored position back from
+    the raw extract (a processed row is the first raw row of its key), which
+    the order-dependent exception rules need.
     """
 
     _SOURCES = [
@@ -574,18 +590,26 @@ class ProcessedRun(Run):
         ("status", "invoice_payment_status", "invoices", "invoice_id"),
     ]
 
-    def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        policy: Policy = DEFAULT_POLICY,
+        with_positions: bool = False,
+    ):
         super().__init__(spark, folder, policy)
         from ledgerline.operators import first_per_key
 
         for attr, name, source, key in self._SOURCES:
             stored = spark.read.parquet(table_path(spark, name))
-            positions = first_per_key(self.x.typed(source).select(key, "_ord"), [key]).withColumnRenamed(
-                key, "_pos_key"
-            )
-            self.clean._cache[attr] = stored.join(
-                positions, stored[key].eqNullSafe(positions["_pos_key"]), "left"
-            ).drop("_pos_key")
+            if with_positions:
+                positions = first_per_key(self.x.typed(source).select(key, "_ord"), [key]).withColumnRenamed(
+                    key, "_pos_key"
+                )
+                stored = stored.join(positions, stored[key].eqNullSafe(positions["_pos_key"]), "left").drop(
+                    "_pos_key"
+                )
+            self.clean._cache[attr] = stored
 
 
 def kpi_stage_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -602,7 +626,7 @@ def exception_stage_refresh(spark: SparkSession, folder: str) -> DataFrame:
     The flagged table is checkpointed before it replaces the customer table it
     was computed from.
     """
-    run = ProcessedRun(spark, folder)
+    run = ProcessedRun(spark, folder, with_positions=True)
     stored_report = spark.read.parquet(table_path(spark, "customer_report"))
     run._memo["customer_report"] = stored_report
     log = run.publish("exception_report", run.exception_log())
@@ -624,7 +648,7 @@ def receivables_reporting_pack(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, folder)
     outputs = [("quality_report", run.publish("quality_report", run.quality_report()))]
     outputs += [(name, stored) for name, _, stored in _write_clean_tables(run)]
-    processed = ProcessedRun(spark, folder)
+    processed = ProcessedRun(spark, folder, with_positions=True)
     summary = processed.publish("monthly_summary", processed.monthly_summary())
     outputs.append(("monthly_summary", summary))
     log = processed.publish("exception_report", processed.exception_log())
@@ -641,7 +665,7 @@ def receivables_reporting_pack(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the exception log as headed CSV text and return it read back by header."""
-    run = Run(spark, folder)
+    run = Run(spark, folder, shared=True)
     path = table_path(spark, "reports/exception_report_csv")
     write_csv_report(run.exception_log().select(*exceptions.LOG_COLUMNS), path)
     return read_csv_report(spark, path)

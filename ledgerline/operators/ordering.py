@@ -4,8 +4,9 @@ and number rows without gaps.
 These are built so that a single hot key (for instance a NULL key, or one very
 large customer) never lands whole in one task:
 
-* the first row per key is a ``min_by`` aggregate, which Spark combines
-  partially on the map side before the shuffle;
+* the first row per key is a ``min`` aggregate over a struct led by the
+  stored position, which Spark combines partially on the map side before
+  the shuffle;
 * key repeat counts are a ``count`` aggregate joined back on the key, and the
   joined side has one row per key, so adaptive skew-join splitting applies;
 * gapless numbering range-partitions the rows, freezes the partitions with a
@@ -39,10 +40,15 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: str = "_ord") -> Da
     Every column of the surviving row is kept unchanged, ``order`` included.
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    packed = F.min_by(F.struct(*[F.col(c) for c in rest]), F.col(order)).alias("_first")
-    return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in rest]).select(
-        *df.columns
+    rest = [c for c in df.columns if c not in keys and c != order]
+    # The order column leads the struct and is unique, so the smallest struct
+    # is the first row; struct comparison never looks past it.
+    packed = F.min(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_first")
+    return (
+        df.groupBy(*keys)
+        .agg(packed)
+        .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [order, *rest]])
+        .select(*df.columns)
     )
 
 
@@ -83,19 +89,22 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name``: 1..n without gaps in ``order``, computed in parallel.
 
-    ``order`` must be a total order (end it with a unique tie-breaker).  Rows
-    are range-partitioned and sorted on ``order``; each row's position inside
-    its partition is taken from ``monotonically_increasing_id``.  The result is
-    checkpointed to the shared checkpoint folder so the partition contents are
-    fixed, then each partition's offset comes from the running sum of
-    partition sizes, a table with one row per partition that is broadcast.
+    ``order`` must be a total order (end it with a unique tie-breaker).  The
+    input is first checkpointed, because range partitioning reads it twice
+    (once to sample boundaries).  Rows are then range-partitioned and sorted
+    on ``order``; each row's position inside its partition is taken from
+    ``monotonically_increasing_id``.  That result is checkpointed too, so the
+    partition contents are fixed, then each partition's offset comes from the
+    running sum of partition sizes, a table with one row per partition that is
+    broadcast.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = (
-        df.repartitionByRange(n, *order_cols)
+        df.checkpoint(eager=True)
+        .repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn(

@@ -6,7 +6,10 @@ are the cleaned tables, so rejections cascade from customers to invoices to
 payments.  Reference checks compare keys exactly, and a missing key matches a
 missing key.
 
-Inputs are typed extracts (see :func:`ledgerline.sources.typed`); outputs keep
+Inputs are raw or typed extracts.  Only the key is normalised before the
+shuffle that keeps the first row per key; the other columns are typed after
+it (see :func:`ledgerline.sources.typed`), on fewer rows and in parallel.
+Outputs keep
 ``_ord``, the stored position of the surviving row, for order-dependent
 reports downstream.  :func:`published` drops it.
 """
@@ -18,10 +21,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import MONEY, month_label
+from ledgerline.functions import MONEY, missing_to_null, month_label
 from ledgerline.operators import first_per_key, semi_join_null_safe
 from ledgerline.policy import DEFAULT_POLICY, Policy
-from ledgerline.sources.extracts import ORD
+from ledgerline.sources.extracts import ORD, typed
 
 CLEAN_COLUMNS = {
     "clean_customers": [
@@ -69,6 +72,12 @@ STATUS_COLUMNS = CLEAN_COLUMNS["clean_invoices"] + [
 ]
 
 
+def first_typed(df: DataFrame, table: str, key: str) -> DataFrame:
+    """First row per key (missing-value texts of the key are one NULL key), then typed."""
+    keyed = df.withColumn(key, missing_to_null(key)) if dict(df.dtypes)[key] == "string" else df
+    return typed(first_per_key(keyed, [key]), table)
+
+
 def published(df: DataFrame, columns: list[str]) -> DataFrame:
     """The documented columns of a cleaned table, without bookkeeping columns."""
     return df.select(*columns)
@@ -76,7 +85,7 @@ def published(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def clean_customers(customers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per customer id; any flag other than exactly Y or N becomes N."""
-    first = first_per_key(customers, ["customer_id"])
+    first = first_typed(customers, "customers", "customer_id")
     flag = F.col("active_flag")
     return first.withColumn(
         "active_flag",
@@ -86,7 +95,7 @@ def clean_customers(customers: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
 
 def clean_contracts(contracts: DataFrame, customers_clean: DataFrame) -> DataFrame:
     """First copy per contract id, of a known customer; negative values floored at 0."""
-    first = first_per_key(contracts, ["contract_id"])
+    first = first_typed(contracts, "contracts", "contract_id")
     kept = semi_join_null_safe(first, customers_clean, "customer_id", "customer_id")
     value = F.col("annual_contract_value")
     return kept.withColumn(
@@ -101,7 +110,7 @@ def clean_invoices(invoices: DataFrame, customers_clean: DataFrame, policy: Poli
     Valid means: known customer, amount present and not negative, both dates
     valid with the due date not before the invoice date, and an accepted status.
     """
-    first = first_per_key(invoices, ["invoice_id"])
+    first = first_typed(invoices, "invoices", "invoice_id")
     valid = first.filter(
         F.col("invoice_amount").isNotNull()
         & (F.col("invoice_amount") >= 0)
@@ -116,7 +125,7 @@ def clean_invoices(invoices: DataFrame, customers_clean: DataFrame, policy: Poli
 
 def valid_payments(payments: DataFrame) -> DataFrame:
     """First copy per payment id, kept when its amount and date are valid (any invoice)."""
-    first = first_per_key(payments, ["payment_id"])
+    first = first_typed(payments, "payments", "payment_id")
     return first.filter(
         F.col("payment_amount").isNotNull()
         & (F.col("payment_amount") >= 0)
@@ -132,7 +141,7 @@ def clean_payments(payments: DataFrame, invoices_clean: DataFrame) -> DataFrame:
 
 def clean_cases(cases: DataFrame, customers_clean: DataFrame) -> DataFrame:
     """First copy per case id, of a known customer, with a valid case date."""
-    first = first_per_key(cases, ["case_id"])
+    first = first_typed(cases, "cases", "case_id")
     valid = first.filter(F.col("case_date").isNotNull())
     kept = semi_join_null_safe(valid, customers_clean, "customer_id", "customer_id")
     return kept.select(*CLEAN_COLUMNS["clean_cases"], ORD)
@@ -196,25 +205,25 @@ class CleanTables:
 
     @property
     def customers(self) -> DataFrame:
-        return self._get("customers", lambda: clean_customers(self.x.typed("customers"), self.policy))
+        return self._get("customers", lambda: clean_customers(self.x.raw("customers"), self.policy))
 
     @property
     def contracts(self) -> DataFrame:
-        return self._get("contracts", lambda: clean_contracts(self.x.typed("contracts"), self.customers))
+        return self._get("contracts", lambda: clean_contracts(self.x.raw("contracts"), self.customers))
 
     @property
     def invoices(self) -> DataFrame:
         return self._get(
-            "invoices", lambda: clean_invoices(self.x.typed("invoices"), self.customers, self.policy)
+            "invoices", lambda: clean_invoices(self.x.raw("invoices"), self.customers, self.policy)
         )
 
     @property
     def payments(self) -> DataFrame:
-        return self._get("payments", lambda: clean_payments(self.x.typed("payments"), self.invoices))
+        return self._get("payments", lambda: clean_payments(self.x.raw("payments"), self.invoices))
 
     @property
     def cases(self) -> DataFrame:
-        return self._get("cases", lambda: clean_cases(self.x.typed("cases"), self.customers))
+        return self._get("cases", lambda: clean_cases(self.x.raw("cases"), self.customers))
 
     @property
     def status(self) -> DataFrame:
@@ -225,7 +234,7 @@ class CleanTables:
             "status",
             lambda: reconcile(
                 self.invoices,
-                payment_totals(valid_payments(self.x.typed("payments"))),
+                payment_totals(valid_payments(self.x.raw("payments"))),
                 self.policy.as_of,
             ),
         )

@@ -341,14 +341,23 @@ def exception_rules(
     ]
 
 
-def exception_log(rules: list[DataFrame], policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Concatenate rule outputs in order and number them EXC00001, EXC00002, ... without gaps."""
+def _logged(rules: list[DataFrame], policy: Policy) -> DataFrame:
     cols = RULE_COLUMNS[:-1] + SORT_KEYS
     union = None
     for r in rules:
         part = r.select(*cols)
         union = part if union is None else union.unionByName(part)
-    union = union.filter(F.col("severity").isin(*policy.severities))
+    return union.filter(F.col("severity").isin(*policy.severities))
+
+
+def logged_customers(rules: list[DataFrame], policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Distinct customer ids the exception log will hold (numbering does not change the set)."""
+    return _logged(rules, policy).select("customer_id").distinct()
+
+
+def exception_log(rules: list[DataFrame], policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Concatenate rule outputs in order and number them EXC00001, EXC00002, ... without gaps."""
+    union = _logged(rules, policy)
     numbered = number_rows(union, [F.col(k).asc_nulls_first() for k in SORT_KEYS], "_n")
     return numbered.select(
         *RULE_COLUMNS[:-1],
@@ -359,8 +368,9 @@ def exception_log(rules: list[DataFrame], policy: Policy = DEFAULT_POLICY) -> Da
 def flag_customers(report: DataFrame, log: DataFrame) -> DataFrame:
     """Customers present in the exception log move from Ready to Review exceptions.
 
-    The log's distinct customers are joined back on the customer id (a
-    missing id matches a missing id).
+    ``log`` is the exception log or any table of its customer ids; its
+    distinct customers are joined back on the customer id (a missing id
+    matches a missing id).
     """
     flagged = log.select(F.col("customer_id").alias("_cid")).distinct().withColumn("_in_log", F.lit(True))
     joined = report.join(flagged, report["customer_id"].eqNullSafe(flagged["_cid"]), "left")

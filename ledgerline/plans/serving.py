@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import MONEY
@@ -73,22 +73,26 @@ def period_snapshot(summary: DataFrame, month: str | None = None) -> DataFrame:
     ).select(*MONTHLY_SUMMARY_COLUMNS)
 
 
-def customer_categories(customers: DataFrame) -> DataFrame:
-    """Risk category, overdue category and collection status of each published customer."""
+def category_columns() -> list[Column]:
+    """Risk category, overdue category and collection status of a published customer row."""
     risk = F.col("risk_rating")
     ratio = F.col("overdue_ratio")
     overdue = None
     for lo, hi, label in OVERDUE_BINS:
         cond = (ratio > lo) & (ratio <= hi)
         overdue = F.when(cond, F.lit(label)) if overdue is None else overdue.when(cond, F.lit(label))
-    return customers.select(
-        "customer_id",
+    return [
         F.when(risk.isin("Low", "Medium", "High"), F.concat(risk, F.lit(" Risk"))).alias("risk_category"),
         overdue.alias("overdue_category"),
         F.when(F.col("outstanding_amount") > 0, F.lit("Outstanding")).otherwise(F.lit("Collected")).alias(
             "collection_status"
         ),
-    )
+    ]
+
+
+def customer_categories(customers: DataFrame) -> DataFrame:
+    """Risk category, overdue category and collection status of each published customer."""
+    return customers.select("customer_id", *category_columns())
 
 
 def bi_export(customers: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -96,8 +100,6 @@ def bi_export(customers: DataFrame, snapshot: DataFrame) -> DataFrame:
 
     The snapshot is at most one row, so it is broadcast to every customer row.
     """
-    cats = customer_categories(customers).withColumnRenamed("customer_id", "_cid")
-    with_cats = customers.join(cats, customers["customer_id"].eqNullSafe(cats["_cid"]), "left").drop("_cid")
     month = snapshot.select(
         "reporting_month",
         "total_revenue",
@@ -108,7 +110,8 @@ def bi_export(customers: DataFrame, snapshot: DataFrame) -> DataFrame:
         "mom_revenue_change",
     )
     return (
-        with_cats.join(F.broadcast(month), how="left")
+        customers.select("*", *category_columns())
+        .join(F.broadcast(month), how="left")
         .withColumn("dashboard_refresh_note", F.lit(REFRESH_NOTE))
         .select(*BI_EXPORT_COLUMNS)
     )

@@ -19,6 +19,7 @@ from ledgerline.sources.schemas import (
 )
 from ledgerline.sources.sinks import (
     checkpoint_dir,
+    materialize,
     output_root,
     read_csv_report,
     table_path,
@@ -39,6 +40,7 @@ __all__ = [
     "RECEIVABLES_TABLES",
     "check_columns",
     "checkpoint_dir",
+    "materialize",
     "extract_path",
     "output_root",
     "read_csv_report",

@@ -97,20 +97,23 @@ def typed(df: DataFrame, table: str) -> DataFrame:
     Missing-value texts become NULL, date texts become dates (NULL when not a
     valid yyyy-MM-dd day) and money becomes decimal(18,2) rounded half-up
     (NaN becomes NULL).  The close sheet's month and amounts stay text; the
-    targets' month becomes the date it names.  Other columns pass unchanged.
+    targets' month becomes the date it names.  Other columns pass unchanged,
+    and columns that are already typed stay as they are, so typing twice is
+    harmless.
     """
-    types = dict(RAW_COLUMNS.get(table, []))
+    present = dict(df.dtypes)
     dates = set(DATE_COLUMNS.get(table, []))
     money = set(MONEY_COLUMNS.get(table, []))
     out = []
     for c in df.columns:
+        kind = present[c]
         if c == ORD:
             out.append(F.col(c))
-        elif c in dates:
+        elif c in dates and kind == "string":
             out.append(parse_iso_date(missing_to_null(c)).alias(c))
-        elif c in money:
+        elif c in money and kind in ("double", "float"):
             out.append(to_money(c).alias(c))
-        elif types.get(c, dict(df.dtypes).get(c)) == "string":
+        elif kind == "string":
             out.append(missing_to_null(c).alias(c))
         else:
             out.append(F.col(c))

@@ -8,6 +8,8 @@ the lineage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "ledgerline.output.dir"
@@ -48,6 +50,18 @@ def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{(root or output_root(spark)).rstrip('/')}/{name}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` once as Parquet under the shared checkpoint folder and return the stored table.
+
+    Used for intermediate tables that several branches of one job read: the
+    lineage is computed once, later reads prune columns, and a lost executor
+    re-reads files instead of recomputing the lineage.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}-{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Overwrite ``path`` with ``df`` as Parquet and return the stored table."""
     writer = df.write.mode("overwrite")
