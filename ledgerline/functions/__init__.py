@@ -14,6 +14,7 @@ from ledgerline.functions.columns import (
     parse_amount_text,
     parse_iso_date,
     parse_iso_month_start,
+    parse_text_date,
     ratio,
     round_half_even,
     round_half_up,
@@ -31,6 +32,7 @@ __all__ = [
     "parse_amount_text",
     "parse_iso_date",
     "parse_iso_month_start",
+    "parse_text_date",
     "ratio",
     "round_half_even",
     "round_half_up",

@@ -23,24 +23,47 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+_TOKENS_SQL = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
+
+
+# Helpers given a column name build their expression from SQL text in one
+# call; the plan is the same as with the Column API.
+
+
 def is_missing(c: Column | str) -> Column:
     """True when the value is NULL or one of the missing-value texts."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(f"{_quoted(c)} IS NULL OR {_quoted(c)} IN ({_TOKENS_SQL})")
     return c.isNull() | c.isin(*MISSING_TOKENS)
 
 
 def missing_to_null(c: Column | str) -> Column:
     """The text itself, or NULL when it is a missing-value text."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN NOT {_quoted(c)} IN ({_TOKENS_SQL}) THEN {_quoted(c)} END")
     return F.when(~c.isin(*MISSING_TOKENS), c)
 
 
 def parse_iso_date(c: Column | str) -> Column:
     """Date of a yyyy-MM-dd text; any other text, or an impossible day, gives NULL."""
-    c = _col(c)
+    if isinstance(c, str):
+        q = _quoted(c)
+        return F.expr(f"CASE WHEN {q} RLIKE '{_ISO_DATE}' THEN try_to_date({q}, 'yyyy-MM-dd') END")
     return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def parse_text_date(name: str) -> Column:
+    """Date of a text column whose missing-value texts count as NULL (one expression)."""
+    q = _quoted(name)
+    return F.expr(
+        f"CASE WHEN NOT {q} IN ({_TOKENS_SQL}) AND {q} RLIKE '{_ISO_DATE}' THEN try_to_date({q}, 'yyyy-MM-dd') END"
+    )
+
+
 def parse_iso_month_start(c: Column | str) -> Column:
     """First day of the month of a yyyy-MM-dd text, NULL when it does not parse."""
     return F.trunc(parse_iso_date(c), "month")
@@ -53,6 +76,9 @@ def month_label(d: Column | str) -> Column:
 
 def to_money(c: Column | str) -> Column:
     """A double amount as decimal(18,2), rounded half-up; NaN and infinities give NULL."""
+    if isinstance(c, str):
+        q = _quoted(c)
+        return F.expr(f"try_cast(CASE WHEN NOT isnan({q}) THEN {q} END AS {MONEY})")
     c = _col(c)
     return F.when(~F.isnan(c), c).try_cast(MONEY)
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import missing_to_null, parse_iso_date, to_money
+from ledgerline.functions import missing_to_null, parse_text_date, to_money
 from ledgerline.sources.schemas import DATE_COLUMNS, MONEY_COLUMNS, RAW_COLUMNS
 
 ORD = "_ord"
@@ -110,7 +110,7 @@ def typed(df: DataFrame, table: str) -> DataFrame:
         if c == ORD:
             out.append(F.col(c))
         elif c in dates and kind == "string":
-            out.append(parse_iso_date(missing_to_null(c)).alias(c))
+            out.append(parse_text_date(c).alias(c))
         elif c in money and kind in ("double", "float"):
             out.append(to_money(c).alias(c))
         elif kind == "string":
