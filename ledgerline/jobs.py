@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ledgerline.plans import close, cleaning, exceptions, kpis, marts, quality, serving, transactions
 from ledgerline.plans.extracts import Extracts
@@ -612,8 +613,29 @@ class ProcessedRun(Run):
             self.clean._cache[attr] = stored
 
 
+def _published(spark: SparkSession, names: list[str]) -> bool:
+    """True when every named table has been published."""
+    for name in names:
+        try:
+            spark.read.parquet(table_path(spark, name))
+        except AnalysisException:
+            return False
+    return True
+
+
+def _ensure_processed(spark: SparkSession, folder: str) -> None:
+    """Publish the cleaning stage when its tables are not there yet (first run, or a stop before it)."""
+    if not _published(spark, [name for name, _, _ in _CLEAN_OUTPUTS]):
+        _write_clean_tables(Run(spark, folder))
+
+
 def kpi_stage_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """From the published processed tables and raw targets, write the monthly summary and customer table."""
+    """From the published processed tables and raw targets, write the monthly summary and customer table.
+
+    When the processed tables have not been published yet, the cleaning stage
+    runs first.
+    """
+    _ensure_processed(spark, folder)
     run = ProcessedRun(spark, folder)
     summary = run.publish("monthly_summary", run.monthly_summary())
     report = run.publish("customer_report", run.customer_report().select(*kpis.CUSTOMER_REPORT_COLUMNS))
@@ -624,8 +646,12 @@ def exception_stage_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build the exception log from raw and processed tables and republish the customer table flagged.
 
     The flagged table is checkpointed before it replaces the customer table it
-    was computed from.
+    was computed from.  Missing upstream tables (processed tables, customer
+    table) are published first.
     """
+    _ensure_processed(spark, folder)
+    if not _published(spark, ["customer_report"]):
+        kpi_stage_refresh(spark, folder)
     run = ProcessedRun(spark, folder, with_positions=True)
     stored_report = spark.read.parquet(table_path(spark, "customer_report"))
     run._memo["customer_report"] = stored_report
