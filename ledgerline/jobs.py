@@ -133,7 +133,7 @@ class Run:
         return serving.period_snapshot(self.monthly_summary(), month)
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
-        return write_table(df, table_path(self.spark, name))
+        return write_table(df, table_path(self.spark, name, self.folder))
 
 
 # Cleaning -----------------------------------------------------------------
@@ -493,7 +493,7 @@ def load_raw_extracts(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for name in _EIGHT_EXTRACTS:
         raw = x.raw(name)
-        write_table(x.typed(name).drop("_ord"), table_path(spark, f"typed/{name}"))
+        write_table(x.typed(name).drop("_ord"), table_path(spark, f"typed/{name}", folder))
         dates = [] if name in ("close_input", "monthly_targets") else DATE_COLUMNS[name]
         bad_dates = F.lit(0)
         for c in dates:
@@ -554,7 +554,7 @@ def _write_clean_tables(run: Run) -> list[tuple[str, DataFrame, DataFrame]]:
 
 
 def stored_clean_invoices(run: Run) -> DataFrame:
-    return run.spark.read.parquet(table_path(run.spark, "clean_invoices"))
+    return run.spark.read.parquet(table_path(run.spark, "clean_invoices", run.folder))
 
 
 def publish_clean_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -602,7 +602,7 @@ class ProcessedRun(Run):
         from ledgerline.operators import first_per_key
 
         for attr, name, source, key in self._SOURCES:
-            stored = spark.read.parquet(table_path(spark, name))
+            stored = spark.read.parquet(table_path(spark, name, folder))
             if with_positions:
                 positions = first_per_key(self.x.typed(source).select(key, "_ord"), [key]).withColumnRenamed(
                     key, "_pos_key"
@@ -613,11 +613,11 @@ class ProcessedRun(Run):
             self.clean._cache[attr] = stored
 
 
-def _published(spark: SparkSession, names: list[str]) -> bool:
+def _published(spark: SparkSession, folder: str, names: list[str]) -> bool:
     """True when every named table has been published."""
     for name in names:
         try:
-            spark.read.parquet(table_path(spark, name))
+            spark.read.parquet(table_path(spark, name, folder))
         except AnalysisException:
             return False
     return True
@@ -625,7 +625,7 @@ def _published(spark: SparkSession, names: list[str]) -> bool:
 
 def _ensure_processed(spark: SparkSession, folder: str) -> None:
     """Publish the cleaning stage when its tables are not there yet (first run, or a stop before it)."""
-    if not _published(spark, [name for name, _, _ in _CLEAN_OUTPUTS]):
+    if not _published(spark, folder, [name for name, _, _ in _CLEAN_OUTPUTS]):
         _write_clean_tables(Run(spark, folder))
 
 
@@ -650,10 +650,10 @@ def exception_stage_refresh(spark: SparkSession, folder: str) -> DataFrame:
     table) are published first.
     """
     _ensure_processed(spark, folder)
-    if not _published(spark, ["customer_report"]):
+    if not _published(spark, folder, ["customer_report"]):
         kpi_stage_refresh(spark, folder)
     run = ProcessedRun(spark, folder, with_positions=True)
-    stored_report = spark.read.parquet(table_path(spark, "customer_report"))
+    stored_report = spark.read.parquet(table_path(spark, "customer_report", folder))
     run._memo["customer_report"] = stored_report
     log = run.publish("exception_report", run.exception_log())
     flagged = exceptions.flag_customers(stored_report, log).select(*kpis.CUSTOMER_REPORT_COLUMNS)
@@ -692,7 +692,7 @@ def receivables_reporting_pack(spark: SparkSession, folder: str) -> DataFrame:
 def publish_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the exception log as headed CSV text and return it read back by header."""
     run = Run(spark, folder, shared=True)
-    path = table_path(spark, "reports/exception_report_csv")
+    path = table_path(spark, "reports/exception_report_csv", folder)
     write_csv_report(run.exception_log().select(*exceptions.LOG_COLUMNS), path)
     return read_csv_report(spark, path)
 
@@ -771,9 +771,9 @@ def sql_marts_refresh(spark: SparkSession, folder: str) -> DataFrame:
     are built from the stored copies.
     """
     run = MartRun(spark, folder)
-    base = write_table(run.base, table_path(spark, "marts/reporting_base"))
+    base = write_table(run.base, table_path(spark, "marts/reporting_base", folder))
     kpis_ = write_table(
-        marts.monthly_kpis(base, run.x.typed("monthly_targets")), table_path(spark, "marts/monthly_kpis")
+        marts.monthly_kpis(base, run.x.typed("monthly_targets")), table_path(spark, "marts/monthly_kpis", folder)
     )
     outputs = [
         ("invoice_controls", marts.invoice_controls(run.x.typed("invoices"), run.x.typed("customers"))),
@@ -783,7 +783,7 @@ def sql_marts_refresh(spark: SparkSession, folder: str) -> DataFrame:
         ("operational_summary", marts.operational_summary(base, kpis_, run.x.typed("cases"))),
     ]
     written = [("reporting_base", base), ("monthly_kpis", kpis_)]
-    written += [(name, write_table(df, table_path(spark, f"marts/{name}"))) for name, df in outputs]
+    written += [(name, write_table(df, table_path(spark, f"marts/{name}", folder))) for name, df in outputs]
     return _count_rows(written, spark)
 
 
@@ -850,14 +850,14 @@ def monthly_close_report(spark: SparkSession, folder: str, run_id: str | None =
             f"close input amount '{e['field']}' of business unit '{e['business_unit']}' "
             f"(month {e['month']}) is not a number: {e['value']!r}"
         )
-    report = write_table(close.variance(rows), table_path(spark, "close/monthly_report"))
-    issue_rows = write_table(close.issues(rows), table_path(spark, "close/quality_issues"))
-    write_table(close.unit_scorecard(report), table_path(spark, "close/business_unit_scorecard"))
-    summary = write_table(close.control_summary(report, issue_rows), table_path(spark, "close/control_summary"))
-    write_table(close.issue_summary(issue_rows), table_path(spark, "close/exception_summary"))
+    report = write_table(close.variance(rows), table_path(spark, "close/monthly_report", folder))
+    issue_rows = write_table(close.issues(rows), table_path(spark, "close/quality_issues", folder))
+    write_table(close.unit_scorecard(report), table_path(spark, "close/business_unit_scorecard", folder))
+    summary = write_table(close.control_summary(report, issue_rows), table_path(spark, "close/control_summary", folder))
+    write_table(close.issue_summary(issue_rows), table_path(spark, "close/exception_summary", folder))
     write_table(
         close.audit_log(rows, report, issue_rows, run_id or DEFAULT_POLICY.run_id),
-        table_path(spark, "close/audit_log"),
+        table_path(spark, "close/audit_log", folder),
     )
     return summary
 
@@ -904,8 +904,8 @@ def txn_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 def txn_executive_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted record count and total, also written as a text summary."""
     summary = transactions.executive_summary(transactions.accepted(_labelled(spark, folder)))
-    stored = write_table(summary, table_path(spark, "transactions/executive_summary"))
-    write_text_summary(transactions.summary_lines(stored), "line", table_path(spark, "transactions/executive_summary_text"))
+    stored = write_table(summary, table_path(spark, "transactions/executive_summary", folder))
+    write_text_summary(transactions.summary_lines(stored), "line", table_path(spark, "transactions/executive_summary_text", folder))
     return stored
 
 
@@ -916,15 +916,15 @@ def transaction_validation_run(spark: SparkSession, folder: str) -> DataFrame:
     x = Extracts(spark, folder, require=False)
     check_columns(x.raw("transactions"), "transactions")
     labelled = write_table(
-        transactions.quarantine(x.typed("transactions")), table_path(spark, "transactions/labelled")
+        transactions.quarantine(x.typed("transactions")), table_path(spark, "transactions/labelled", folder)
     )
-    ok = write_table(transactions.accepted(labelled), table_path(spark, "transactions/accepted"))
-    bad = write_table(transactions.rejected(labelled), table_path(spark, "transactions/rejected"))
-    counts = write_table(transactions.validation_counts(labelled), table_path(spark, "transactions/validation_report"))
-    monthly = write_table(transactions.monthly_totals(ok), table_path(spark, "transactions/monthly_summary"))
-    dims = write_table(transactions.dimensions(ok), table_path(spark, "transactions/business_metadata"))
-    summary = write_table(transactions.executive_summary(ok), table_path(spark, "transactions/executive_summary"))
-    write_text_summary(transactions.summary_lines(summary), "line", table_path(spark, "transactions/executive_summary_text"))
+    ok = write_table(transactions.accepted(labelled), table_path(spark, "transactions/accepted", folder))
+    bad = write_table(transactions.rejected(labelled), table_path(spark, "transactions/rejected", folder))
+    counts = write_table(transactions.validation_counts(labelled), table_path(spark, "transactions/validation_report", folder))
+    monthly = write_table(transactions.monthly_totals(ok), table_path(spark, "transactions/monthly_summary", folder))
+    dims = write_table(transactions.dimensions(ok), table_path(spark, "transactions/business_metadata", folder))
+    summary = write_table(transactions.executive_summary(ok), table_path(spark, "transactions/executive_summary", folder))
+    write_text_summary(transactions.summary_lines(summary), "line", table_path(spark, "transactions/executive_summary_text", folder))
     return _count_rows(
         [
             ("accepted", ok),

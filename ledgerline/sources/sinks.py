@@ -8,6 +8,7 @@ the lineage.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,8 +47,19 @@ def output_root(spark: SparkSession) -> str:
 
 
 
-def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
-    return f"{(root or output_root(spark)).rstrip('/')}/{name}"
+def table_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Location of a published table.
+
+    Tables published from a landing folder live in a subfolder named after it
+    (its last path element and a short digest of the full path), so runs over
+    different landing folders never read each other's tables.
+    """
+    root = output_root(spark)
+    if source is not None:
+        clean = source.rstrip("/")
+        digest = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:10]
+        root = f"{root}/{clean.rsplit('/', 1)[-1]}-{digest}"
+    return f"{root}/{name}"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
