@@ -246,10 +246,6 @@ def customer_report(spark: SparkSession, folder: str) -> DataFrame:
     return run.publish("customer_report", run.customer_report().select(*kpis.CUSTOMER_REPORT_COLUMNS))
 
 
-def entry_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])
-
-
 # Exceptions -----------------------------------------------------------------
 
 

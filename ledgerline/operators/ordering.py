@@ -26,14 +26,6 @@ from ledgerline.sources.sinks import checkpoint_dir
 _COPIES = "_copies"
 
 
-def _null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def first_per_key(df: DataFrame, keys: Sequence[str], order: str = "_ord") -> DataFrame:
     """The first row of every key value in ``order``; NULL keys form one group.
 

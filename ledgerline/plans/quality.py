@@ -31,12 +31,17 @@ CHECK_COLUMNS = [
 
 @dataclass(frozen=True)
 class RowRule:
-    """A row-level check: rows where ``invalid`` is true fail; NULL passes."""
+    """A row-level check: rows where ``invalid`` is true fail; NULL passes.
+
+    ``needs`` names the columns the condition reads; when one is absent from
+    the table every row fails, so a missing column is reported, not raised.
+    """
 
     check_name: str
     table: str
     severity: str
     invalid: Column
+    needs: tuple[str, ...] = ()
 
 
 def _missing(df: DataFrame, c: str) -> Column:
@@ -74,8 +79,13 @@ def finish(df: DataFrame) -> DataFrame:
 
 def evaluate_rules(df: DataFrame, rules: list[RowRule]) -> DataFrame:
     """Evaluate row rules of one table in a single aggregate and return one row per rule."""
+    present = set(df.columns)
+
+    def condition(r: RowRule) -> Column:
+        return r.invalid if all(c in present for c in r.needs) else F.lit(True)
+
     aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.count_if(r.invalid).alias(f"_fail{i}") for i, r in enumerate(rules)
+        F.count_if(condition(r)).alias(f"_fail{i}") for i, r in enumerate(rules)
     ]
     totals = df.agg(*aggs)
     entries = F.array(
@@ -194,22 +204,28 @@ def row_rules(tables: dict[str, DataFrame], policy: Policy = DEFAULT_POLICY) ->
     rules = {
         "customers": [
             not_null_rule(tables["customers"], "customers"),
-            RowRule("valid_active_flag", "customers", "High", _accepted("active_flag", policy.active_flags)),
+            RowRule("valid_active_flag", "customers", "High", _accepted("active_flag", policy.active_flags),
+                    ("active_flag",)),
         ],
         "invoices": [
             not_null_rule(tables["invoices"], "invoices"),
-            RowRule("invoice_amount_non_negative", "invoices", "Critical", _negative("invoice_amount")),
-            RowRule("due_date_after_invoice_date", "invoices", "High", due_date < inv_date),
-            RowRule("valid_invoice_status", "invoices", "High", _accepted("status", policy.invoice_statuses)),
+            RowRule("invoice_amount_non_negative", "invoices", "Critical", _negative("invoice_amount"),
+                    ("invoice_amount",)),
+            RowRule("due_date_after_invoice_date", "invoices", "High", due_date < inv_date,
+                    ("due_date", "invoice_date")),
+            RowRule("valid_invoice_status", "invoices", "High", _accepted("status", policy.invoice_statuses),
+                    ("status",)),
         ],
         "payments": [
             not_null_rule(tables["payments"], "payments"),
-            RowRule("payment_amount_non_negative", "payments", "Critical", _negative("payment_amount")),
+            RowRule("payment_amount_non_negative", "payments", "Critical", _negative("payment_amount"),
+                    ("payment_amount",)),
             RowRule(
                 "payment_date_reasonable",
                 "payments",
                 "Medium",
                 (pay_date < F.lit(lo)) | (pay_date > F.lit(hi)),
+                ("payment_date",),
             ),
         ],
         "contracts": [
@@ -219,19 +235,23 @@ def row_rules(tables: dict[str, DataFrame], policy: Policy = DEFAULT_POLICY) ->
                 "contracts",
                 "Medium",
                 _accepted("contract_status", policy.contract_statuses),
+                ("contract_status",),
             ),
         ],
         "cases": [
             not_null_rule(tables["cases"], "cases"),
-            RowRule("valid_case_status", "cases", "Medium", _accepted("case_status", policy.case_statuses)),
+            RowRule("valid_case_status", "cases", "Medium", _accepted("case_status", policy.case_statuses),
+                    ("case_status",)),
         ],
         "monthly_targets": [
-            RowRule("target_revenue_non_negative", "monthly_targets", "High", _negative("target_revenue")),
+            RowRule("target_revenue_non_negative", "monthly_targets", "High", _negative("target_revenue"),
+                    ("target_revenue",)),
             RowRule(
                 "target_collection_rate_valid",
                 "monthly_targets",
                 "High",
                 rate.isNull() | F.isnan(rate) | (rate < 0) | (rate > 1),
+                ("target_collection_rate",),
             ),
         ],
     }
@@ -258,10 +278,6 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def select_checks(rows: DataFrame, names: list[str]) -> DataFrame:
-    return rows.filter(F.col("check_name").isin(*names))
-
-
 def quality_report(
     spark: SparkSession, tables: dict[str, DataFrame], policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -110,3 +110,20 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     large = sorted(tuple(str(v) for v in r) for r in jobs.exception_report(spark, sf0001).collect())
     assert small == large
+
+
+def test_quality_report_survives_a_missing_column(spark, sf0001, tmp_path):
+    # A copy of the small extracts whose invoices lack the status column.
+    from ledgerline.sources.schemas import RECEIVABLES_TABLES
+
+    for t in RECEIVABLES_TABLES:
+        table = spark.read.parquet(f"{sf0001}/{t}.parquet")
+        if t == "invoices":
+            table = table.drop("status")
+        table.write.parquet(str(tmp_path / f"{t}.parquet"))
+    rows = {(r["check_name"], r["table_name"]): r for r in jobs.quality_report(spark, str(tmp_path)).collect()}
+    assert len(rows) == 30
+    required = rows[("required_columns_exist", "invoices")]
+    assert (required["records_checked"], required["failed_records"], required["status"]) == (7, 1, "FAIL")
+    status = rows[("valid_invoice_status", "invoices")]
+    assert status["failed_records"] == status["records_checked"] > 0
