@@ -558,9 +558,11 @@ def publish_clean_tables(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, folder)
     written = _write_clean_tables(run)
     parts = [
-        rows_in.agg(F.count(F.lit(1)).alias("rows_in")).crossJoin(
-            stored.agg(F.count(F.lit(1)).alias("rows_out"))
-        ).select(F.lit(name).alias("table_name"), F.col("rows_in").cast("long"), F.col("rows_out").cast("long"))
+        rows_in.agg(F.count(F.lit(1)).cast("long").alias("rows_in")).select(
+            F.lit(name).alias("table_name"),
+            "rows_in",
+            stored.agg(F.count(F.lit(1))).scalar().cast("long").alias("rows_out"),
+        )
         for name, rows_in, stored in written
     ]
     out = parts[0]

@@ -82,10 +82,13 @@ def invoice_controls(invoices: DataFrame, customers: DataFrame) -> DataFrame:
     orphans = invoices.join(known, invoices["customer_id"] == known["_cid"], "left_anti").agg(
         F.count(F.lit(1)).alias("orphan_invoice_records")
     )
-    # Each side is a single-row aggregate.
+    # The two other counts are single values, attached as scalar subqueries.
     return (
-        counts.crossJoin(duplicated)
-        .crossJoin(orphans)
+        counts.select(
+            "*",
+            duplicated.scalar().alias("duplicate_invoice_records"),
+            orphans.scalar().alias("orphan_invoice_records"),
+        )
         .select(
             F.lit("invoices").alias("table_name"),
             *[
@@ -277,11 +280,12 @@ def dashboard_export(base: DataFrame, kpis: DataFrame, policy: Policy = DEFAULT_
             F.lit("Low Risk")
         )
     )
-    month = latest_month(kpis).select(
+    month_columns = [
         "reporting_month", "total_revenue", "collection_rate", "overdue_rate", "target_revenue",
         "target_achievement_rate",
-    )
-    # The latest-month side is at most one row.
+    ]
+    # The latest month is one row, attached to every customer as a scalar subquery.
+    month = latest_month(kpis).select(F.struct(*month_columns).alias("_m")).scalar()
     return totals.select(
         *EXPORT_GROUP,
         "total_invoice_amount",
@@ -291,7 +295,8 @@ def dashboard_export(base: DataFrame, kpis: DataFrame, policy: Policy = DEFAULT_
         ratio.alias("overdue_ratio"),
         status.alias("reporting_status"),
         category.alias("risk_category"),
-    ).join(F.broadcast(month), how="left").select(
+        *[month.getField(c).alias(c) for c in month_columns],
+    ).select(
         "reporting_month",
         *EXPORT_GROUP,
         "total_invoice_amount",
@@ -358,7 +363,8 @@ def outstanding_rank(base: DataFrame, k: int = 10) -> DataFrame:
 def operational_summary(base: DataFrame, kpis: DataFrame, cases: DataFrame, top_k: int = 10) -> DataFrame:
     """Monthly KPIs, raw case counts and two all-time figures repeated on every row.
 
-    Both all-time figures are reduced to one row before they meet the months.
+    Both all-time figures are reduced to one value each and attached as
+    scalar subqueries.
     """
     case_months = (
         cases.withColumn("_month", F.trunc("case_date", "month"))
@@ -376,9 +382,12 @@ def operational_summary(base: DataFrame, kpis: DataFrame, cases: DataFrame, top_
         .alias("high_risk_overdue_exposure")
     )
     top = rank_at_most(groups, top_k).agg(F.count(F.lit(1)).cast("long").alias("top_10_outstanding_customers"))
-    figures = exposure.crossJoin(top)
     months = kpis.join(F.broadcast(case_months), kpis["reporting_month"] == case_months["_month"], "left")
-    return months.join(F.broadcast(figures), how="left").select(
+    return months.select(
+        "*",
+        exposure.scalar().alias("high_risk_overdue_exposure"),
+        top.scalar().alias("top_10_outstanding_customers"),
+    ).select(
         "reporting_month",
         "total_revenue",
         "collected_amount",

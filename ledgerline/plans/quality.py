@@ -168,18 +168,18 @@ def foreign_key(
     parent_key = parent_key or key
     records = child.agg(F.count(F.lit(1)).alias("records_checked"))
     if key not in child.columns or parent_key not in parent.columns:
-        failed = records.select(F.col("records_checked").alias("failed_records"))
+        failed = child.agg(F.count(F.lit(1)).alias("failed_records"))
     else:
         c = child.select(_text(key).alias("_ck"))
         p = parent.select(_text(parent_key).alias("_pk")).distinct()
         orphans = c.join(p, c["_ck"].eqNullSafe(p["_pk"]), "left_anti")
         failed = orphans.agg(F.count(F.lit(1)).alias("failed_records"))
     return finish(
-        records.crossJoin(failed).select(
+        records.select(
             F.lit(check_name).alias("check_name"),
             F.lit(child_table).alias("table_name"),
             "records_checked",
-            "failed_records",
+            failed.scalar().alias("failed_records"),
             F.lit(severity).alias("severity"),
         )
     )

@@ -98,9 +98,10 @@ def customer_categories(customers: DataFrame) -> DataFrame:
 def bi_export(customers: DataFrame, snapshot: DataFrame) -> DataFrame:
     """One flat row per customer with categories and the snapshot month's KPIs.
 
-    The snapshot is at most one row, so it is broadcast to every customer row.
+    The snapshot is at most one row; it is attached to every customer row as
+    a scalar subquery (all NULL when there is no month).
     """
-    month = snapshot.select(
+    month_columns = [
         "reporting_month",
         "total_revenue",
         "collection_rate",
@@ -108,13 +109,14 @@ def bi_export(customers: DataFrame, snapshot: DataFrame) -> DataFrame:
         "target_revenue",
         "target_achievement_rate",
         "mom_revenue_change",
-    )
-    return (
-        customers.select("*", *category_columns())
-        .join(F.broadcast(month), how="left")
-        .withColumn("dashboard_refresh_note", F.lit(REFRESH_NOTE))
-        .select(*BI_EXPORT_COLUMNS)
-    )
+    ]
+    month = snapshot.select(F.struct(*month_columns).alias("_m")).scalar()
+    return customers.select(
+        "*",
+        *category_columns(),
+        *[month.getField(c).alias(c) for c in month_columns],
+        F.lit(REFRESH_NOTE).alias("dashboard_refresh_note"),
+    ).select(*BI_EXPORT_COLUMNS)
 
 
 def filter_domains(summary: DataFrame, customers: DataFrame) -> DataFrame:
@@ -182,14 +184,14 @@ def executive_overview(snapshot: DataFrame, drilldown: DataFrame) -> DataFrame:
         .cast(MONEY)
         .alias("high_risk_overdue")
     )
-    return snapshot.crossJoin(F.broadcast(exposure)).select(
+    return snapshot.select(
         "reporting_month",
         "total_revenue",
         "collection_rate",
         "outstanding_amount",
         "overdue_amount",
         "active_customers",
-        "high_risk_overdue",
+        exposure.scalar().alias("high_risk_overdue"),
     )
 
 
