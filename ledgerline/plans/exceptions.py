@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import MONEY, month_label, parse_iso_date
-from ledgerline.operators import anti_join_null_safe, first_per_key, number_rows, with_key_count
+from ledgerline.operators import (
+    anti_join_null_safe,
+    first_per_key,
+    number_rows,
+    semi_join_null_safe,
+    with_key_count,
+)
 from ledgerline.policy import DEFAULT_POLICY, Policy
 from ledgerline.sources.extracts import ORD
 
@@ -173,7 +179,10 @@ def negative_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     invoice id, ``Unknown`` when no invoice has it.
     """
     negative = payments.filter(F.col("payment_amount") < 0)
-    first_invoice = first_per_key(invoices.select("invoice_id", "customer_id", ORD), ["invoice_id"]).select(
+    # Only invoices with a negative payment matter: restrict before keeping
+    # the first row per id, so the whole invoice table is not shuffled.
+    wanted = semi_join_null_safe(invoices.select("invoice_id", "customer_id", ORD), negative, "invoice_id", "invoice_id")
+    first_invoice = first_per_key(wanted, ["invoice_id"]).select(
         F.col("invoice_id").alias("_inv"), F.col("customer_id").alias("_cust"), F.lit(True).alias("_found")
     )
     joined = negative.join(first_invoice, negative["invoice_id"].eqNullSafe(first_invoice["_inv"]), "left")
