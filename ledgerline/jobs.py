@@ -240,6 +240,11 @@ def customer_open_cases(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.customer_open_cases(Run(spark, folder).clean.cases)
 
 
+def receivables_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    """Outstanding balance per customer by days past due at the cut-off."""
+    return kpis.receivables_ageing(Run(spark, folder).status())
+
+
 def customer_report(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the customer receivables table."""
     run = Run(spark, folder)

@@ -281,3 +281,43 @@ def customer_report(
         (status != "Ready").alias("exception_flag"),
         "active_flag",
     )
+
+
+# Days past due at the cut-off that open each ageing bucket, in order.
+AGEING_BUCKETS = [
+    ("not_due", None, 0),
+    ("days_1_30", 1, 30),
+    ("days_31_60", 31, 60),
+    ("days_61_90", 61, 90),
+    ("days_over_90", 91, None),
+]
+
+
+def receivables_ageing(status: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Outstanding balance per customer split by days past due at the cut-off.
+
+    Days past due are ``as_of - due_date`` for invoices with a balance; an
+    invoice due on or after the cut-off is not yet due.  One row per non-NULL
+    customer with a balance; the buckets add up to the customer's outstanding
+    amount.  A single aggregate, combined map-side.
+    """
+    overdue_days = F.datediff(F.lit(policy.as_of), F.col("due_date"))
+    amount = F.col("outstanding_amount")
+
+    def bucket(lo, hi):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (overdue_days >= lo)
+        if hi is not None:
+            cond = cond & (overdue_days <= hi)
+        return F.coalesce(F.sum(F.when(cond, amount)), _zero()).cast(MONEY)
+
+    return (
+        status.filter(F.col("customer_id").isNotNull() & (amount > 0))
+        .groupBy("customer_id")
+        .agg(
+            F.sum(amount).cast(MONEY).alias("outstanding_amount"),
+            *[bucket(lo, hi).alias(name) for name, lo, hi in AGEING_BUCKETS],
+            F.count(F.lit(1)).cast("long").alias("open_invoices"),
+        )
+    )

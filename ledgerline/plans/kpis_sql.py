@@ -128,3 +128,14 @@ CUSTOMER_REPORT_SQL = _kpi(
     "avg_days_to_payment, contract_value, active_contracts, open_cases, reporting_status, "
     "reporting_status <> 'Ready' AS exception_flag FROM customer_report"
 )
+
+RECEIVABLES_AGEING_SQL = _kpi(
+    "SELECT customer_id, SUM(outstanding_amount)::DECIMAL(18,2) AS outstanding_amount, "
+    "COALESCE(SUM(outstanding_amount) FILTER (WHERE d <= 0), 0)::DECIMAL(18,2) AS not_due, "
+    "COALESCE(SUM(outstanding_amount) FILTER (WHERE d BETWEEN 1 AND 30), 0)::DECIMAL(18,2) AS days_1_30, "
+    "COALESCE(SUM(outstanding_amount) FILTER (WHERE d BETWEEN 31 AND 60), 0)::DECIMAL(18,2) AS days_31_60, "
+    "COALESCE(SUM(outstanding_amount) FILTER (WHERE d BETWEEN 61 AND 90), 0)::DECIMAL(18,2) AS days_61_90, "
+    "COALESCE(SUM(outstanding_amount) FILTER (WHERE d >= 91), 0)::DECIMAL(18,2) AS days_over_90, "
+    "COUNT(*) AS open_invoices FROM (SELECT *, datediff('day', due_date, DATE '2025-12-31') AS d FROM status "
+    "WHERE customer_id IS NOT NULL AND outstanding_amount > 0) GROUP BY customer_id"
+)

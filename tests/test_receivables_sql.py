@@ -25,6 +25,7 @@ CASES = {
     "customer_contracts": (jobs.customer_contracts, kpis_sql.CUSTOMER_CONTRACTS_SQL),
     "customer_open_cases": (jobs.customer_open_cases, kpis_sql.CUSTOMER_OPEN_CASES_SQL),
     "customer_report": (jobs.customer_report, kpis_sql.CUSTOMER_REPORT_SQL),
+    "receivables_ageing": (jobs.receivables_ageing, kpis_sql.RECEIVABLES_AGEING_SQL),
 }
 
 
@@ -37,3 +38,9 @@ def test_matches_sql(spark, request, folder_fixture, name):
     expected = duck(folder).sql(sql)
     assert df.columns == list(expected.columns)
     assert_same_rows(df.collect(), expected.fetchall(), df.columns)
+
+
+def test_ageing_buckets_add_up_to_outstanding(spark, sf001):
+    for row in jobs.receivables_ageing(spark, sf001).collect():
+        parts = row["not_due"] + row["days_1_30"] + row["days_31_60"] + row["days_61_90"] + row["days_over_90"]
+        assert parts == row["outstanding_amount"]
