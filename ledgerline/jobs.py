@@ -359,7 +359,7 @@ def check_predicate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Child rows whose reference is absent from the raw parent."""
+    """Child rows whose parent key is absent from the raw parent table."""
     parts = quality.foreign_keys(Run(spark, folder).raw_tables())
     out = parts[0]
     for p in parts[1:]:

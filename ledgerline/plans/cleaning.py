@@ -3,7 +3,7 @@
 Each cleaner first keeps the first row per key in stored order and filters
 afterwards, so an invalid first copy also removes a valid later copy.  Parents
 are the cleaned tables, so rejections cascade from customers to invoices to
-payments.  Reference checks compare keys exactly, and a missing key matches a
+payments.  Referential checks compare keys exactly, and a missing key matches a
 missing key.
 
 Inputs are raw or typed extracts.  Only the key is normalised before the
