@@ -58,7 +58,7 @@ class Run:
     def monthly_receivables(self) -> DataFrame:
         return self.memo(
             "monthly_receivables",
-            lambda: kpis.monthly_receivables(self.status(), self.clean.customers),
+            lambda: kpis.monthly_receivables(self.status(), self.clean.customer_flags),
         )
 
     def monthly_cases(self) -> DataFrame:
@@ -101,7 +101,7 @@ class Run:
                 self.x.normalized("customers"),
                 self.x.normalized("payments"),
                 self.status(),
-                self.clean.customers,
+                self.clean.customer_flags,
                 self.clean.contracts,
                 self.customer_report(),
                 self.policy,
@@ -196,7 +196,7 @@ def monthly_receivables(spark: SparkSession, folder: str) -> DataFrame:
 def approx_monthly_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch-based distinct customers per invoice month."""
     run = Run(spark, folder)
-    return kpis.approx_monthly_customers(run.clean.status, run.clean.customers)
+    return kpis.approx_monthly_customers(run.clean.status, run.clean.customer_flags)
 
 
 def monthly_cases(spark: SparkSession, folder: str) -> DataFrame:
@@ -614,6 +614,9 @@ class ProcessedRun(Run):
                     "_pos_key"
                 )
             self.clean._cache[attr] = stored
+        customers = self.clean._cache["customers"]
+        self.clean._cache["customer_keys"] = customers.select("customer_id").distinct()
+        self.clean._cache["customer_flags"] = customers.select("customer_id", "active_flag", "risk_rating")
 
 
 def _published(spark: SparkSession, folder: str, names: list[str]) -> bool:

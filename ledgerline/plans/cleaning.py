@@ -93,6 +93,27 @@ def clean_customers(customers: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
     ).select(*CLEAN_COLUMNS["clean_customers"], ORD)
 
 
+def customer_flags(customers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Clean customer id, active flag and risk rating only.
+
+    The same rows as :func:`clean_customers` restricted to three columns; the
+    first row per key does not depend on the other columns, so the scan reads
+    only these.
+    """
+    first = first_typed(customers.select("customer_id", "active_flag", "risk_rating", ORD), "customers", "customer_id")
+    flag = F.col("active_flag")
+    return first.select(
+        "customer_id",
+        F.when(flag.isin(*policy.active_flags), flag).otherwise(F.lit("N")).alias("active_flag"),
+        "risk_rating",
+    )
+
+
+def customer_keys(customers: DataFrame) -> DataFrame:
+    """The ids of the clean customer master: every distinct raw id, missing-value texts as NULL."""
+    return customers.select(missing_to_null("customer_id").alias("customer_id")).distinct()
+
+
 def clean_contracts(contracts: DataFrame, customers_clean: DataFrame) -> DataFrame:
     """First copy per contract id, of a known customer; negative values floored at 0."""
     first = first_typed(contracts, "contracts", "contract_id")
@@ -110,7 +131,7 @@ def clean_invoices(invoices: DataFrame, customers_clean: DataFrame, policy: Poli
     Valid means: known customer, amount present and not negative, both dates
     valid with the due date not before the invoice date, and an accepted status.
     """
-    first = first_typed(invoices, "invoices", "invoice_id")
+    first = first_typed(invoices.drop("extracted_at"), "invoices", "invoice_id")
     valid = first.filter(
         F.col("invoice_amount").isNotNull()
         & (F.col("invoice_amount") >= 0)
@@ -125,7 +146,7 @@ def clean_invoices(invoices: DataFrame, customers_clean: DataFrame, policy: Poli
 
 def valid_payments(payments: DataFrame) -> DataFrame:
     """First copy per payment id, kept when its amount and date are valid (any invoice)."""
-    first = first_typed(payments, "payments", "payment_id")
+    first = first_typed(payments.drop("extracted_at"), "payments", "payment_id")
     return first.filter(
         F.col("payment_amount").isNotNull()
         & (F.col("payment_amount") >= 0)
@@ -207,14 +228,22 @@ class CleanTables:
     def customers(self) -> DataFrame:
         return self._get("customers", lambda: clean_customers(self.x.raw("customers"), self.policy))
 
+    @property
+    def customer_keys(self) -> DataFrame:
+        return self._get("customer_keys", lambda: customer_keys(self.x.raw("customers")))
+
+    @property
+    def customer_flags(self) -> DataFrame:
+        return self._get("customer_flags", lambda: customer_flags(self.x.raw("customers"), self.policy))
+
     @property
     def contracts(self) -> DataFrame:
-        return self._get("contracts", lambda: clean_contracts(self.x.raw("contracts"), self.customers))
+        return self._get("contracts", lambda: clean_contracts(self.x.raw("contracts"), self.customer_keys))
 
     @property
     def invoices(self) -> DataFrame:
         return self._get(
-            "invoices", lambda: clean_invoices(self.x.raw("invoices"), self.customers, self.policy)
+            "invoices", lambda: clean_invoices(self.x.raw("invoices"), self.customer_keys, self.policy)
         )
 
     @property
@@ -223,7 +252,7 @@ class CleanTables:
 
     @property
     def cases(self) -> DataFrame:
-        return self._get("cases", lambda: clean_cases(self.x.raw("cases"), self.customers))
+        return self._get("cases", lambda: clean_cases(self.x.raw("cases"), self.customer_keys))
 
     @property
     def status(self) -> DataFrame:
