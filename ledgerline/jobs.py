@@ -606,7 +606,8 @@ class ProcessedRun(Run):
 
         for attr, name, source, key in self._SOURCES:
             stored = spark.read.parquet(table_path(spark, name, folder))
-            if with_positions:
+            # Only invoice rows and contracts feed order-dependent rules.
+            if with_positions and attr in ("invoices", "status", "contracts"):
                 positions = first_per_key(self.x.typed(source).select(key, "_ord"), [key]).withColumnRenamed(
                     key, "_pos_key"
                 )

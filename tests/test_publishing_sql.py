@@ -29,3 +29,19 @@ def test_matches_sql(spark, request, folder_fixture, name):
     expected = duck(folder).sql(sql)
     assert df.columns == list(expected.columns)
     assert_same_rows(df.collect(), expected.fetchall(), df.columns)
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_stage_refresh_publishes_the_same_log_and_customers(spark, request, folder_fixture):
+    from ledgerline.sources import table_path
+
+    folder = request.getfixturevalue(folder_fixture)
+    jobs.exception_stage_refresh(spark, folder)
+    staged_log = spark.read.parquet(table_path(spark, "exception_report", folder))
+    direct_log = jobs.Run(spark, folder).exception_log().select(*staged_log.columns)
+    assert staged_log.count() == direct_log.count()
+    assert staged_log.exceptAll(direct_log).count() == 0
+    staged_customers = spark.read.parquet(table_path(spark, "customer_report", folder))
+    direct_customers = jobs.Run(spark, folder).flagged_customers().select(*staged_customers.columns)
+    assert staged_customers.exceptAll(direct_customers).count() == 0
+    assert direct_customers.exceptAll(staged_customers).count() == 0
