@@ -325,7 +325,7 @@ def flag_customers(spark: SparkSession, folder: str) -> DataFrame:
 # Quality checks --------------------------------------------------------------
 
 
-def _checks(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+def _rule_checks(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
     run = Run(spark, folder)
     return quality.rule_checks(run.raw_tables(), names, run.policy)
 
@@ -337,7 +337,7 @@ def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Rows with a missing critical value, per keyed extract."""
-    return _checks(spark, folder, ["critical_fields_not_null"])
+    return _rule_checks(spark, folder, ["critical_fields_not_null"])
 
 
 def check_unique_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,17 +387,17 @@ def check_non_negative(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_date_order(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices due before they were issued."""
-    return _checks(spark, folder, ["due_date_after_invoice_date"])
+    return _rule_checks(spark, folder, ["due_date_after_invoice_date"])
 
 
 def check_date_window(spark: SparkSession, folder: str) -> DataFrame:
     """Payments dated outside the accepted window."""
-    return _checks(spark, folder, ["payment_date_reasonable"])
+    return _rule_checks(spark, folder, ["payment_date_reasonable"])
 
 
 def check_value_range(spark: SparkSession, folder: str) -> DataFrame:
     """Targets whose collection rate is missing or outside zero to one."""
-    return _checks(spark, folder, ["target_collection_rate_valid"])
+    return _rule_checks(spark, folder, ["target_collection_rate_valid"])
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
