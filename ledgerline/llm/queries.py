@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontaminate
+from ledgerline.llm import decontaminate, near_dedup
 
 
 def _read(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
@@ -33,3 +33,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         (F.size("matches") > 0).alias("contaminated"),
         F.coalesce(F.array_max("matches.n_words"), F.lit(0)).alias("longest_match"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of each document, and which document of a group to keep."""
+    groups = near_dedup.group_near_duplicates(_read(spark, folder, "documents", "doc_id", "text"), shingle=3, percent=85)
+    return groups.select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    )
