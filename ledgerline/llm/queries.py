@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontaminate, near_dedup
+from ledgerline.llm import decontaminate, language_id, near_dedup
 
 
 def _read(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
@@ -41,3 +41,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document by its text alone, learned from four fifths of the labelled documents."""
+    documents = _read(spark, folder, "documents", "doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    prototypes = language_id.learn_prototypes(documents.filter(~held_out))
+    keep = F.struct("doc_id", held_out.alias("held_out"))
+    return language_id.identify(documents, prototypes, keep=keep).select("doc.*", "lang_pred", "score")
