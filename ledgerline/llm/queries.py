@@ -7,10 +7,12 @@ and tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontaminate, language_id, near_dedup
+from ledgerline.llm import decontaminate, language_id, near_dedup, quality_rules, secret_scan
 
 
 def _read(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
@@ -50,3 +52,38 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     prototypes = language_id.learn_prototypes(documents.filter(~held_out))
     keep = F.struct("doc_id", held_out.alias("held_out"))
     return language_id.identify(documents, prototypes, keep=keep).select("doc.*", "lang_pred", "score")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document; a document stands for a repository, and its source for the owner."""
+    documents = _read(spark, folder, "documents", "doc_id", "source", "text")
+    found = secret_scan.scan_secrets(documents, keep=["doc_id"], repo="doc_id", owner="source")
+    kinds = F.array(*[F.lit(k) for k in secret_scan.KINDS])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"])), ",")
+
+    def count(keep: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter("spans", keep)).cast("bigint")
+
+    def of_kind(i: int) -> Callable[[Column], Column]:
+        return lambda s: s["kind"] == i
+
+    base = F.filter("spans", lambda s: s["kind"] < len(secret_scan.BASE_KINDS))
+    return found.select(
+        "doc.doc_id",
+        *[count(of_kind(i)).alias(f"n_{kind}") for i, kind in enumerate(secret_scan.BASE_KINDS)],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count(lambda s: s["live"]).alias("n_live"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of each document, and whether it passes the quality rules of its language."""
+    documents = _read(spark, folder, "documents", "doc_id", "lang", "text")
+    labels = _read(spark, folder, "labels", "doc_id", "quality", "toxic")
+    labels = labels.select("doc_id", F.expr("quality = 1 AND toxic = 0").alias("good"))
+    judged = quality_rules.filter_by_rules(quality_rules.measure(documents, ["doc_id", "lang"]), labels)
+    columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    return judged.select("doc.doc_id", *columns)
