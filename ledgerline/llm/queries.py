@@ -12,7 +12,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontaminate, language_id, near_dedup, quality_rules, secret_scan
+from ledgerline.llm import (
+    decontaminate,
+    language_id,
+    mixture,
+    near_dedup,
+    quality_rules,
+    secret_scan,
+    sharding,
+)
+from ledgerline.sources import materialize
 
 
 def _read(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
@@ -87,3 +96,26 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules.filter_by_rules(quality_rules.measure(documents, ["doc_id", "lang"]), labels)
     columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
     return judged.select("doc.doc_id", *columns)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mixture takes of each document, with sources weighing 1, 2 and 3 in turn."""
+    documents = _read(spark, folder, "documents", "doc_id", "source", "text")
+    bucket = mixture.seeded_bucket(F.col("doc_id"), F.col("text"), seed=0)
+    sized = documents.select("doc_id", "source", mixture.word_count(F.col("text")).alias("size"), bucket.alias("bucket"))
+    sized = materialize(sized, "document-sizes")
+    plan = mixture.plan_mixture(sized, weights=(1, 2, 3)).withColumnRenamed("source", "of")
+    return sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * mixture.repetitions()).alias("taken")
+    )
+
+
+def shard_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of each document among eight shards with equal mixtures."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1
+    documents = _read(spark, folder, "documents", "doc_id", "source", "text").select(
+        "doc_id", "source", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    )
+    placed = sharding.interleave_shards(materialize(documents, "document-sizes"), shards=8, text="text_crc32")
+    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc.doc_id", "doc.size", "doc.text_crc32", law, "shard", "slot", grown)
