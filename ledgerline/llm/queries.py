@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import (
     decontaminate,
     language_id,
+    line_dedup,
     mixture,
     near_dedup,
     quality_rules,
@@ -119,3 +120,18 @@ def shard_plan(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.interleave_shards(materialize(documents, "document-sizes"), shards=8, text="text_crc32")
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc.doc_id", "doc.size", "doc.text_crc32", law, "shard", "slot", grown)
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of each document that repeat an earlier line, where that line stands, and what is left."""
+    found = line_dedup.drop_repeated_lines(_read(spark, folder, "documents", "doc_id", "text"))
+    return found.select(
+        "doc.doc_id",
+        F.size("dropped").cast("bigint").alias("n_dropped"),
+        F.size(F.filter("dropped", lambda d: d["near"])).cast("bigint").alias("n_near"),
+        "dropped.line",
+        F.col("dropped.match.doc_id").alias("match_doc_id"),
+        F.col("dropped.match.line").alias("match_line"),
+        F.octet_length("text").cast("bigint").alias("bytes_left"),
+        F.sha2("text", 256).alias("text_sha256"),
+    )
