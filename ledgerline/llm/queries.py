@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
+    chat_format,
     decontaminate,
     language_id,
     line_dedup,
@@ -135,3 +136,19 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.octet_length("text").cast("bigint").alias("bytes_left"),
         F.sha2("text", 256).alias("text_sha256"),
     )
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Digests of each conversation as read back from its formatted text and loss mask."""
+    formatted = chat_format.format_branches(chat_format.turns_as_tree(conversations, "conv_id", "turn"))
+    turns = chat_format.read_turns(F.col("formatted"))
+    as_text = F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    loss = chat_format.read_loss(F.col("formatted"), F.col("loss"))
+    return formatted.select(
+        F.col("tree").alias("conv_id"),
+        F.size(turns).cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(as_text, ""), 256).alias("turns_sha256"),
+        F.char_length(loss).cast("bigint").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("bigint").alias("formatted_chars"),
+    )
