@@ -143,11 +143,11 @@ def _search(text_field: str, q: Queries):
 
 
 def _blocks(benchmark: DataFrame, item_id: str, text: str, block_bytes: int) -> Iterator[tuple[list[str], list[str]]]:
-    """The benchmark's items in blocks of bounded size, one at a time."""
+    """The benchmark's items in blocks of bounded size, one at a time; an empty block if there are none."""
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(text).alias("text"))
     items = items.filter("id IS NOT NULL AND text IS NOT NULL")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = -(-total // block_bytes)
+    n = max(1, -(-total // block_bytes))
     for k in range(n):
         part = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(n)) == k) if n > 1 else items
         rows = part.collect()
@@ -181,12 +181,9 @@ def find_matches(
     )
     schema = found.schema
     blocks = _blocks(benchmark, item_id, item_text, block_bytes)
-    ids, texts = next(blocks, ([], []))
-    while True:
+    for ids, texts in blocks:
         found = found.mapInArrow(_search(text, benchmark_suffixes(ids, texts, match_words)), schema)
-        ids, texts = next(blocks, ([], []))
-        if not ids:
-            return found
+    return found
 
 
 def hit_words(matches: Column) -> Column:

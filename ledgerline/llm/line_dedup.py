@@ -23,6 +23,8 @@ from ledgerline.sources import materialize
 MIN_WORDS = 5
 #: Lines need so many words for one of them to differ.
 MIN_NEAR_WORDS = 10
+#: Lines to look at more closely that are sent to every task; beyond it all lines are shuffled.
+BROADCAST_LINES = 250_000
 
 
 def _half_keys(line: Column, n: Column) -> Column:
@@ -48,9 +50,9 @@ def _corpus_lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     ).filter(F.col("n") >= MIN_WORDS)
 
 
-def _with_partner_halves(classes: DataFrame) -> DataFrame:
+def _with_partner_halves(lines: DataFrame) -> DataFrame:
     """``hash`` and ``longer`` of lines that share a half; longer: whether one of those has more words."""
-    halves = classes.filter(F.col("n") >= MIN_NEAR_WORDS).select("hash", "n", F.explode("halves").alias("half"))
+    halves = lines.select("hash", "n", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.max("n").alias("most"))
     shared = shared.filter("low < high").select("half", "most")
     return halves.join(shared, "half").groupBy("hash").agg((F.max("most") > F.max("n")).alias("longer"))
@@ -88,11 +90,15 @@ def one_word_apart(a: Column, b: Column, at: Column) -> Column:
     return near & (part(a, at) == part(b, at)) & (part(a, -behind) == part(b, -behind))
 
 
-def _near_matches(documents: DataFrame, classes: DataFrame, doc_id: str, text: str) -> DataFrame:
+def _near_matches(documents: DataFrame, lines: DataFrame, firsts: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``hash`` of each line with an earlier line one word apart, and the earliest such ``match``."""
-    chosen = _with_partner_halves(classes).join(classes.select("hash", "place"), "hash")
-    lines = _corpus_lines(documents, doc_id, text).select("hash", "place", "content").distinct()
-    near = materialize(lines.join(chosen, ["hash", "place"]), "near-lines")
+    chosen = _with_partner_halves(lines).join(firsts.select("hash", F.col("first").alias("place")), "hash")
+    chosen = materialize(chosen, "lines-with-shared-halves")
+    # Such lines are few, so their words are picked where they are read.
+    if chosen.count() <= BROADCAST_LINES:
+        chosen = F.broadcast(chosen)
+    contents = _corpus_lines(documents, doc_id, text).select("hash", "place", "content")
+    near = materialize(contents.join(chosen, ["hash", "place"]).dropDuplicates(["hash"]), "near-lines")
     keys = _neighbourhood(near)
     first = keys.groupBy("key").agg(F.min("place").alias("match"), F.max("place").alias("latest")).filter("match < latest")
     found = keys.join(first, "key").filter("match < place").groupBy("hash").agg(F.min(F.struct("match", "at")).alias("found"))
@@ -114,11 +120,8 @@ def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     lines = _corpus_lines(documents, doc_id, text)
     halves = F.when(F.col("n") >= MIN_NEAR_WORDS, _half_keys(F.col("content"), F.col("n")))
     lines = materialize(lines.select("place", "hash", "n", halves.alias("halves")), "lines")
-    classes = lines.groupBy("hash").agg(
-        F.min("place").alias("place"), F.max("place").alias("latest"), F.first("n").alias("n"), F.first("halves").alias("halves")
-    )
-    near = _near_matches(documents, classes, doc_id, text)
     firsts = lines.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("latest"))
+    near = _near_matches(documents, lines, firsts, doc_id, text)
     judged = firsts.join(near, "hash", "left").filter("match IS NOT NULL OR first < latest")
     dropped = lines.select("hash", "place").join(judged, "hash").filter("match IS NOT NULL OR first < place")
     return dropped.select("place.*", F.coalesce("match", "first").alias("match"), F.col("match").isNotNull().alias("near")).distinct()

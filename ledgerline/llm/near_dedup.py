@@ -38,6 +38,8 @@ MISS = 1e-6
 BLOCK_SHINGLES = 1_000_000
 BLOCK_TEXTS = 1_000
 _COLUMNS = 4096
+#: Clustered texts whose keys are sent to every task to pick their texts; beyond it all texts are shuffled.
+BROADCAST_TEXTS = 250_000
 
 
 def chunks_needed(similarity: float, miss: float = MISS) -> int:
@@ -199,6 +201,9 @@ def group_near_duplicates(
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
         .select("row_key", "node", "cluster", F.least(block, "other").alias("low"), F.greatest(block, "other").alias("high"))
     )
+    # Near-duplicates are few, so their texts are picked where they are read.
+    if clusters.count() <= BROADCAST_TEXTS:
+        dealt = F.broadcast(dealt)
     confirmed = (
         dealt.join(slim.select("row_key", "text"), "row_key")
         .groupBy("cluster", "low", "high")

@@ -124,17 +124,19 @@ def shard_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of each document that repeat an earlier line, where that line stands, and what is left."""
-    found = line_dedup.drop_repeated_lines(_read(spark, folder, "documents", "doc_id", "text"))
-    return found.select(
-        "doc.doc_id",
+    """The lines of each document that repeat an earlier line, and where that line stands."""
+    documents = _read(spark, folder, "documents", "doc_id", "text")
+    found = line_dedup.repeated_lines(documents).withColumnRenamed("doc_id", "id").groupBy("id")
+    dropped = found.agg(F.array_sort(F.collect_list(F.struct("line", "match", "near"))).alias("dropped"))
+    joined = documents.select("doc_id").join(dropped, F.col("doc_id").eqNullSafe(F.col("id")), "left")
+    near = F.filter("dropped", lambda d: d["near"])
+    return joined.withColumn("dropped", F.coalesce("dropped", F.array().cast(dropped.schema["dropped"].dataType))).select(
+        "doc_id",
         F.size("dropped").cast("bigint").alias("n_dropped"),
-        F.size(F.filter("dropped", lambda d: d["near"])).cast("bigint").alias("n_near"),
+        F.size(near).cast("bigint").alias("n_near"),
         "dropped.line",
         F.col("dropped.match.doc_id").alias("match_doc_id"),
         F.col("dropped.match.line").alias("match_line"),
-        F.octet_length("text").cast("bigint").alias("bytes_left"),
-        F.sha2("text", 256).alias("text_sha256"),
     )
 
 
