@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ledgerline.sources import materialize
+
 #: How byte-level vocabularies of this family cut text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DIMENSIONS = ("source", "lang", "tokenizer")
@@ -78,6 +80,7 @@ def commit_batch(spark: SparkSession, root: str, batch: str, counted: DataFrame,
     if not _read(spark, f"{root}/commits", _COMMIT).filter(F.col("batch") == batch).isEmpty():
         return False
     attempt = uuid.uuid4().hex
+    counted = materialize(counted.select("doc_id", *DIMENSIONS, "tokens"), "token-counts")
     known = _committed(spark, root, "entries", _ENTRY)
     replaced = counted.select("doc_id", "tokenizer").distinct()
     touched = known.join(replaced, ["doc_id", "tokenizer"], "left_semi")
