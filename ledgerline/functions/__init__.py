@@ -7,7 +7,9 @@ built-in functions, so they stay inside whole-stage code generation.
 from ledgerline.functions.columns import (
     MISSING_TOKENS,
     MONEY,
+    amount_text_is_zero,
     amount_text_parses,
+    exceeds_share,
     is_missing,
     missing_to_null,
     month_label,
@@ -25,7 +27,9 @@ from ledgerline.functions.columns import (
 __all__ = [
     "MISSING_TOKENS",
     "MONEY",
+    "amount_text_is_zero",
     "amount_text_parses",
+    "exceeds_share",
     "is_missing",
     "missing_to_null",
     "month_label",

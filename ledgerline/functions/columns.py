@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -84,15 +86,24 @@ def to_money(c: Column | str) -> Column:
 
 
 def amount_text_parses(c: Column | str) -> Column:
-    """True when an amount text is a plain decimal number (False for NULL)."""
+    """True when an amount text is a plain decimal number that fits the money type (False for NULL)."""
     c = _col(c)
-    return F.coalesce(c.rlike(_DECIMAL_TEXT), F.lit(False))
+    return F.coalesce(c.rlike(_DECIMAL_TEXT) & _amount(c).isNotNull(), F.lit(False))
+
+
+def _amount(c: Column) -> Column:
+    return F.trim(c).try_cast("decimal(38,10)").try_cast(MONEY)
+
+
+def amount_text_is_zero(c: Column | str) -> Column:
+    """True when an amount text is a number equal to 0 before any rounding."""
+    return amount_text_parses(c) & (F.trim(_col(c)).try_cast("double") == 0)
 
 
 def parse_amount_text(c: Column | str) -> Column:
     """decimal(18,2) of an amount text, NULL when the text is not a plain number."""
     c = _col(c)
-    return F.when(amount_text_parses(c), F.trim(c).try_cast("decimal(38,10)").cast(MONEY))
+    return F.when(amount_text_parses(c), _amount(c))
 
 
 def round_half_even(x: Column, places: int) -> Column:
@@ -111,6 +122,11 @@ def safe_divide(a: Column, b: Column) -> Column:
     return F.try_divide(a.cast("double"), b.cast("double"))
 
 
+def exceeds_share(part: Column, whole: Column, share: float) -> Column:
+    """Whether |part| is more than ``share`` of |whole|, compared exactly; false when whole is 0."""
+    return (whole != 0) & (F.abs(part) > F.abs(whole) * F.lit(Decimal(str(share))))
+
+
 def ratio(a: Column, b: Column, places: int = 4) -> Column:
     """Reporting ratio a / b, rounded half-even.
 

@@ -1,7 +1,9 @@
 """Jobs over a landing folder of extracts.
 
 Each job takes a SparkSession and the folder holding the extracts
-(``<folder>/<table>.parquet``) and returns a DataFrame.  Jobs that publish a
+(``<folder>/<table>.parquet``) and returns a DataFrame.  An optional
+:class:`~ledgerline.policy.Policy` sets the cut-off date, caps, windows and
+the format of the extracts.  Jobs that publish a
 table write it under :func:`ledgerline.sources.output_root` (replacing earlier
 output) and return the stored table.
 """
@@ -38,7 +40,7 @@ class Run:
         self.folder = folder
         self.policy = policy
         self.shared = shared
-        self.x = Extracts(spark, folder)
+        self.x = Extracts(spark, folder, policy.extract_format, date_format=policy.date_format)
         self.clean = cleaning.CleanTables(self.x, policy)
         self._memo: dict[str, DataFrame] = {}
 
@@ -121,7 +123,9 @@ class Run:
 
     # Quality and serving -------------------------------------------------
     def raw_tables(self) -> dict[str, DataFrame]:
-        loose = Extracts(self.spark, self.folder, require=False)
+        loose = Extracts(
+            self.spark, self.folder, self.policy.extract_format, require=False, date_format=self.policy.date_format
+        )
         return {t: loose.raw(t) for t in RECEIVABLES_TABLES}
 
     def quality_report(self) -> DataFrame:
@@ -139,7 +143,7 @@ class Run:
 # Cleaning -----------------------------------------------------------------
 
 
-def dedupe_keep_first(spark: SparkSession, folder: str) -> DataFrame:
+def dedupe_keep_first(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """First raw invoice row per invoice id in stored order, columns unchanged."""
     from ledgerline.functions import missing_to_null
     from ledgerline.operators import first_per_key
@@ -149,200 +153,226 @@ def dedupe_keep_first(spark: SparkSession, folder: str) -> DataFrame:
     return first_per_key(keyed, ["_key"]).drop("_key", "_ord")
 
 
-def _publish_clean(spark, folder, name, pick) -> DataFrame:
-    run = Run(spark, folder)
+def _publish_clean(spark, folder, name, pick, policy) -> DataFrame:
+    run = Run(spark, folder, policy)
     df = cleaning.published(pick(run.clean), cleaning.CLEAN_COLUMNS.get(name, cleaning.STATUS_COLUMNS))
     return run.publish(name, df)
 
 
-def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
+def clean_customers(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Publish the clean customer master."""
-    return _publish_clean(spark, folder, "clean_customers", lambda c: c.customers)
+    return _publish_clean(spark, folder, "clean_customers", lambda c: c.customers, policy)
 
 
-def clean_contracts(spark: SparkSession, folder: str) -> DataFrame:
+def clean_contracts(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Publish clean contracts."""
-    return _publish_clean(spark, folder, "clean_contracts", lambda c: c.contracts)
+    return _publish_clean(spark, folder, "clean_contracts", lambda c: c.contracts, policy)
 
 
-def clean_invoices(spark: SparkSession, folder: str) -> DataFrame:
+def clean_invoices(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Publish clean invoices."""
-    return _publish_clean(spark, folder, "clean_invoices", lambda c: c.invoices)
+    return _publish_clean(spark, folder, "clean_invoices", lambda c: c.invoices, policy)
 
 
-def clean_payments(spark: SparkSession, folder: str) -> DataFrame:
+def clean_payments(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Publish clean payments."""
-    return _publish_clean(spark, folder, "clean_payments", lambda c: c.payments)
+    return _publish_clean(spark, folder, "clean_payments", lambda c: c.payments, policy)
 
 
-def clean_cases(spark: SparkSession, folder: str) -> DataFrame:
+def clean_cases(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Publish clean cases."""
-    return _publish_clean(spark, folder, "clean_cases", lambda c: c.cases)
+    return _publish_clean(spark, folder, "clean_cases", lambda c: c.cases, policy)
 
 
-def invoice_payment_status(spark: SparkSession, folder: str) -> DataFrame:
+def invoice_payment_status(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Publish the reconciled invoice table."""
-    return _publish_clean(spark, folder, "invoice_payment_status", lambda c: c.status)
+    return _publish_clean(spark, folder, "invoice_payment_status", lambda c: c.status, policy)
 
 
 # KPIs ---------------------------------------------------------------------
 
 
-def monthly_receivables(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_receivables(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Monthly invoice totals, distinct customers and High-risk invoice counts."""
-    return Run(spark, folder).monthly_receivables()
+    return Run(spark, folder, policy).monthly_receivables()
 
 
-def approx_monthly_customers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_monthly_customers(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Sketch-based distinct customers per invoice month."""
-    run = Run(spark, folder)
+    run = Run(spark, folder, policy)
     return kpis.approx_monthly_customers(run.clean.status, run.clean.customer_flags)
 
 
-def monthly_cases(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_cases(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Monthly open, closed and total amount of clean cases."""
-    return Run(spark, folder).monthly_cases()
+    return Run(spark, folder, policy).monthly_cases()
 
 
-def monthly_target_totals(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_target_totals(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Monthly target revenue over all countries and product lines."""
-    return Run(spark, folder).monthly_target_totals()
+    return Run(spark, folder, policy).monthly_target_totals()
 
 
-def period_change(spark: SparkSession, folder: str) -> DataFrame:
+def period_change(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Month-on-month revenue change."""
-    return kpis.period_change(Run(spark, folder).monthly_receivables())
+    return kpis.period_change(Run(spark, folder, policy).monthly_receivables())
 
 
-def monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_summary(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Publish the monthly KPI table."""
-    run = Run(spark, folder)
+    run = Run(spark, folder, policy)
     return run.publish("monthly_summary", run.monthly_summary())
 
 
-def monthly_summary_view(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_summary_view(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The monthly KPI table as a lazy DataFrame, without publishing it."""
-    return Run(spark, folder).monthly_summary()
+    return Run(spark, folder, policy).monthly_summary()
 
 
-def customer_receivables(spark: SparkSession, folder: str) -> DataFrame:
+def customer_receivables(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per-customer invoice totals."""
-    return kpis.customer_receivables(Run(spark, folder).clean.status)
+    return kpis.customer_receivables(Run(spark, folder, policy).clean.status)
 
 
-def customer_contracts(spark: SparkSession, folder: str) -> DataFrame:
+def customer_contracts(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per-customer contract value and active contracts."""
-    return kpis.customer_contracts(Run(spark, folder).clean.contracts)
+    return kpis.customer_contracts(Run(spark, folder, policy).clean.contracts)
 
 
-def customer_open_cases(spark: SparkSession, folder: str) -> DataFrame:
+def customer_open_cases(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per-customer open cases."""
-    return kpis.customer_open_cases(Run(spark, folder).clean.cases)
+    return kpis.customer_open_cases(Run(spark, folder, policy).clean.cases, policy)
 
 
-def receivables_ageing(spark: SparkSession, folder: str) -> DataFrame:
+def receivables_ageing(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Outstanding balance per customer by days past due at the cut-off."""
-    return kpis.receivables_ageing(Run(spark, folder).status())
+    return kpis.receivables_ageing(Run(spark, folder, policy).status(), policy)
+
+
+def payment_method_mix(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Monthly collected amount and number of payments by payment method."""
+    return kpis.payment_method_mix(Run(spark, folder, policy).clean.payments)
 
 
-def customer_report(spark: SparkSession, folder: str) -> DataFrame:
+def case_exposure_by_type(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Open cases and their amount by case type and customer risk rating."""
+    run = Run(spark, folder, policy)
+    return kpis.case_exposure_by_type(run.clean.cases, run.clean.customers, policy)
+
+
+def customer_report(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Publish the customer receivables table."""
-    run = Run(spark, folder)
+    run = Run(spark, folder, policy)
     return run.publish("customer_report", run.customer_report().select(*kpis.CUSTOMER_REPORT_COLUMNS))
 
 
 # Exceptions -----------------------------------------------------------------
 
 
-def _rule(spark: SparkSession, folder: str, index: int) -> DataFrame:
-    rules = Run(spark, folder).exception_rules()
+def _rule(spark: SparkSession, folder: str, index: int, policy: Policy) -> DataFrame:
+    rules = Run(spark, folder, policy).exception_rules()
     cols = exceptions.RULE_COLUMNS + (["contract_id"] if index == 9 else [])
     return rules[index].select(*cols)
 
 
-def exc_duplicate_invoice(spark: SparkSession, folder: str) -> DataFrame:
+def exc_duplicate_invoice(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every raw invoice row whose invoice id occurs more than once."""
-    return _rule(spark, folder, 0)
+    return _rule(spark, folder, 0, policy)
 
 
-def exc_missing_customer(spark: SparkSession, folder: str) -> DataFrame:
+def exc_missing_customer(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Raw invoices whose customer is absent from the raw master."""
-    return _rule(spark, folder, 1)
+    return _rule(spark, folder, 1, policy)
 
 
-def exc_negative_invoice(spark: SparkSession, folder: str) -> DataFrame:
+def exc_negative_invoice(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Raw invoices with a negative amount."""
-    return _rule(spark, folder, 2)
+    return _rule(spark, folder, 2, policy)
 
 
-def exc_negative_payment(spark: SparkSession, folder: str) -> DataFrame:
+def exc_negative_payment(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Raw payments with a negative amount, attributed to their invoice's customer."""
-    return _rule(spark, folder, 3)
+    return _rule(spark, folder, 3, policy)
 
 
-def exc_unpaid_invoice(spark: SparkSession, folder: str) -> DataFrame:
+def exc_unpaid_invoice(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """First reconciled invoices with nothing collected."""
-    return _rule(spark, folder, 4)
+    return _rule(spark, folder, 4, policy)
 
 
-def exc_overdue_invoice(spark: SparkSession, folder: str) -> DataFrame:
+def exc_overdue_invoice(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """First overdue reconciled invoices."""
-    return _rule(spark, folder, 5)
+    return _rule(spark, folder, 5, policy)
 
 
-def exc_late_payment(spark: SparkSession, folder: str) -> DataFrame:
+def exc_late_payment(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """First invoices whose latest payment came after the due date."""
-    return _rule(spark, folder, 6)
+    return _rule(spark, folder, 6, policy)
 
 
-def exc_high_overdue_ratio(spark: SparkSession, folder: str) -> DataFrame:
+def exc_high_overdue_ratio(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Customers whose rounded overdue ratio exceeds the threshold."""
-    return _rule(spark, folder, 7)
+    return _rule(spark, folder, 7, policy)
 
 
-def exc_inactive_open_invoice(spark: SparkSession, folder: str) -> DataFrame:
+def exc_inactive_open_invoice(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Invoices with a balance for inactive customers."""
-    return _rule(spark, folder, 8)
+    return _rule(spark, folder, 8, policy)
 
 
-def exc_expired_contract(spark: SparkSession, folder: str) -> DataFrame:
+def exc_expired_contract(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """First invoices dated after the end of an expired contract of their customer."""
-    return _rule(spark, folder, 9)
+    return _rule(spark, folder, 9, policy)
 
 
-def exception_report(spark: SparkSession, folder: str) -> DataFrame:
+def exception_report(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Publish the numbered exception log."""
-    run = Run(spark, folder, shared=True)
+    run = Run(spark, folder, policy, shared=True)
     return run.publish("exception_report", run.exception_log())
 
 
-def flag_customers(spark: SparkSession, folder: str) -> DataFrame:
+def full_exception_run(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Publish the log of every finding, without caps, and the customer table flagged from it; return the log."""
+    run = Run(spark, folder, policy.uncapped(), shared=True)
+    log = run.publish("full_exception_report", exceptions.exception_log(run.exception_rules(), run.policy, sources=True))
+    flagged = exceptions.flag_customers(run.customer_report(), log).select(*kpis.CUSTOMER_REPORT_COLUMNS)
+    run.publish("fully_flagged_customers", flagged)
+    return log
+
+
+def account_manager_worklist(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Customers to follow up, with balances and all their findings by severity."""
+    run = Run(spark, folder, policy.uncapped(), shared=True)
+    return exceptions.worklist(run.customer_report(), run.exception_rules(), run.policy)
+
+
+def flag_customers(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Publish the customer table with exception flags."""
-    run = Run(spark, folder, shared=True)
+    run = Run(spark, folder, policy, shared=True)
     return run.publish("customer_report", run.flagged_customers().select(*kpis.CUSTOMER_REPORT_COLUMNS))
 
 
 # Quality checks --------------------------------------------------------------
 
 
-def _rule_checks(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
-    run = Run(spark, folder)
+def _rule_checks(spark: SparkSession, folder: str, policy: Policy, names: list[str]) -> DataFrame:
+    run = Run(spark, folder, policy)
     return quality.rule_checks(run.raw_tables(), names, run.policy)
 
 
-def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+def check_required_columns(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per extract, how many expected columns are absent."""
-    return quality.required_columns(spark, Run(spark, folder).raw_tables())
+    return quality.required_columns(spark, Run(spark, folder, policy).raw_tables())
 
 
-def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+def check_not_null(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Rows with a missing critical value, per keyed extract."""
-    return _rule_checks(spark, folder, ["critical_fields_not_null"])
+    return _rule_checks(spark, folder, policy, ["critical_fields_not_null"])
 
 
-def check_unique_key(spark: SparkSession, folder: str) -> DataFrame:
+def check_unique_key(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Rows whose primary key occurs more than once, per keyed extract."""
-    tables = Run(spark, folder).raw_tables()
+    tables = Run(spark, folder, policy).raw_tables()
     parts = [quality.unique_key(tables[t], t) for t in ["customers", "invoices", "payments", "contracts", "cases"]]
     out = parts[0]
     for p in parts[1:]:
@@ -350,84 +380,86 @@ def check_unique_key(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def check_predicate(spark: SparkSession, folder: str) -> DataFrame:
+def check_predicate(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """A caller-supplied invalidity condition; here negative invoice amounts."""
-    tables = Run(spark, folder).raw_tables()
+    tables = Run(spark, folder, policy).raw_tables()
     return quality.predicate_check(
         tables["invoices"], "invoice_amount_non_negative", "invoices", "Critical", F.col("invoice_amount") < 0
     )
 
 
-def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+def check_foreign_key(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Child rows whose parent key is absent from the raw parent table."""
-    parts = quality.foreign_keys(Run(spark, folder).raw_tables())
+    parts = quality.foreign_keys(Run(spark, folder, policy).raw_tables())
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Enumerated columns holding a value outside their allowed set."""
-    return _checks(
+    return _rule_checks(
         spark,
         folder,
+        policy,
         ["valid_active_flag", "valid_invoice_status", "valid_contract_status", "valid_case_status"],
     )
 
 
-def check_non_negative(spark: SparkSession, folder: str) -> DataFrame:
+def check_non_negative(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Money columns below zero."""
-    return _checks(
+    return _rule_checks(
         spark,
         folder,
+        policy,
         ["invoice_amount_non_negative", "payment_amount_non_negative", "target_revenue_non_negative"],
     )
 
 
-def check_date_order(spark: SparkSession, folder: str) -> DataFrame:
+def check_date_order(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Invoices due before they were issued."""
-    return _rule_checks(spark, folder, ["due_date_after_invoice_date"])
+    return _rule_checks(spark, folder, policy, ["due_date_after_invoice_date"])
 
 
-def check_date_window(spark: SparkSession, folder: str) -> DataFrame:
+def check_date_window(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Payments dated outside the accepted window."""
-    return _rule_checks(spark, folder, ["payment_date_reasonable"])
+    return _rule_checks(spark, folder, policy, ["payment_date_reasonable"])
 
 
-def check_value_range(spark: SparkSession, folder: str) -> DataFrame:
+def check_value_range(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Targets whose collection rate is missing or outside zero to one."""
-    return _rule_checks(spark, folder, ["target_collection_rate_valid"])
+    return _rule_checks(spark, folder, policy, ["target_collection_rate_valid"])
 
 
-def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def quality_report(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Publish the thirty-check audit report."""
-    run = Run(spark, folder)
+    run = Run(spark, folder, policy)
     return run.publish("quality_report", run.quality_report())
 
 
 # Dashboard and BI export -----------------------------------------------------
 
 
-def period_snapshot(spark: SparkSession, folder: str, month: str | None = None) -> DataFrame:
+def period_snapshot(spark: SparkSession, folder: str, month: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The monthly summary row of a month, by default the latest."""
-    return Run(spark, folder).snapshot(month)
+    return Run(spark, folder, policy).snapshot(month)
 
 
-def customer_categories(spark: SparkSession, folder: str) -> DataFrame:
+def customer_categories(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Risk, overdue and collection labels of each published customer."""
-    return serving.customer_categories(Run(spark, folder, shared=True).flagged_customers())
+    return serving.customer_categories(Run(spark, folder, policy, shared=True).flagged_customers())
 
 
-def bi_export(spark: SparkSession, folder: str) -> DataFrame:
+def bi_export(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Publish the flat BI table."""
-    run = Run(spark, folder, shared=True)
+    run = Run(spark, folder, policy, shared=True)
     return run.publish("bi_export", serving.bi_export(run.flagged_customers(), run.snapshot()))
 
 
-def filter_domains(spark: SparkSession, folder: str) -> DataFrame:
+def filter_domains(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Distinct dashboard filter values."""
-    run = Run(spark, folder, shared=True)
+    run = Run(spark, folder, policy, shared=True)
     return serving.filter_domains(run.monthly_summary(), run.flagged_customers())
 
 
@@ -437,32 +469,33 @@ def customer_drilldown(
     countries=None,
     industries=None,
     risk_ratings=None,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Published customers matching country, industry and risk lists (default: every value)."""
-    return serving.customer_drilldown(Run(spark, folder, shared=True).flagged_customers(), countries, industries, risk_ratings)
+    return serving.customer_drilldown(Run(spark, folder, policy, shared=True).flagged_customers(), countries, industries, risk_ratings)
 
 
-def top_outstanding_customers(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
+def top_outstanding_customers(spark: SparkSession, folder: str, k: int = 15, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The largest outstanding balances among drilled-down customers."""
     return serving.top_outstanding_customers(
-        serving.customer_drilldown(Run(spark, folder, shared=True).flagged_customers()), k
+        serving.customer_drilldown(Run(spark, folder, policy, shared=True).flagged_customers()), k
     )
 
 
-def executive_overview(spark: SparkSession, folder: str, month: str | None = None) -> DataFrame:
+def executive_overview(spark: SparkSession, folder: str, month: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Headline figures of a month plus High-risk overdue within the filter."""
-    run = Run(spark, folder, shared=True)
+    run = Run(spark, folder, policy, shared=True)
     return serving.executive_overview(run.snapshot(month), serving.customer_drilldown(run.flagged_customers()))
 
 
-def exception_counts(spark: SparkSession, folder: str) -> DataFrame:
+def exception_counts(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Exception counts by severity and the most frequent types."""
-    return serving.exception_counts(Run(spark, folder, shared=True).exception_log())
+    return serving.exception_counts(Run(spark, folder, policy, shared=True).exception_log())
 
 
-def report_series(spark: SparkSession, folder: str) -> DataFrame:
+def report_series(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Metric series for the dashboard charts."""
-    run = Run(spark, folder, shared=True)
+    run = Run(spark, folder, policy, shared=True)
     return serving.report_series(run.monthly_summary(), run.quality_report())
 
 
@@ -480,7 +513,7 @@ _EIGHT_EXTRACTS = [
 ]
 
 
-def load_raw_extracts(spark: SparkSession, folder: str) -> DataFrame:
+def load_raw_extracts(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Read the eight extracts by name and report rows and unparseable values per table.
 
     Fails on a missing documented column.  Typed copies are written for later
@@ -558,9 +591,9 @@ def stored_clean_invoices(run: Run) -> DataFrame:
     return run.spark.read.parquet(table_path(run.spark, "clean_invoices", run.folder))
 
 
-def publish_clean_tables(spark: SparkSession, folder: str) -> DataFrame:
+def publish_clean_tables(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Write the six processed tables and return rows read and written per table."""
-    run = Run(spark, folder)
+    run = Run(spark, folder, policy)
     written = _write_clean_tables(run)
     parts = [
         rows_in.agg(F.count(F.lit(1)).cast("long").alias("rows_in")).select(
@@ -630,36 +663,36 @@ def _published(spark: SparkSession, folder: str, names: list[str]) -> bool:
     return True
 
 
-def _ensure_processed(spark: SparkSession, folder: str) -> None:
+def _ensure_processed(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
     """Publish the cleaning stage when its tables are not there yet (first run, or a stop before it)."""
     if not _published(spark, folder, [name for name, _, _ in _CLEAN_OUTPUTS]):
-        _write_clean_tables(Run(spark, folder))
+        _write_clean_tables(Run(spark, folder, policy))
 
 
-def kpi_stage_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_stage_refresh(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """From the published processed tables and raw targets, write the monthly summary and customer table.
 
     When the processed tables have not been published yet, the cleaning stage
     runs first.
     """
-    _ensure_processed(spark, folder)
-    run = ProcessedRun(spark, folder)
+    _ensure_processed(spark, folder, policy)
+    run = ProcessedRun(spark, folder, policy)
     summary = run.publish("monthly_summary", run.monthly_summary())
     report = run.publish("customer_report", run.customer_report().select(*kpis.CUSTOMER_REPORT_COLUMNS))
     return _count_rows([("monthly_summary", summary), ("customer_report", report)], spark)
 
 
-def exception_stage_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def exception_stage_refresh(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Build the exception log from raw and processed tables and republish the customer table flagged.
 
     The flagged table is checkpointed before it replaces the customer table it
     was computed from.  Missing upstream tables (processed tables, customer
     table) are published first.
     """
-    _ensure_processed(spark, folder)
+    _ensure_processed(spark, folder, policy)
     if not _published(spark, folder, ["customer_report"]):
-        kpi_stage_refresh(spark, folder)
-    run = ProcessedRun(spark, folder, with_positions=True)
+        kpi_stage_refresh(spark, folder, policy)
+    run = ProcessedRun(spark, folder, policy, with_positions=True)
     stored_report = spark.read.parquet(table_path(spark, "customer_report", folder))
     run._memo["customer_report"] = stored_report
     log = run.publish("exception_report", run.exception_log())
@@ -669,7 +702,7 @@ def exception_stage_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _count_rows([("exception_report", log), ("customer_report", final)], spark)
 
 
-def receivables_reporting_pack(spark: SparkSession, folder: str) -> DataFrame:
+def receivables_reporting_pack(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Run the whole receivables job and return rows written per output.
 
     Writes the quality report, six processed tables, the monthly summary,
@@ -678,10 +711,10 @@ def receivables_reporting_pack(spark: SparkSession, folder: str) -> DataFrame:
     cleaning read the stored processed tables, so a rerun after a stop resumes
     from complete tables and gives the same outputs.
     """
-    run = Run(spark, folder)
+    run = Run(spark, folder, policy)
     outputs = [("quality_report", run.publish("quality_report", run.quality_report()))]
     outputs += [(name, stored) for name, _, stored in _write_clean_tables(run)]
-    processed = ProcessedRun(spark, folder, with_positions=True)
+    processed = ProcessedRun(spark, folder, policy, with_positions=True)
     summary = processed.publish("monthly_summary", processed.monthly_summary())
     outputs.append(("monthly_summary", summary))
     log = processed.publish("exception_report", processed.exception_log())
@@ -696,9 +729,9 @@ def receivables_reporting_pack(spark: SparkSession, folder: str) -> DataFrame:
     return _count_rows(outputs, spark)
 
 
-def publish_report_csv(spark: SparkSession, folder: str) -> DataFrame:
+def publish_report_csv(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Write the exception log as headed CSV text and return it read back by header."""
-    run = Run(spark, folder, shared=True)
+    run = Run(spark, folder, policy, shared=True)
     path = table_path(spark, "reports/exception_report_csv", folder)
     write_csv_report(run.exception_log().select(*exceptions.LOG_COLUMNS), path)
     return read_csv_report(spark, path)
@@ -713,7 +746,7 @@ class MartRun:
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY):
         self.spark = spark
         self.policy = policy
-        self.x = Extracts(spark, folder)
+        self.x = Extracts(spark, folder, policy.extract_format, date_format=policy.date_format)
         self._base = None
         self._kpis = None
 
@@ -732,52 +765,52 @@ class MartRun:
         return self._kpis
 
 
-def mart_invoice_controls(spark: SparkSession, folder: str) -> DataFrame:
+def mart_invoice_controls(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row of raw invoice control counts."""
-    run = MartRun(spark, folder)
+    run = MartRun(spark, folder, policy)
     return marts.invoice_controls(run.x.typed("invoices"), run.x.typed("customers"))
 
 
-def mart_reporting_base(spark: SparkSession, folder: str) -> DataFrame:
+def mart_reporting_base(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Valid-amount invoices with customer attributes and payment totals."""
-    return MartRun(spark, folder).base
+    return MartRun(spark, folder, policy).base
 
 
-def mart_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def mart_monthly_kpis(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Monthly KPIs of the reporting base."""
-    return MartRun(spark, folder).kpis
+    return MartRun(spark, folder, policy).kpis
 
 
-def mart_exceptions(spark: SparkSession, folder: str) -> DataFrame:
+def mart_exceptions(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Uncapped, numbered SQL-style exception list."""
-    run = MartRun(spark, folder)
+    run = MartRun(spark, folder, policy)
     return marts.exceptions(run.base, run.policy)
 
 
-def mart_dashboard_export(spark: SparkSession, folder: str) -> DataFrame:
+def mart_dashboard_export(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per-customer export with the latest month's KPIs."""
-    run = MartRun(spark, folder)
+    run = MartRun(spark, folder, policy)
     return marts.dashboard_export(run.base, run.kpis, run.policy)
 
 
-def mart_outstanding_rank(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+def mart_outstanding_rank(spark: SparkSession, folder: str, k: int = 10, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Customers ranked by outstanding amount, ranks up to k."""
-    return marts.outstanding_rank(MartRun(spark, folder).base, k)
+    return marts.outstanding_rank(MartRun(spark, folder, policy).base, k)
 
 
-def mart_operational_summary(spark: SparkSession, folder: str) -> DataFrame:
+def mart_operational_summary(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Monthly operations view with two all-time figures."""
-    run = MartRun(spark, folder)
+    run = MartRun(spark, folder, policy)
     return marts.operational_summary(run.base, run.kpis, run.x.typed("cases"))
 
 
-def sql_marts_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def sql_marts_refresh(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Rebuild the seven marts from the typed raw extracts and write each; return rows written.
 
     The reporting base and monthly KPIs are written first and the other marts
     are built from the stored copies.
     """
-    run = MartRun(spark, folder)
+    run = MartRun(spark, folder, policy)
     base = write_table(run.base, table_path(spark, "marts/reporting_base", folder))
     kpis_ = write_table(
         marts.monthly_kpis(base, run.x.typed("monthly_targets")), table_path(spark, "marts/monthly_kpis", folder)
@@ -801,44 +834,44 @@ def _close_input(spark: SparkSession, folder: str) -> DataFrame:
     return Extracts(spark, folder, require=False).raw("close_input")
 
 
-def close_input_errors(spark: SparkSession, folder: str) -> DataFrame:
+def close_input_errors(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Close rows and amount fields that do not parse."""
     return close.input_errors(_close_input(spark, folder))
 
 
-def close_variance(spark: SparkSession, folder: str) -> DataFrame:
+def close_variance(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per close row: variance, status and action."""
-    return close.variance(_close_input(spark, folder))
+    return close.variance(_close_input(spark, folder), policy)
 
 
-def close_issues(spark: SparkSession, folder: str) -> DataFrame:
+def close_issues(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Quality issues of each close row."""
     return close.issues(_close_input(spark, folder))
 
 
-def close_unit_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+def close_unit_scorecard(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per business unit close totals."""
-    return close.unit_scorecard(close.variance(_close_input(spark, folder)))
+    return close.unit_scorecard(close.variance(_close_input(spark, folder), policy))
 
 
-def close_control_summary(spark: SparkSession, folder: str) -> DataFrame:
+def close_control_summary(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row of close totals with the report status."""
     rows = _close_input(spark, folder)
-    return close.control_summary(close.variance(rows), close.issues(rows))
+    return close.control_summary(close.variance(rows, policy), close.issues(rows))
 
 
-def close_issue_summary(spark: SparkSession, folder: str) -> DataFrame:
+def close_issue_summary(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Close issue counts by unit and severity."""
     return close.issue_summary(close.issues(_close_input(spark, folder)))
 
 
-def close_audit_log(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+def close_audit_log(spark: SparkSession, folder: str, run_id: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Four audit rows for the close run."""
     rows = _close_input(spark, folder)
-    return close.audit_log(rows, close.variance(rows), close.issues(rows), run_id or DEFAULT_POLICY.run_id)
+    return close.audit_log(rows, close.variance(rows, policy), close.issues(rows), run_id or policy.run_id)
 
 
-def monthly_close_report(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+def monthly_close_report(spark: SparkSession, folder: str, run_id: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Run the close: stop on a missing column or unparseable amount, else publish six outputs.
 
     Returns the control summary row.  Outputs are written even when the close
@@ -847,9 +880,9 @@ def monthly_close_report(spark: SparkSession, folder: str, run_id: str | None =
     rows = _close_input(spark, folder)
     absent = close.missing_columns(rows)
     if absent:
-        if rows.limit(1).count() == 0:
-            return spark.createDataFrame([], close_control_schema())
-        raise close.CloseInputError(f"close input has no column '{absent[0]}'")
+        if not rows.isEmpty():
+            raise close.CloseInputError(f"close input has no column '{absent[0]}'")
+        rows = spark.createDataFrame([], ", ".join(f"{c} string" for c in close.CLOSE_COLUMNS))
     errors = close.input_errors(rows).limit(1).collect()
     if errors:
         e = errors[0]
@@ -857,73 +890,69 @@ def monthly_close_report(spark: SparkSession, folder: str, run_id: str | None =
             f"close input amount '{e['field']}' of business unit '{e['business_unit']}' "
             f"(month {e['month']}) is not a number: {e['value']!r}"
         )
-    report = write_table(close.variance(rows), table_path(spark, "close/monthly_report", folder))
+    report = write_table(close.variance(rows, policy), table_path(spark, "close/monthly_report", folder))
     issue_rows = write_table(close.issues(rows), table_path(spark, "close/quality_issues", folder))
     write_table(close.unit_scorecard(report), table_path(spark, "close/business_unit_scorecard", folder))
     summary = write_table(close.control_summary(report, issue_rows), table_path(spark, "close/control_summary", folder))
     write_table(close.issue_summary(issue_rows), table_path(spark, "close/exception_summary", folder))
     write_table(
-        close.audit_log(rows, report, issue_rows, run_id or DEFAULT_POLICY.run_id),
+        close.audit_log(rows, report, issue_rows, run_id or policy.run_id),
         table_path(spark, "close/audit_log", folder),
     )
     return summary
 
 
-def close_control_schema() -> str:
-    return (
-        "rows_processed bigint, actual_eur decimal(18,2), plan_eur decimal(18,2), variance_eur decimal(18,2), "
-        "variance_pct double, review_items bigint, quality_issues bigint, report_status string"
-    )
-
-
 # Transactions ---------------------------------------------------------------------
 
 
-def _labelled(spark: SparkSession, folder: str) -> DataFrame:
-    return transactions.quarantine(Extracts(spark, folder).typed("transactions"))
+def _labelled(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return transactions.quarantine(Extracts(spark, folder).typed("transactions"), policy)
 
 
-def txn_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every transaction labelled OK or REJECTED with a reason."""
-    return _labelled(spark, folder)
+def txn_quarantine(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every transaction labelled OK or REJECTED with a reason; accepted and rejected rows are also published apart."""
+    labelled = write_table(_labelled(spark, folder, policy), table_path(spark, "transactions/labelled", folder))
+    write_table(transactions.accepted(labelled), table_path(spark, "transactions/accepted", folder))
+    write_table(transactions.rejected(labelled), table_path(spark, "transactions/rejected", folder))
+    return labelled
 
 
-def txn_validation_counts(spark: SparkSession, folder: str) -> DataFrame:
+def txn_validation_counts(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Transactions per validation status."""
-    return transactions.validation_counts(_labelled(spark, folder))
+    return transactions.validation_counts(_labelled(spark, folder, policy))
 
 
-def txn_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+def txn_monthly_totals(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Accepted amount per month and business unit."""
-    return transactions.monthly_totals(transactions.accepted(_labelled(spark, folder)))
+    return transactions.monthly_totals(transactions.accepted(_labelled(spark, folder, policy)))
 
 
-def txn_segment_totals(spark: SparkSession, folder: str) -> DataFrame:
+def txn_segment_totals(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Accepted amount per segment."""
-    return transactions.segment_totals(transactions.accepted(_labelled(spark, folder)))
+    return transactions.segment_totals(transactions.accepted(_labelled(spark, folder, policy)))
 
 
-def txn_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+def txn_dimensions(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Distinct unit, region and segment combinations among accepted transactions."""
-    return transactions.dimensions(transactions.accepted(_labelled(spark, folder)))
+    return transactions.dimensions(transactions.accepted(_labelled(spark, folder, policy)))
 
 
-def txn_executive_summary(spark: SparkSession, folder: str) -> DataFrame:
+def txn_executive_summary(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Accepted record count and total, also written as a text summary."""
-    summary = transactions.executive_summary(transactions.accepted(_labelled(spark, folder)))
+    summary = transactions.executive_summary(transactions.accepted(_labelled(spark, folder, policy)))
     stored = write_table(summary, table_path(spark, "transactions/executive_summary", folder))
     write_text_summary(transactions.summary_lines(stored), "line", table_path(spark, "transactions/executive_summary_text", folder))
     return stored
 
 
-def transaction_validation_run(spark: SparkSession, folder: str) -> DataFrame:
+def transaction_validation_run(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Validate the transactions extract and publish accepted and rejected rows and the summaries."""
     from ledgerline.sources import check_columns
 
     x = Extracts(spark, folder, require=False)
     check_columns(x.raw("transactions"), "transactions")
     labelled = write_table(
-        transactions.quarantine(x.typed("transactions")), table_path(spark, "transactions/labelled", folder)
+        transactions.quarantine(x.typed("transactions"), policy), table_path(spark, "transactions/labelled", folder)
     )
     ok = write_table(transactions.accepted(labelled), table_path(spark, "transactions/accepted", folder))
     bad = write_table(transactions.rejected(labelled), table_path(spark, "transactions/rejected", folder))

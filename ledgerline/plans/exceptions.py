@@ -44,6 +44,20 @@ LOG_COLUMNS = [
     "exception_id",
 ]
 
+FULL_LOG_COLUMNS = [
+    "exception_id",
+    "reporting_month",
+    "customer_id",
+    "exception_type",
+    "severity",
+    "source_id",
+    "contract_id",
+    "description",
+    "suggested_action",
+]
+
+WORKLIST_SEVERITIES = ("Critical", "High", "Medium", "Low")
+
 # Sort keys of the log: rule number, then within a rule either stored order
 # (invoice or payment position, then contract position) or the customer
 # table's order (flagged first, larger balance first, then customer id).
@@ -351,10 +365,11 @@ def exception_rules(
 
 
 def _logged(rules: list[DataFrame], policy: Policy) -> DataFrame:
-    cols = RULE_COLUMNS[:-1] + SORT_KEYS
+    cols = [*RULE_COLUMNS, "contract_id", *SORT_KEYS]
     union = None
     for r in rules:
-        part = r.select(*cols)
+        part = r if "contract_id" in r.columns else r.withColumn("contract_id", F.lit(None).cast("string"))
+        part = part.select(*cols)
         union = part if union is None else union.unionByName(part)
     return union.filter(F.col("severity").isin(*policy.severities))
 
@@ -364,13 +379,33 @@ def logged_customers(rules: list[DataFrame], policy: Policy = DEFAULT_POLICY) ->
     return _logged(rules, policy).select("customer_id").distinct()
 
 
-def exception_log(rules: list[DataFrame], policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Concatenate rule outputs in order and number them EXC00001, EXC00002, ... without gaps."""
+def exception_log(rules: list[DataFrame], policy: Policy = DEFAULT_POLICY, sources: bool = False) -> DataFrame:
+    """Concatenate rule outputs in order and number them EXC00001, EXC00002, ... without gaps.
+
+    With ``sources`` each row also names the record and contract it is about.
+    """
     union = _logged(rules, policy)
+    if not sources:
+        union = union.drop("source_id", "contract_id")
     numbered = number_rows(union, [F.col(k).asc_nulls_first() for k in SORT_KEYS], "_n")
-    return numbered.select(
-        *RULE_COLUMNS[:-1],
-        F.format_string("EXC%05d", F.col("_n")).alias("exception_id"),
+    number = F.format_string("EXC%05d", F.col("_n")).alias("exception_id")
+    return numbered.select(number, *FULL_LOG_COLUMNS[1:]) if sources else numbered.select(*RULE_COLUMNS[:-1], number)
+
+
+def worklist(report: DataFrame, rules: list[DataFrame], policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Customers with findings, their balances and the number of findings by severity."""
+    found = _logged(rules, policy).groupBy(F.col("customer_id").alias("_cid")).agg(
+        *[F.count_if(F.col("severity") == s).cast("long").alias(f"{s.lower()}_exceptions") for s in WORKLIST_SEVERITIES]
+    )
+    status = F.col("reporting_status")
+    return report.join(found, report["customer_id"].eqNullSafe(found["_cid"])).select(
+        "customer_id",
+        "account_manager",
+        "customer_name",
+        F.when(status == "Ready", F.lit("Review exceptions")).otherwise(status).alias("reporting_status"),
+        "outstanding_amount",
+        "overdue_amount",
+        *[f"{s.lower()}_exceptions" for s in WORKLIST_SEVERITIES],
     )
 
 

@@ -20,18 +20,19 @@ class Extracts:
     one job plan reuses the same scans.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet", require: bool = True):
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet", require: bool = True, date_format: str = "yyyy-MM-dd"):
         self.spark = spark
         self.folder = folder
         self.fmt = fmt
         self.require = require
+        self.date_format = date_format
         self._raw: dict[str, DataFrame] = {}
         self._typed: dict[str, DataFrame] = {}
         self._normalized: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
-            self._raw[name] = read_extract(self.spark, self.folder, name, self.fmt, self.require)
+            self._raw[name] = read_extract(self.spark, self.folder, name, self.fmt, self.require, self.date_format)
         return self._raw[name]
 
     def normalized(self, name: str) -> DataFrame:

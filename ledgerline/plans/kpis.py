@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import MONEY, month_label, ratio, round_half_even
+from ledgerline.functions import MONEY, exceeds_share, month_label, ratio, round_half_even
 from ledgerline.policy import DEFAULT_POLICY, Policy
 
 MONTHLY_SUMMARY_COLUMNS = [
@@ -77,21 +77,21 @@ def _with_customer_attributes(status: DataFrame, customers_clean: DataFrame) ->
 
 def monthly_receivables(status: DataFrame, customers_clean: DataFrame) -> DataFrame:
     """Per invoice month: customers, active customers, amounts, mean days and High-risk invoices."""
-    rows = _with_customer_attributes(status, customers_clean)
-    per_customer = rows.groupBy("reporting_month", "customer_id").agg(
-        F.max(F.col("active_flag") == "Y").alias("_active"),
+    # Customers are looked up after their invoices are summed, so one with very many is no hot key.
+    per_customer = status.groupBy("reporting_month", "customer_id").agg(
         F.sum("invoice_amount").alias("_revenue"),
         F.sum("collected_amount").alias("_collected"),
         F.sum("outstanding_amount").alias("_outstanding"),
         F.sum(_overdue_part()).alias("_overdue"),
         F.sum("days_to_payment").alias("_days_sum"),
         F.count("days_to_payment").alias("_days_n"),
-        F.count_if(F.col("risk_rating") == "High").alias("_high_risk"),
+        F.count(F.lit(1)).alias("_invoices"),
     )
+    per_customer = _with_customer_attributes(per_customer, customers_clean)
     cust = F.col("customer_id")
     return per_customer.groupBy("reporting_month").agg(
         F.count(cust).alias("total_customers"),
-        F.count_if(cust.isNotNull() & F.coalesce(F.col("_active"), F.lit(False))).alias("active_customers"),
+        F.count_if(cust.isNotNull() & (F.col("active_flag") == "Y")).alias("active_customers"),
         F.sum("_revenue").cast(MONEY).alias("total_revenue"),
         F.sum("_collected").cast(MONEY).alias("collected_amount"),
         F.sum("_outstanding").cast(MONEY).alias("outstanding_amount"),
@@ -99,7 +99,7 @@ def monthly_receivables(status: DataFrame, customers_clean: DataFrame) -> DataFr
         F.try_divide(F.sum("_days_sum").cast("double"), F.sum("_days_n").cast("double")).alias(
             "avg_days_to_payment"
         ),
-        F.sum("_high_risk").cast("long").alias("high_risk_invoices"),
+        F.coalesce(F.sum(F.when(F.col("risk_rating") == "High", F.col("_invoices"))), F.lit(0)).cast("long").alias("high_risk_invoices"),
     )
 
 
@@ -198,6 +198,26 @@ def monthly_summary(
     )
 
 
+def payment_method_mix(payments_clean: DataFrame) -> DataFrame:
+    """Collected amount and number of clean payments per payment month and method, as stored."""
+    return payments_clean.groupBy(month_label("payment_date").alias("payment_month"), "payment_method").agg(
+        F.coalesce(F.sum("payment_amount"), _zero()).cast(MONEY).alias("collected_amount"),
+        F.count(F.lit(1)).cast("long").alias("payment_count"),
+    )
+
+
+def case_exposure_by_type(cases_clean: DataFrame, customers_clean: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Number and amount of open cases per case type and the customer's risk rating."""
+    open_cases = cases_clean.filter(F.col("case_status").isin(*policy.open_case_statuses))
+    per_customer = open_cases.groupBy("customer_id", "case_type").agg(
+        F.count(F.lit(1)).alias("_cases"), F.sum("case_amount").alias("_amount")
+    )
+    return _with_customer_attributes(per_customer, customers_clean).groupBy("case_type", "risk_rating").agg(
+        F.sum("_cases").cast("long").alias("open_cases"),
+        F.coalesce(F.sum("_amount"), _zero()).cast(MONEY).alias("open_case_amount"),
+    )
+
+
 def customer_receivables(status: DataFrame) -> DataFrame:
     """Per customer with reconciled invoices: amounts and mean days to payment."""
     return (
@@ -257,7 +277,7 @@ def customer_report(
     raw_ratio = F.coalesce(F.try_divide(overdue.cast("double"), invoiced.cast("double")), F.lit(0.0))
     status = (
         F.when((F.col("active_flag") == "N") & (outstanding > 0), F.lit("Review inactive account"))
-        .when(raw_ratio > policy.overdue_threshold, F.lit("Review overdue exposure"))
+        .when(exceeds_share(overdue, invoiced, policy.overdue_threshold), F.lit("Review overdue exposure"))
         .otherwise(F.lit("Ready"))
     )
     return base.select(

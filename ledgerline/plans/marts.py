@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import MONEY
+from ledgerline.functions import MONEY, exceeds_share
 from ledgerline.operators import number_rows
 from ledgerline.policy import DEFAULT_POLICY, Policy
 
@@ -46,7 +46,7 @@ MART_EXCEPTION_TEXT = {
         "Confirm the expected payment date with the customer.",
     ),
     "Overdue invoice": (
-        "Invoice has an outstanding balance past its due date.",
+        "The due date has passed and part of the invoice is still unpaid.",
         "Follow up with the account manager on the overdue balance.",
     ),
     "High overdue ratio": (
@@ -221,8 +221,8 @@ def exceptions(base: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     overdue = base.filter(F.col("overdue_amount") > 0).select(
         "reporting_month", "customer_id", *texts("Overdue invoice"), F.lit("High").alias("severity"), "invoice_id"
     )
-    ratio = F.try_divide(F.col("_ovd"), F.nullif(F.col("_inv"), F.lit(0)))
-    high = _customer_overdue(base).filter(ratio > F.lit(policy.overdue_threshold)).select(
+    above = exceeds_share(F.col("_ovd"), F.col("_inv"), policy.overdue_threshold)
+    high = _customer_overdue(base).filter(above).select(
         F.lit(policy.as_of.replace(day=1)).alias("reporting_month"),
         "customer_id",
         *texts("High overdue ratio"),
@@ -254,8 +254,7 @@ def exceptions(base: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
 def latest_month(kpis: DataFrame) -> DataFrame:
     """The KPI row of the greatest month (at most one row)."""
-    latest = kpis.agg(F.max("reporting_month").alias("_latest"))
-    return kpis.join(F.broadcast(latest), kpis["reporting_month"] == latest["_latest"], "left_semi")
+    return kpis.filter(F.col("reporting_month").isNotNull()).orderBy(F.desc("reporting_month")).limit(1)
 
 
 def dashboard_export(base: DataFrame, kpis: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -270,7 +269,10 @@ def dashboard_export(base: DataFrame, kpis: DataFrame, policy: Policy = DEFAULT_
         F.col("overdue_amount").cast("double"), F.nullif(F.col("total_invoice_amount"), F.lit(0)).cast("double")
     )
     status = (
-        F.when(ratio > policy.overdue_threshold, F.lit("High Overdue"))
+        F.when(
+            exceeds_share(F.col("overdue_amount"), F.col("total_invoice_amount"), policy.overdue_threshold),
+            F.lit("High Overdue"),
+        )
         .when(F.col("outstanding_amount") > 0, F.lit("Outstanding"))
         .otherwise(F.lit("Ready"))
     )

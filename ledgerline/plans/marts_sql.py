@@ -46,17 +46,23 @@ MART_CTES = [
         "SELECT invoice_id, SUM(payment_amount) AS collected, MAX(payment_date) AS latest_payment_date "
         "FROM pay WHERE payment_amount >= 0 GROUP BY invoice_id",
     ),
+    (
+        "billed",
+        "SELECT inv.*, date_trunc('month', invoice_date)::DATE AS reporting_month, "
+        "COALESCE(paid.collected, 0)::DECIMAL(18,2) AS collected_amount, latest_payment_date "
+        "FROM inv LEFT JOIN paid USING (invoice_id) WHERE invoice_amount >= 0 AND due_date >= invoice_date",
+    ),
+    (
+        "balances",
+        "SELECT *, (CASE WHEN collected_amount >= invoice_amount THEN 0 ELSE invoice_amount - collected_amount END)"
+        "::DECIMAL(18,2) AS outstanding_amount FROM billed",
+    ),
     (
         "base",
-        "SELECT c.customer_id, c.customer_name, c.country, c.industry, c.company_size, c.risk_rating, "
-        "c.account_manager, i.invoice_id, date_trunc('month', i.invoice_date)::DATE AS reporting_month, "
-        "i.invoice_amount, COALESCE(p.collected, 0)::DECIMAL(18,2) AS collected_amount, "
-        "GREATEST(i.invoice_amount - COALESCE(p.collected, 0), 0)::DECIMAL(18,2) AS outstanding_amount, "
-        "(CASE WHEN COALESCE(p.collected, 0) < i.invoice_amount AND i.due_date < DATE '2025-12-31' "
-        "THEN GREATEST(i.invoice_amount - COALESCE(p.collected, 0), 0) ELSE 0 END)::DECIMAL(18,2) AS overdue_amount, "
-        "p.latest_payment_date, i.due_date "
-        "FROM inv i JOIN cust c ON i.customer_id = c.customer_id LEFT JOIN paid p ON i.invoice_id = p.invoice_id "
-        "WHERE i.invoice_amount >= 0 AND i.due_date >= i.invoice_date",
+        "SELECT customer_id, customer_name, country, industry, company_size, risk_rating, account_manager, "
+        "invoice_id, reporting_month, invoice_amount, collected_amount, outstanding_amount, "
+        "(outstanding_amount * (due_date < DATE '2025-12-31')::INT)::DECIMAL(18,2) AS overdue_amount, "
+        "latest_payment_date, due_date FROM balances JOIN cust USING (customer_id)",
     ),
     (
         "targets_by_month",
@@ -73,6 +79,11 @@ MART_CTES = [
         "COUNT(DISTINCT CASE WHEN b.risk_rating = 'High' THEN b.customer_id END) AS high_customers "
         "FROM base b GROUP BY 1",
     ),
+    (
+        "followed",
+        "SELECT *, FIRST_VALUE(total_revenue) OVER (ORDER BY reporting_month ROWS BETWEEN 1 PRECEDING AND 1 PRECEDING) "
+        "AS before FROM kpis",
+    ),
     (
         "monthly_kpis",
         "SELECT k.reporting_month, k.total_customers, k.total_revenue, k.collected_amount, k.outstanding_amount, "
@@ -82,10 +93,9 @@ MART_CTES = [
         "CAST(ROUND(k.high_customers::DECIMAL(20,0) / NULLIF(k.total_customers, 0)::DECIMAL(20,0), 4) AS DOUBLE) "
         "AS high_risk_customer_share, t.target_revenue, "
         "CAST(ROUND(k.total_revenue / NULLIF(t.target_revenue, 0), 4) AS DOUBLE) AS target_achievement_rate, "
-        "CAST(ROUND((k.total_revenue - LAG(k.total_revenue) OVER (ORDER BY k.reporting_month)) / "
-        "NULLIF(LAG(k.total_revenue) OVER (ORDER BY k.reporting_month), 0), 4) AS DOUBLE) "
+        "CASE WHEN k.before <> 0 THEN CAST(ROUND((k.total_revenue - k.before) / k.before, 4) AS DOUBLE) END "
         "AS month_over_month_revenue_change "
-        "FROM kpis k LEFT JOIN targets_by_month t ON k.reporting_month = t.m",
+        "FROM followed k LEFT JOIN targets_by_month t ON k.reporting_month = t.m",
     ),
     (
         "groups",

@@ -166,20 +166,22 @@ def foreign_key(
 ) -> DataFrame:
     """Child rows whose key equals no raw parent key (a missing key matches a missing key)."""
     parent_key = parent_key or key
-    records = child.agg(F.count(F.lit(1)).alias("records_checked"))
     if key not in child.columns or parent_key not in parent.columns:
-        failed = child.agg(F.count(F.lit(1)).alias("failed_records"))
+        totals = child.agg(F.count(F.lit(1)).alias("records_checked"), F.count(F.lit(1)).alias("failed_records"))
     else:
-        c = child.select(_text(key).alias("_ck"))
-        p = parent.select(_text(parent_key).alias("_pk")).distinct()
-        orphans = c.join(p, c["_ck"].eqNullSafe(p["_pk"]), "left_anti")
-        failed = orphans.agg(F.count(F.lit(1)).alias("failed_records"))
+        # Rows are counted per key before keys are looked up, so a frequent key is a single row.
+        c = child.groupBy(_text(key).alias("_ck")).agg(F.count(F.lit(1)).alias("_n"))
+        p = parent.select(_text(parent_key).alias("_pk"), F.lit(True).alias("_known")).distinct()
+        totals = c.join(p, c["_ck"].eqNullSafe(p["_pk"]), "left").agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("records_checked"),
+            F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_n"))), F.lit(0)).alias("failed_records"),
+        )
     return finish(
-        records.select(
+        totals.select(
             F.lit(check_name).alias("check_name"),
             F.lit(child_table).alias("table_name"),
             "records_checked",
-            failed.scalar().alias("failed_records"),
+            "failed_records",
             F.lit(severity).alias("severity"),
         )
     )

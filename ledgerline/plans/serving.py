@@ -12,27 +12,10 @@ from ledgerline.plans.kpis import CUSTOMER_REPORT_COLUMNS, MONTHLY_SUMMARY_COLUM
 
 BI_EXPORT_COLUMNS = [
     "reporting_month",
-    "customer_id",
-    "customer_name",
-    "country",
-    "industry",
-    "company_size",
-    "account_manager",
-    "risk_rating",
+    *CUSTOMER_REPORT_COLUMNS,
     "risk_category",
-    "total_invoice_amount",
-    "collected_amount",
-    "outstanding_amount",
-    "overdue_amount",
-    "overdue_ratio",
     "overdue_category",
     "collection_status",
-    "avg_days_to_payment",
-    "contract_value",
-    "active_contracts",
-    "open_cases",
-    "reporting_status",
-    "exception_flag",
     "total_revenue",
     "collection_rate",
     "overdue_rate",
@@ -67,10 +50,8 @@ def period_snapshot(summary: DataFrame, month: str | None = None) -> DataFrame:
     """The monthly summary row of ``month`` (yyyy-MM), by default the latest month present."""
     if month is not None:
         return summary.filter(F.col("reporting_month") == month).select(*MONTHLY_SUMMARY_COLUMNS)
-    latest = summary.agg(F.max("reporting_month").alias("_latest"))
-    return summary.join(
-        F.broadcast(latest), summary["reporting_month"] == latest["_latest"], "left_semi"
-    ).select(*MONTHLY_SUMMARY_COLUMNS)
+    dated = summary.filter(F.col("reporting_month").isNotNull())
+    return dated.orderBy(F.desc("reporting_month")).limit(1).select(*MONTHLY_SUMMARY_COLUMNS)
 
 
 def category_columns() -> list[Column]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -38,11 +38,17 @@ class Policy:
     # Text stamped on every quality report row and close audit row.
     check_timestamp: str = "2025-12-31 00:00:00"
     run_id: str = "monthly-close"
-    extra: dict = field(default_factory=dict)
+    # How extracts are stored (parquet, or csv with a header) and how they write dates.
+    extract_format: str = "parquet"
+    date_format: str = "yyyy-MM-dd"
 
     @property
     def as_of_month(self) -> str:
         return self.as_of.strftime("%Y-%m")
 
+    def uncapped(self) -> Policy:
+        """The same policy with every finding logged."""
+        return replace(self, cap_unpaid=None, cap_overdue=None, cap_late_payment=None, cap_expired_contract=None)
+
 
 DEFAULT_POLICY = Policy()

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import missing_to_null, parse_text_date, to_money
+from ledgerline.functions import is_missing, missing_to_null, parse_text_date, to_money
 from ledgerline.sources.schemas import DATE_COLUMNS, MONEY_COLUMNS, RAW_COLUMNS
 
 ORD = "_ord"
@@ -34,15 +34,33 @@ def extract_path(folder: str, table: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{table}{suffix}"
 
 
-def stored_order() -> Column:
-    """Storage position of the current row: (file path, split start, row index)."""
+def stored_order(row: Column | None = None) -> Column:
+    """Storage position of the current row: (files written together, number of the part file, row).
+
+    Part files are ordered by number, as ``part-100000`` sorts before ``part-99999`` as text.
+    """
+    path = F.col("_metadata.file_path")
+    part = F.regexp_extract(path, r"/part-([0-9]+)[^/]*$", 1).try_cast("long")
     return F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.lit(0).cast("long").alias("block"),
-        F.col("_metadata.row_index").alias("row"),
+        F.regexp_replace(path, r"/part-[0-9]+([^/]*)$", "/part$1").alias("file"),
+        F.coalesce(part, F.lit(0).cast("long")).alias("block"),
+        (F.col("_metadata.row_index") if row is None else row).alias("row"),
     )
 
 
+def iso_dates(df: DataFrame, table: str, date_format: str) -> DataFrame:
+    """Date texts of ``date_format`` as yyyy-MM-dd; missing ones stay, others become ``invalid``."""
+    if date_format == "yyyy-MM-dd":
+        return df
+
+    def iso(c: str) -> Column:
+        date = F.try_to_date(F.col(c), date_format)
+        exact = F.date_format(date, date_format) == F.col(c)
+        return F.when(is_missing(c), F.col(c)).when(exact, F.date_format(date, "yyyy-MM-dd")).otherwise(F.lit("invalid"))
+
+    return df.withColumns({c: iso(c) for c in DATE_COLUMNS.get(table, []) if dict(df.dtypes).get(c) == "string"})
+
+
 def check_columns(df: DataFrame, table: str, required: list[str] | None = None) -> None:
     """Raise :class:`MissingColumnError` for the first documented column absent from ``df``."""
     present = set(df.columns)
@@ -57,9 +75,13 @@ def read_extract(
     table: str,
     fmt: str = "parquet",
     require: bool = True,
+    date_format: str = "yyyy-MM-dd",
 ) -> DataFrame:
     """Raw extract with its columns as stored plus ``_ord``.
 
+    Dates written in another ``date_format`` are rewritten as yyyy-MM-dd; any
+    other date text then reads ``invalid``.
+
     Parquet extracts keep their stored types; CSV extracts are read as text by
     header and their numeric and timestamp columns are cast by name.
     """
@@ -68,9 +90,9 @@ def read_extract(
         df = spark.read.parquet(path)
         if require:
             check_columns(df, table)
-        return df.select(*df.columns, stored_order().alias(ORD))
+        return iso_dates(df, table, date_format).select(*df.columns, stored_order().alias(ORD))
     if fmt == "csv":
-        df = spark.read.csv(path, header=True, escape='"', inferSchema=False)
+        df = spark.read.csv(path, header=True, escape='"', inferSchema=False, multiLine=True)
         if require:
             check_columns(df, table)
         types = dict(RAW_COLUMNS[table])
@@ -78,16 +100,9 @@ def read_extract(
         for c in df.columns:
             t = types.get(c, "string")
             cols.append(F.col(c) if t == "string" else F.col(c).try_cast(t).alias(c))
-        return df.select(
-            *cols,
-            # CSV has no row index: the split's start offset, then the row's
-            # position inside its split, recovers file order.
-            F.struct(
-                F.col("_metadata.file_path").alias("file"),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("row"),
-            ).alias(ORD),
-        )
+        # Values may hold line breaks, so each file is read whole, in order.
+        position = stored_order(F.monotonically_increasing_id())
+        return iso_dates(df.select(*cols, position.alias(ORD)), table, date_format)
     raise ValueError(f"unsupported extract format: {fmt}")
 
 

@@ -13,15 +13,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_CONF = "ledgerline.output.dir"
+OUTPUT_DIR_CONF = "spark.ledgerline.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     The SparkContext is pointed at it when it is only present in the
-    configuration; when no folder is named at all, a folder under the
-    session's warehouse directory is used.
+    configuration.  Without any, a local session uses a folder under its
+    warehouse directory; on a cluster that is an error, as executors would
+    not see each other's files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -29,8 +30,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        # No checkpoint folder named: use one under the session's warehouse
-        # folder, which the cluster shares like its tables.
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_ledgerline_checkpoints"
     sc.setCheckpointDir(configured)
@@ -38,7 +39,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder for published tables: ``ledgerline.output.dir``, else under the checkpoint folder."""
+    """Folder for published tables: ``spark.ledgerline.output.dir``, else under the checkpoint folder."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
@@ -96,13 +97,23 @@ def write_csv_report(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
 def read_csv_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a report written by :func:`write_csv_report` back as text columns."""
-    return spark.read.csv(path, header=True, escape='"', inferSchema=False)
+    return spark.read.csv(
+        path,
+        header=True,
+        escape='"',
+        inferSchema=False,
+        multiLine=True,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
 
 
 def write_text_summary(df: DataFrame, column: str, path: str) -> None:
