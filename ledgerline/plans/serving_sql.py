@@ -44,10 +44,10 @@ PERIOD_SNAPSHOT_SQL = _serve("SELECT * FROM snapshot")
 CUSTOMER_CATEGORIES_SQL = _serve("SELECT * FROM categories")
 BI_EXPORT_SQL = _serve(
     "SELECT s.reporting_month, p.customer_id, p.customer_name, p.country, p.industry, p.company_size, "
-    "p.account_manager, p.risk_rating, c.risk_category, p.total_invoice_amount, p.collected_amount, "
-    "p.outstanding_amount, p.overdue_amount, p.overdue_ratio, c.overdue_category, c.collection_status, "
-    "p.avg_days_to_payment, p.contract_value, p.active_contracts, p.open_cases, p.reporting_status, "
-    "p.exception_flag, s.total_revenue, s.collection_rate, s.overdue_rate, s.target_revenue, "
+    "p.risk_rating, p.account_manager, p.total_invoice_amount, p.collected_amount, p.outstanding_amount, "
+    "p.overdue_amount, p.overdue_ratio, p.avg_days_to_payment, p.contract_value, p.active_contracts, "
+    "p.open_cases, p.reporting_status, p.exception_flag, c.risk_category, c.overdue_category, "
+    "c.collection_status, s.total_revenue, s.collection_rate, s.overdue_rate, s.target_revenue, "
     "s.target_achievement_rate, s.mom_revenue_change, "
     "'" + REFRESH_NOTE.replace("'", "''") + "' AS dashboard_refresh_note "
     "FROM published p JOIN categories c ON p.customer_id IS NOT DISTINCT FROM c.customer_id "
