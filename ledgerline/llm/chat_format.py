@@ -18,6 +18,8 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.sources import materialize
+
 TURN, BODY, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: Strings with a meaning to tokenizers of this or other templates; none may stand inside a text.
 CONTROL = (TURN, BODY, END, "<|system|>", "<|user|>", "<|assistant|>", "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
@@ -37,57 +39,63 @@ def unescape(text: Column) -> Column:
 def branches(messages: DataFrame, per_tree: int | None = None) -> DataFrame:
     """The messages of each tree's branches: ``tree``, ``leaf``, ``id`` and ``back``, the distance from the leaf.
 
-    ``messages`` has ``tree``, ``id``, ``parent`` and ``score``.  A message
-    without a parent in its tree is a root.  With ``per_tree`` only the best
-    branches of each tree are returned, by the sum of their scores and then the
-    leaf's id.  Messages that only answer each other in a circle have no leaf
-    and are left out.
+    ``messages`` has ``tree``, ``id``, ``parent`` and ``score``; rows with the
+    same tree and id are copies of one message, and a null tree is one of its
+    own.  A message without a parent in its tree is a root, as is one that
+    names itself.  With ``per_tree`` only the best branches of each tree are
+    returned, by the sum of their scores and then the leaf's id.  Messages that
+    only answer each other in a circle have no leaf and are left out.
+
+    Each round of self-joins is stored, so that none repeats the ones before it.
     """
-    nodes = messages.select("tree", "id", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
-    parents = nodes.select(F.col("tree").alias("t"), F.col("parent").alias("p")).filter("p IS NOT NULL").distinct()
-    leaves = nodes.join(parents, F.col("tree").eqNullSafe(F.col("t")) & (F.col("id") == F.col("p")), "left_anti")
-    paths = leaves.select("tree", F.col("id").alias("leaf"), "id", F.lit(0).cast("bigint").alias("back"))
-    back = nodes.filter("parent IS NOT NULL").select(F.col("tree").alias("t"), F.col("id").alias("from"), F.col("parent").alias("to"))
+    # In a struct, a null tree equals another one in plain joins.
+    nodes = messages.select(F.struct("tree").alias("tree"), "id", F.expr("nullif(parent, id)").alias("parent"), "score")
+    nodes = nodes.groupBy("tree", "id").agg(F.max("parent").alias("parent"), F.coalesce(F.max("score"), F.lit(0.0)).alias("score"))
+    nodes = materialize(nodes, "messages")
+    back = nodes.filter("parent IS NOT NULL").select("tree", F.col("id").alias("from"), F.col("parent").alias("to"))
+    leaves = nodes.join(back.select("tree", F.col("to").alias("id")), ["tree", "id"], "left_anti")
+    paths = materialize(leaves.select("tree", F.col("id").alias("leaf"), "id", F.lit(0).cast("bigint").alias("back")), "leaves")
     largest = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 1
-    for step in range(ceil(log2(largest)) if largest > 1 else 0):
-        here = F.col("tree").eqNullSafe(F.col("t")) & (F.col("id") == F.col("from"))
-        further = paths.join(back, here).select("tree", "leaf", F.col("to").alias("id"), F.col("back") + (1 << step))
-        paths = paths.union(further)
-        then = back.select(F.col("t").alias("u"), F.col("from").alias("middle"), F.col("to").alias("end"))
-        again = F.col("t").eqNullSafe(F.col("u")) & (F.col("to") == F.col("middle"))
-        back = back.join(then, again).select("t", "from", F.col("end").alias("to"))
-    if per_tree is None:
-        return paths
-    scores = nodes.select(F.col("tree").alias("t"), F.col("id").alias("i"), "score")
-    scored = paths.join(scores, F.col("tree").eqNullSafe(F.col("t")) & (F.col("id") == F.col("i")))
-    ranked = scored.groupBy("tree", "leaf").agg(F.sum("score").alias("score"))
-    place = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "leaf"))
-    best = ranked.withColumn("place", place).filter(F.col("place") <= per_tree)
-    best = best.select(F.col("tree").alias("t"), F.col("leaf").alias("l"))
-    return paths.join(best, F.col("tree").eqNullSafe(F.col("t")) & (F.col("leaf") == F.col("l"))).select(*paths.columns)
+    rounds = ceil(log2(largest))
+    for step in range(rounds):
+        further = paths.withColumnRenamed("id", "from").join(back, ["tree", "from"])
+        further = further.select("tree", "leaf", F.col("to").alias("id"), F.col("back") + (1 << step))
+        paths = materialize(paths.union(further), "paths")
+        if step + 1 < rounds:
+            then = back.select("tree", F.col("from").alias("to"), F.col("to").alias("end"))
+            back = materialize(back.join(then, ["tree", "to"]).select("tree", "from", F.col("end").alias("to")), "ancestors")
+    if per_tree is not None:
+        scored = paths.join(nodes.select("tree", "id", "score"), ["tree", "id"])
+        ranked = scored.groupBy("tree", "leaf").agg(F.sum("score").alias("score"))
+        place = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "leaf"))
+        best = ranked.withColumn("place", place).filter(F.col("place") <= per_tree)
+        paths = paths.join(best.select("tree", "leaf"), ["tree", "leaf"])
+    return paths.select("tree.tree", "leaf", "id", "back")
 
 
 def format_branches(messages: DataFrame, per_tree: int | None = 1, learn_from: str = "assistant") -> DataFrame:
     """One conversation for each chosen branch: ``tree``, ``leaf``, ``formatted`` and ``loss``.
 
     ``messages`` has ``role`` and ``text`` besides the columns that
-    :func:`branches` takes; both count as empty where null.  ``loss`` lists the
-    spans (``start``, ``end``, in code points) of the texts of the role
-    ``learn_from``; an empty text has an empty span.
+    :func:`branches` takes; both count as empty where null.  Copies of a message
+    follow each other.  ``loss`` lists the spans (``start``, ``end``, in code
+    points) of the texts of the role ``learn_from``; an empty text has an empty
+    span.
+
+    Texts move once, to where their tree's conversations are put together.
     """
-    texts = messages.select(
-        F.col("tree").alias("t"), F.col("id").alias("i"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    )
-    turns = branches(messages, per_tree).join(texts, F.col("tree").eqNullSafe(F.col("t")) & (F.col("id") == F.col("i")))
+    role, text = F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    texts = messages.select(F.struct("tree").alias("tree"), "id", role, text).repartition("tree")
+    chosen = branches(messages, per_tree).withColumn("tree", F.struct("tree")).repartition("tree")
     head = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(BODY))
-    turns = turns.select("tree", "leaf", "back", "role", head.alias("head"), escape(F.col("text")).alias("body"))
+    turns = texts.join(chosen, ["tree", "id"]).select("tree", "leaf", "back", "role", head.alias("head"), escape(F.col("text")).alias("body"))
     turns = turns.withColumn("turn", F.concat("head", "body", F.lit(END)))
-    upto = F.sum(F.char_length("turn")).over(Window.partitionBy("tree", "leaf").orderBy(F.desc("back")))
-    end = upto - len(END)
+    branch = Window.partitionBy("tree", "leaf").orderBy(F.desc("back"), "turn").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.char_length("turn")).over(branch) - len(END)
     span = F.when(F.col("role") == learn_from, F.struct((end - F.char_length("body")).alias("start"), end.alias("end")))
     turns = turns.select("tree", "leaf", (-F.col("back")).alias("place"), "turn", span.alias("span"))
     joined = turns.groupBy("tree", "leaf").agg(F.array_sort(F.collect_list(F.struct("place", "turn"))).alias("turns"), F.array_sort(F.collect_list("span")).alias("loss"))
-    return joined.select("tree", "leaf", F.array_join("turns.turn", "").alias("formatted"), "loss")
+    return joined.select("tree.tree", "leaf", F.array_join("turns.turn", "").alias("formatted"), "loss")
 
 
 def read_turns(formatted: Column) -> Column:
@@ -110,9 +118,11 @@ def read_loss(formatted: Column, loss: Column) -> Column:
 def turns_as_tree(rows: DataFrame, tree: str, turn: str, role: str = "role", text: str = "text") -> DataFrame:
     """Messages of plain conversations, in which every row answers the one before it.
 
-    Rows are ordered by turn, then role and text; all are kept, repeated ones too.
+    Rows are ordered by turn; those of one turn by role, then by a digest of
+    their text.  All are kept, repeated ones too, as copies of one message.
     """
-    order = Window.partitionBy(F.col(f"`{tree}`")).orderBy(F.col(f"`{turn}`"), F.col(f"`{role}`"), F.col(f"`{text}`"))
-    place = F.row_number().over(order).cast("bigint")
-    named = rows.select(F.col(f"`{tree}`").alias("tree"), place.alias("id"), F.col(f"`{role}`").alias("role"), F.col(f"`{text}`").alias("text"))
-    return named.withColumn("parent", F.when(F.col("id") > 1, F.col("id") - 1)).withColumn("score", F.lit(0.0))
+    named = rows.select(*[F.col(f"`{c}`").alias(name) for c, name in ((tree, "tree"), (turn, "turn"), (role, "role"), (text, "text"))])
+    # The id follows from the row itself, so that texts need not be sorted to number them.
+    named = named.withColumn("id", F.xxhash64("turn", "role", F.coalesce("text", F.lit(""))))
+    before = F.lag("id").over(Window.partitionBy("tree").orderBy("turn", "role", "id"))
+    return named.select("tree", "id", before.alias("parent"), "role", "text", F.lit(0.0).alias("score"))
