@@ -118,11 +118,11 @@ def read_loss(formatted: Column, loss: Column) -> Column:
 def turns_as_tree(rows: DataFrame, tree: str, turn: str, role: str = "role", text: str = "text") -> DataFrame:
     """Messages of plain conversations, in which every row answers the one before it.
 
-    Rows are ordered by turn; those of one turn by role, then by a digest of
-    their text.  All are kept, repeated ones too, as copies of one message.
+    Rows are ordered by turn; those of one turn by role, then by how their text
+    begins and a digest of it.  All are kept, repeated ones too, as copies of one message.
     """
     named = rows.select(*[F.col(f"`{c}`").alias(name) for c, name in ((tree, "tree"), (turn, "turn"), (role, "role"), (text, "text"))])
     # The id follows from the row itself, so that texts need not be sorted to number them.
     named = named.withColumn("id", F.xxhash64("turn", "role", F.coalesce("text", F.lit(""))))
-    before = F.lag("id").over(Window.partitionBy("tree").orderBy("turn", "role", "id"))
+    before = F.lag("id").over(Window.partitionBy("tree").orderBy("turn", "role", F.substring("text", 1, 64), "id"))
     return named.select("tree", "id", before.alias("parent"), "role", "text", F.lit(0.0).alias("score"))
