@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ledgerline.plans import close, cleaning, exceptions, kpis, marts, quality, serving, transactions
+from ledgerline.functions import missing_to_null
+from ledgerline.plans import analysis, close, cleaning, exceptions, kpis, marts, quality, serving, transactions
 from ledgerline.plans.extracts import Extracts
 from ledgerline.policy import DEFAULT_POLICY, Policy
 from ledgerline.sources import (
+    ORD,
     RECEIVABLES_TABLES,
     checkpoint_dir,
     materialize,
@@ -145,7 +147,6 @@ class Run:
 
 def dedupe_keep_first(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """First raw invoice row per invoice id in stored order, columns unchanged."""
-    from ledgerline.functions import missing_to_null
     from ledgerline.operators import first_per_key
 
     raw = Extracts(spark, folder).raw("invoices")
@@ -260,6 +261,30 @@ def case_exposure_by_type(spark: SparkSession, folder: str, policy: Policy = DEF
     return kpis.case_exposure_by_type(run.clean.cases, run.clean.customers, policy)
 
 
+def receivables_cube(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Publish monthly receivables for every choice of country, industry and risk rating, totals included."""
+    run = Run(spark, folder, policy)
+    return run.publish("receivables_cube", analysis.receivables_cube(run.status(), run.clean.customers))
+
+
+def country_target_attainment(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Monthly revenue and collection rate of each country against its targets."""
+    run = Run(spark, folder, policy)
+    return analysis.country_target_attainment(run.status(), run.clean.customers, run.x.typed("monthly_targets"))
+
+
+def collection_effectiveness_index(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Collected amount against opening plus newly invoiced receivables, per month and country."""
+    clean = Run(spark, folder, policy).clean
+    return analysis.collection_effectiveness(clean.invoices, clean.payments, clean.customers)
+
+
+def invoice_version_history(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """How each invoice changed between extracts, and when each version was current."""
+    raw = Run(spark, folder, policy).x.raw("invoices")
+    return analysis.invoice_versions(raw, missing_to_null("invoice_id").isNotNull(), ORD)
+
+
 def customer_report(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Publish the customer receivables table."""
     run = Run(spark, folder, policy)
