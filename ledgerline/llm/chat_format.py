@@ -81,12 +81,10 @@ def format_branches(messages: DataFrame, per_tree: int | None = 1, learn_from: s
     follow each other.  ``loss`` lists the spans (``start``, ``end``, in code
     points) of the texts of the role ``learn_from``; an empty text has an empty
     span.
-
-    Texts move once, to where their tree's conversations are put together.
     """
     role, text = F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    texts = messages.select(F.struct("tree").alias("tree"), "id", role, text).repartition("tree")
-    chosen = branches(messages, per_tree).withColumn("tree", F.struct("tree")).repartition("tree")
+    texts = messages.select(F.struct("tree").alias("tree"), "id", role, text)
+    chosen = branches(messages, per_tree).withColumn("tree", F.struct("tree"))
     head = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(BODY))
     turns = texts.join(chosen, ["tree", "id"]).select("tree", "leaf", "back", "role", head.alias("head"), escape(F.col("text")).alias("body"))
     turns = turns.withColumn("turn", F.concat("head", "body", F.lit(END)))
