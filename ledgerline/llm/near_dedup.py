@@ -10,10 +10,13 @@
    just similar enough is missed with a probability below :data:`MISS`.
 3. Texts that share a key are linked to the smallest of them, never pairwise,
    and connected to clusters.
-4. Within each cluster all links are confirmed on the full shingle sets.  A
-   large cluster is dealt to tasks as pairs of blocks of bounded size, and each
-   task returns the links of a spanning forest, not all pairs.
-5. The confirmed links are connected to the final groups.
+4. Within each cluster links are confirmed on the full shingle sets.  A large
+   cluster is dealt to tasks in blocks of bounded size, each with the cluster's
+   smallest text, and each task returns the links of a spanning forest, not all
+   pairs.
+5. In a large cluster most texts are connected by then.  Only those that share a
+   key with a text outside their own group are compared across blocks.
+6. The confirmed links are connected to the final groups.
 """
 
 from __future__ import annotations
@@ -151,6 +154,51 @@ def _candidate_clusters(texts: DataFrame) -> DataFrame:
     return members.union(members.select("cluster", "cluster").distinct())
 
 
+def _blocks_needed(where: Column) -> Column:
+    """Blocks of bounded size for those texts of a cluster for which ``where`` is true."""
+    shingles = F.sum(F.when(where, F.col("n_shingles"))) / BLOCK_SHINGLES
+    return F.ceil(F.greatest(shingles, F.count_if(where) / BLOCK_TEXTS))
+
+
+def _within_blocks(members: DataFrame) -> DataFrame:
+    """Deal each text of a cluster to one block, and the cluster's smallest text to all."""
+    every = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
+    own = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")))
+    dealt = F.explode(F.when(F.col("node") == F.col("cluster"), every).otherwise(own))
+    return members.select("row_key", "node", "cluster", dealt.alias("low")).withColumn("high", F.col("low"))
+
+
+def _across_groups(members: DataFrame, texts: DataFrame, links: DataFrame) -> DataFrame:
+    """Deal the texts that share a key with a text of another group, by the links so far, to pairs of blocks.
+
+    The largest group of a cluster is compared with the others, but not with itself.
+    """
+    groups = members.join(connected_components(links), "node", "left").withColumn("group", F.coalesce("component", "node"))
+    keys = groups.join(texts, "node").select("node", "cluster", "group", "row_key", "n_shingles", F.explode("keys").alias("key"))
+    between = keys.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    apart = materialize(keys.join(between.select("key"), "key").drop("key").distinct(), "texts-between-groups")
+    sizes = apart.groupBy("cluster", "group").count().groupBy("cluster")
+    largest = sizes.agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
+    apart = apart.join(largest, "cluster").withColumn("small", F.col("group") != F.col("largest"))
+    blocks = apart.groupBy("cluster").agg(
+        _blocks_needed(F.col("small")).alias("few"), _blocks_needed(~F.col("small")).alias("many")
+    )
+    few, many, draw = F.col("few"), F.col("many"), F.xxhash64("node")
+    own = F.when(F.col("small"), F.pmod(draw, few)).otherwise(few + F.pmod(draw, many))
+    met = F.sequence(F.lit(0).cast("bigint"), F.when(F.col("small"), few + many).otherwise(few) - 1)
+    dealt = apart.join(blocks, "cluster").withColumn("own", own).withColumn("other", F.explode(met))
+    return dealt.select("row_key", "node", "cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
+def _confirmed_links(dealt: DataFrame, documents: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links between texts that were dealt to the same pair of blocks."""
+    # Near-duplicates are few, so their texts are picked where they are read.
+    if dealt.count() <= BROADCAST_TEXTS:
+        dealt = F.broadcast(dealt)
+    texts = dealt.join(documents.select("row_key", "text"), "row_key")
+    return texts.groupBy("cluster", "low", "high").applyInArrow(_confirm(shingle, percent), "a bigint, b bigint")
+
+
 def _row_key(doc_id: str, text: str) -> Column:
     """The same for rows that agree in id and text."""
     return F.xxhash64(F.col(f"`{doc_id}`"), F.col(f"`{text}`"))
@@ -187,29 +235,20 @@ def group_near_duplicates(
         "sketches",
     )
     # Texts with equal sets have equal keys, so any row can stand for all.
-    texts = sketches.filter("node IS NOT NULL").groupBy("node")
-    clusters = _candidate_clusters(texts.agg(F.first("keys").alias("keys")))
-    clusters = clusters.join(texts.agg(F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n_shingles")), "node")
+    rows = sketches.filter("node IS NOT NULL").groupBy("node")
+    texts = rows.agg(F.first("keys").alias("keys"))
+    clusters = _candidate_clusters(texts)
+    clusters = clusters.join(rows.agg(F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n_shingles")), "node")
     clusters = materialize(clusters, "clusters")
-    # Each text of a cluster of b blocks goes to the b tasks that compare its block with another.
-    blocks = clusters.groupBy("cluster").agg(
-        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS)).alias("blocks")
-    )
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    dealt = (
-        clusters.join(blocks, "cluster")
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-        .select("row_key", "node", "cluster", F.least(block, "other").alias("low"), F.greatest(block, "other").alias("high"))
-    )
-    # Near-duplicates are few, so their texts are picked where they are read.
-    if clusters.count() <= BROADCAST_TEXTS:
-        dealt = F.broadcast(dealt)
-    confirmed = (
-        dealt.join(slim.select("row_key", "text"), "row_key")
-        .groupBy("cluster", "low", "high")
-        .applyInArrow(_confirm(shingle, percent), "a bigint, b bigint")
-    )
-    groups = connected_components(confirmed)
+    blocks = clusters.groupBy("cluster").agg(_blocks_needed(F.lit(True)).alias("blocks"))
+    members = clusters.join(blocks, "cluster")
+    links = _confirmed_links(_within_blocks(members), slim, shingle, percent)
+    large = members.filter("blocks > 1")
+    if not large.isEmpty():
+        links = materialize(links, "links")
+        dealt = materialize(_across_groups(large, texts, links), "blocks")
+        links = links.union(_confirmed_links(dealt, slim, shingle, percent))
+    groups = connected_components(links)
     placed = sketches.drop("keys").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = placed.filter("node IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("least"))
     return placed.join(least, "component", "left").select(
