@@ -61,7 +61,7 @@ MART_CTES = [
         "base",
         "SELECT customer_id, customer_name, country, industry, company_size, risk_rating, account_manager, "
         "invoice_id, reporting_month, invoice_amount, collected_amount, outstanding_amount, "
-        "(outstanding_amount * (due_date < DATE '2025-12-31')::INT)::DECIMAL(18,2) AS overdue_amount, "
+        "(CASE WHEN due_date < DATE '2025-12-31' THEN outstanding_amount ELSE 0 END)::DECIMAL(18,2) AS overdue_amount, "
         "latest_payment_date, due_date FROM balances JOIN cust USING (customer_id)",
     ),
     (
@@ -81,8 +81,7 @@ MART_CTES = [
     ),
     (
         "followed",
-        "SELECT *, FIRST_VALUE(total_revenue) OVER (ORDER BY reporting_month ROWS BETWEEN 1 PRECEDING AND 1 PRECEDING) "
-        "AS before FROM kpis",
+        "SELECT *, LAG(total_revenue) OVER (ORDER BY reporting_month) AS before FROM kpis",
     ),
     (
         "monthly_kpis",
