@@ -603,6 +603,8 @@ _CLEAN_OUTPUTS = [
 
 
 def _write_clean_tables(run: Run) -> list[tuple[str, DataFrame, DataFrame]]:
+    run.clean.store()
+    run.memo("status", lambda: run.clean.status)
     written = []
     for name, source, pick in _CLEAN_OUTPUTS:
         cols = cleaning.CLEAN_COLUMNS.get(name, cleaning.STATUS_COLUMNS)
@@ -732,24 +734,23 @@ def receivables_reporting_pack(spark: SparkSession, folder: str, policy: Policy
 
     Writes the quality report, six processed tables, the monthly summary,
     the exception log, the flagged customer table and the BI export, each
-    replacing earlier output.  Failed checks do not stop the run.  Stages after
-    cleaning read the stored processed tables, so a rerun after a stop resumes
-    from complete tables and gives the same outputs.
+    replacing earlier output.  Failed checks do not stop the run.  Each cleaned
+    table is derived once and stored with its rows' positions, and all later
+    stages read the stored copies.
     """
-    run = Run(spark, folder, policy)
+    run = Run(spark, folder, policy, shared=True)
     outputs = [("quality_report", run.publish("quality_report", run.quality_report()))]
     outputs += [(name, stored) for name, _, stored in _write_clean_tables(run)]
-    processed = ProcessedRun(spark, folder, policy, with_positions=True)
-    summary = processed.publish("monthly_summary", processed.monthly_summary())
+    summary = run.publish("monthly_summary", run.monthly_summary())
     outputs.append(("monthly_summary", summary))
-    log = processed.publish("exception_report", processed.exception_log())
+    log = run.publish("exception_report", run.exception_log())
     outputs.append(("exception_report", log))
-    flagged = processed.publish(
+    flagged = run.publish(
         "customer_report",
-        exceptions.flag_customers(processed.customer_report(), log).select(*kpis.CUSTOMER_REPORT_COLUMNS),
+        exceptions.flag_customers(run.customer_report(), log).select(*kpis.CUSTOMER_REPORT_COLUMNS),
     )
     outputs.append(("customer_report", flagged))
-    export = processed.publish("bi_export", serving.bi_export(flagged, serving.period_snapshot(summary)))
+    export = run.publish("bi_export", serving.bi_export(flagged, serving.period_snapshot(summary)))
     outputs.append(("bi_export", export))
     return _count_rows(outputs, spark)
 

@@ -25,6 +25,7 @@ from ledgerline.functions import MONEY, missing_to_null, month_label
 from ledgerline.operators import first_per_key, semi_join_null_safe
 from ledgerline.policy import DEFAULT_POLICY, Policy
 from ledgerline.sources.extracts import ORD, typed
+from ledgerline.sources.sinks import materialize
 
 CLEAN_COLUMNS = {
     "clean_customers": [
@@ -267,3 +268,13 @@ class CleanTables:
                 self.policy.as_of,
             ),
         )
+
+    def store(self) -> None:
+        """Store each table once, positions included; later tables and outputs are built from the stored ones."""
+        customers = self._cache["customers"] = materialize(self.customers, "customers")
+        self._cache["customer_keys"] = customers.select("customer_id")
+        self._cache["customer_flags"] = customers.select("customer_id", "active_flag", "risk_rating")
+        for name in ("contracts", "invoices", "payments", "cases"):
+            self._cache[name] = materialize(getattr(self, name), name)
+        status = reconcile(self.invoices, payment_totals(self.payments), self.policy.as_of)
+        self._cache["status"] = materialize(status, "status")
