@@ -168,13 +168,16 @@ def _within_blocks(members: DataFrame) -> DataFrame:
     return members.select("row_key", "node", "cluster", dealt.alias("low")).withColumn("high", F.col("low"))
 
 
-def _across_groups(members: DataFrame, texts: DataFrame, links: DataFrame) -> DataFrame:
+def _across_groups(members: DataFrame, sketches: DataFrame, links: DataFrame) -> DataFrame:
     """Deal the texts that share a key with a text of another group, by the links so far, to pairs of blocks.
 
     The largest group of a cluster is compared with the others, but not with itself.
     """
     groups = members.join(connected_components(links), "node", "left").withColumn("group", F.coalesce("component", "node"))
-    keys = groups.join(texts, "node").select("node", "cluster", "group", "row_key", "n_shingles", F.explode("keys").alias("key"))
+    # One row stands for each text, so that no other keys are shuffled.
+    keys = groups.join(sketches.select("row_key", "node", "keys"), ["row_key", "node"]).select(
+        "node", "cluster", "group", "row_key", "n_shingles", F.explode("keys").alias("key")
+    )
     between = keys.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
     apart = materialize(keys.join(between.select("key"), "key").drop("key").distinct(), "texts-between-groups")
     sizes = apart.groupBy("cluster", "group").count().groupBy("cluster")
@@ -236,8 +239,7 @@ def group_near_duplicates(
     )
     # Texts with equal sets have equal keys, so any row can stand for all.
     rows = sketches.filter("node IS NOT NULL").groupBy("node")
-    texts = rows.agg(F.first("keys").alias("keys"))
-    clusters = _candidate_clusters(texts)
+    clusters = _candidate_clusters(rows.agg(F.first("keys").alias("keys")))
     clusters = clusters.join(rows.agg(F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n_shingles")), "node")
     clusters = materialize(clusters, "clusters")
     blocks = clusters.groupBy("cluster").agg(_blocks_needed(F.lit(True)).alias("blocks"))
@@ -246,7 +248,7 @@ def group_near_duplicates(
     large = members.filter("blocks > 1")
     if not large.isEmpty():
         links = materialize(links, "links")
-        dealt = materialize(_across_groups(large, texts, links), "blocks")
+        dealt = materialize(_across_groups(large, sketches, links), "blocks")
         links = links.union(_confirmed_links(dealt, slim, shingle, percent))
     groups = connected_components(links)
     placed = sketches.drop("keys").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
