@@ -26,6 +26,8 @@ ROWS_PER_LANGUAGE = 2_000
 MAX_LANGUAGES = 1_000
 UNKNOWN = "und"
 _TEXTS, _TRIGRAMS = 256, 8192
+#: Text bytes looked at together; every letter takes about 60 bytes of arrays meanwhile.
+_SLICE_BYTES = 1 << 20
 
 
 def _letter_vectors(letters: np.ndarray) -> np.ndarray:
@@ -86,7 +88,7 @@ def text_vectors(texts: list[str]) -> np.ndarray:
 def _sum_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", _SLICE_BYTES):
             langs = np.array(part.column("lang").to_pylist(), object)
             vectors = text_vectors(part.column("text").to_pylist())
             for lang in set(langs):
@@ -131,7 +133,7 @@ def _compare(prototypes: dict[str, np.ndarray]):
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", _SLICE_BYTES):
                 vectors = text_vectors([t or "" for t in part.column("text").to_pylist()])
                 cosines = np.column_stack([vectors @ matrix.T, np.full(len(vectors), -2, np.float32)])
                 best = np.where(vectors.any(axis=1), cosines.argmax(axis=1), len(names) - 1)

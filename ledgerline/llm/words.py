@@ -52,14 +52,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(32))
 
 
-def slices(batch: pa.RecordBatch, column: int | str = 0) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: int | str = 0, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of bounded text size; a longer text stands alone."""
     if not batch.num_rows:
         return
     sizes = text_bytes(batch.column(column))[1]
     start = 0
     while start < batch.num_rows:
-        end = int(np.searchsorted(sizes, sizes[start] + SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(sizes, sizes[start] + size, side="right")) - 1
         end = min(max(end, start + 1), start + SLICE_ROWS - 1, batch.num_rows)
         yield batch.slice(start, end - start)
         start = end
