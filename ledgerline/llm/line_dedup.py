@@ -19,14 +19,22 @@ from pyspark.sql import functions as F
 
 from ledgerline.sources import materialize
 
-#: Shorter lines are left alone, as they repeat by chance or are markup.
-MIN_WORDS = 5
+#: Lines without any letter or digit are markup or blank, and always stay.
+_HOLDS_WORD = r"[\p{L}\p{N}]"
+#: Characters of scripts without spaces between words, from Thai to Myanmar, Khmer, and Chinese and Japanese.
+_UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u2E80-\u312F\u3190-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
 #: Lines need so many words for one of them to differ.
 MIN_NEAR_WORDS = 10
 #: Lines to look at more closely that are sent to every task; beyond it all lines are shuffled.
 BROADCAST_LINES = 250_000
 
 
+def _spaced(line: Column) -> Column:
+    """The line with single spaces for tabs and fixed spaces, and one behind each character of a script without spaces."""
+    cut = F.regexp_replace(line, rf"[\t\u00A0]|(?<=[{_UNSPACED}])(?=.)", " ")
+    return F.when(line.rlike(rf"[\t\u00A0{_UNSPACED}]"), cut).otherwise(line)
+
+
 def _half_keys(line: Column, n: Column) -> Column:
     """Hashes of a line's first and last words.
 
@@ -44,10 +52,10 @@ def _half_keys(line: Column, n: Column) -> Column:
 
 def _corpus_lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     lines = documents.select(F.col(f"`{doc_id}`").alias("doc_id"), F.posexplode(F.split(F.col(f"`{text}`"), "\n")).alias("line", "content"))
+    lines = lines.filter(F.col("content").rlike(_HOLDS_WORD))
+    lines = lines.select(F.struct("doc_id", "line").alias("place"), F.xxhash64("content").alias("hash"), _spaced(F.col("content")).alias("content"))
     spaces = F.octet_length("content") - F.octet_length(F.replace("content", F.lit(" "), F.lit("")))
-    return lines.select(
-        F.struct("doc_id", "line").alias("place"), "content", F.xxhash64("content").alias("hash"), (spaces + 1).alias("n")
-    ).filter(F.col("n") >= MIN_WORDS)
+    return lines.withColumn("n", spaces + 1)
 
 
 def _with_partner_halves(lines: DataFrame) -> DataFrame:
@@ -112,10 +120,11 @@ def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     """The lines to drop: ``doc_id``, ``line`` (from 0), and ``match``, the place of an earlier line like it.
 
     Lines are parts between newlines, in the order of id and line, and words
-    are parts between single spaces.  Of equal lines the earliest stays, unless
-    a still earlier line is one word apart.  Lines below :data:`MIN_WORDS`
-    words always stay.  Rows that share an id count as one document; those
-    without an id come first.  Documents without text have no lines.
+    are parts between single spaces or tabs; in scripts without spaces every
+    character is one.  Of equal lines the earliest stays, unless a still
+    earlier line is one word apart.  Lines without letters and digits always
+    stay.  Rows that share an id count as one document; those without an id
+    come first.  Documents without text have no lines.
     """
     lines = _corpus_lines(documents, doc_id, text)
     halves = F.when(F.col("n") >= MIN_NEAR_WORDS, _half_keys(F.col("content"), F.col("n")))

@@ -97,7 +97,7 @@ def test_repeated_lines_equal_all_pairs(documents):
         for i, line in enumerate(text.split("\n")):
             own = line.split(" ")
             near = len(own) >= 10 and any(len(e.split(" ")) >= 10 and one_apart(own, e.split(" ")) for e in earlier)
-            if len(own) >= 5 and (line in earlier or near):
+            if line in earlier or near:
                 dropped[doc_id].add(i)
             earlier.setdefault(line, doc_id)
     assert len(dropped) > 5
@@ -111,6 +111,18 @@ def test_repeated_lines_equal_all_pairs(documents):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).isEmpty()
 
 
+def test_repeated_lines_of_any_length_and_script(documents):
+    chinese, thai = "我们每天早上都在公园里跑步。", "ฉันชอบกินข้าวผัดกับไข่ดาวทุกวัน"
+    table = "\t".join(f"cell{i}" for i in range(12))
+    first = ["All rights reserved.", "Imprint", "---", "", chinese, thai, table]
+    second = [*first, chinese.replace("早", "晚"), thai[:-1], table.replace("cell4", "other"), "Home", "我们每天晚上都在学校里读书。"]
+    found = line_dedup.repeated_lines(documents((1, "\n".join(first)), (2, "\n".join(second))))
+    assert {(r.doc_id, r.line, r.match.line, r.near) for r in found.collect()} == {
+        *((2, i, i, False) for i in (0, 1, 4, 5, 6)),
+        *((2, i, i - 3, True) for i in (7, 8, 9)),
+    }
+
+
 def test_targets_are_held_and_reshared(spark):
     rows = [("a", 10, 1), ("b", 100, 1), ("c", 1000, 2), (None, 0, 3), ("d", 5, 9)]
     found = mixture.fill_targets(spark.createDataFrame(rows, "source string, amount bigint, weight int"))
