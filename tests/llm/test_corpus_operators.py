@@ -82,6 +82,19 @@ def one_apart(a, b):
     return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
 
 
+def lines_alike(a, b):
+    """Whether two lines differ by one word of ten or more, by one small word, or by one character."""
+    pair = [(line, line.split(" ")) for line in (a, b)]
+    if any(len(words) < 10 and len(line) < 10 for line, words in pair):
+        return False
+    if all(len(words) < 10 for _, words in pair) and one_apart(a, b):
+        return True
+    (_, x), (_, y) = pair
+    same = next((i for i, (v, w) in enumerate(zip(x, y, strict=False)) if v != w), min(len(x), len(y)))
+    small = all(len(words) >= 10 or len(words) < max(len(x), len(y)) or 5 * len(words[same]) <= len(line) for line, words in pair if a != b)
+    return one_apart(x, y) and small
+
+
 def test_repeated_lines_equal_all_pairs(documents):
     draw, rows, lines = random.Random(3), [], []
     for i in range(60):
@@ -95,9 +108,7 @@ def test_repeated_lines_equal_all_pairs(documents):
     earlier, dropped = {}, defaultdict(set)
     for doc_id, text in rows[:20]:
         for i, line in enumerate(text.split("\n")):
-            own = line.split(" ")
-            near = len(own) >= 10 and any(len(e.split(" ")) >= 10 and one_apart(own, e.split(" ")) for e in earlier)
-            if line in earlier or near:
+            if line in earlier or any(lines_alike(line, e) for e in earlier):
                 dropped[doc_id].add(i)
             earlier.setdefault(line, doc_id)
     assert len(dropped) > 5
@@ -111,6 +122,13 @@ def test_repeated_lines_equal_all_pairs(documents):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).isEmpty()
 
 
+def test_short_lines_with_a_small_change(documents):
+    first = ["Alle Rechte vorbehalten.", "Read more about it on our website.", "Terms apply", "One two three four five six seven eight nine", "Cats sleep all day"]
+    second = ["Alle Rechte vorbehalten!", "Read more about us on our website.", "Term apply", "One two three four five six seven eight and nine", "Dogs sleep all day"]
+    found = line_dedup.repeated_lines(documents((1, "\n".join(first)), (2, "\n".join(second))))
+    assert {(r.doc_id, r.line, r.match.line, r.near) for r in found.collect()} == {(2, i, i, True) for i in range(4)}
+
+
 def test_repeated_lines_of_any_length_and_script(documents):
     chinese, thai = "我们每天早上都在公园里跑步。", "ฉันชอบกินข้าวผัดกับไข่ดาวทุกวัน"
     table = "\t".join(f"cell{i}" for i in range(12))
