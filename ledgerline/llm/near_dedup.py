@@ -207,25 +207,8 @@ def _row_key(doc_id: str, text: str) -> Column:
     return F.xxhash64(F.col(f"`{doc_id}`"), F.col(f"`{text}`"))
 
 
-def group_near_duplicates(
-    documents: DataFrame,
-    doc_id: str = "doc_id",
-    text: str = "text",
-    shingle: int = 5,
-    percent: int = 80,
-) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
-
-    Words are separated by white space and compared without regard to the case
-    of A-Z.  A set holds the distinct runs of ``shingle`` words; a document
-    with fewer words has its whole word sequence as one, and one without words
-    or text has an empty set and is linked with nothing.
-
-    Returns one row per document: ``doc_id``, ``row_key`` (a hash of its id and
-    text), ``n_shingles``, and ``component_id``, the smallest id that can be
-    reached over links, its own included.  Documents without an id take part,
-    and get a null where no member of their group has an id.
-    """
+def _placed(documents: DataFrame, doc_id: str, text: str, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """One row per document: ``doc_id``, ``row_key``, ``n_shingles``, ``node`` and ``component``, null without words."""
     slim = documents.select(
         F.col(f"`{doc_id}`").alias("doc_id"), _row_key(doc_id, text).alias("row_key"), F.col(f"`{text}`").alias("text")
     )
@@ -251,7 +234,28 @@ def group_near_duplicates(
         dealt = materialize(_across_groups(large, sketches, links), "blocks")
         links = links.union(_confirmed_links(dealt, slim, shingle, percent))
     groups = connected_components(links)
-    placed = sketches.drop("keys").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return sketches.drop("keys").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+def group_near_duplicates(
+    documents: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    shingle: int = 5,
+    percent: int = 80,
+) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
+
+    Words are separated by white space and compared without regard to the case
+    of A-Z.  A set holds the distinct runs of ``shingle`` words; a document
+    with fewer words has its whole word sequence as one, and one without words
+    or text has an empty set and is linked with nothing.
+
+    Returns one row per document: ``doc_id``, ``row_key`` (a hash of its id and
+    text), ``n_shingles``, and ``component_id``, the smallest id that can be
+    reached over links, its own included.  Documents without an id take part,
+    and get a null where no member of their group has an id.
+    """
+    placed = _placed(documents, doc_id, text, shingle, percent)
     least = placed.filter("node IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("least"))
     return placed.join(least, "component", "left").select(
         "doc_id",
@@ -264,17 +268,17 @@ def group_near_duplicates(
 def keep_one_per_group(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The documents but for all near-duplicates save the one with the smallest id of each group.
 
-    Of rows that agree in id and text one stays, unless they have no words;
-    documents without words all stay.  Returns the documents' own columns.
+    Where several texts of a group share that id, or none has one, a hash of id
+    and text decides.  Of rows that agree in id and text one stays, unless they
+    have no words; documents without words all stay.  Returns the documents'
+    own columns.
     """
-    groups = group_near_duplicates(documents, doc_id, text, **options)
+    placed = _placed(documents, doc_id, text, **options)
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("doc"), _row_key(doc_id, text).alias("row_key"))
-    kept = materialize(
-        groups.filter("n_shingles = 0 OR doc_id <=> component_id")
-        .groupBy("row_key")
-        .agg((F.count("*") > F.when(F.min("n_shingles") > 0, 1)).alias("repeated")),
-        "kept",
-    )
-    once = rows.join(kept.filter("NOT coalesce(repeated, false)"), "row_key")
+    texts = placed.filter("node IS NOT NULL").groupBy("component", "row_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    best = texts.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "n")).alias("best"))
+    wordless = placed.filter("node IS NULL").select("row_key", F.lit(False).alias("repeated")).distinct()
+    kept = materialize(best.select("best.row_key", (F.col("best.n") > 1).alias("repeated")).union(wordless), "kept")
+    once = rows.join(kept.filter("NOT repeated"), "row_key")
     repeated = rows.join(kept.filter("repeated"), "row_key").dropDuplicates(["row_key"])
     return once.union(repeated).select("doc.*")
