@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.words import slices
 
 DIMENSIONS = 1024
-#: Labelled documents learned from, for each language; a prototype hardly moves beyond that.
+#: Different labelled texts learned from, for each language; a prototype hardly moves beyond that.
 ROWS_PER_LANGUAGE = 2_000
 #: Languages that can be learned at once.
 MAX_LANGUAGES = 1_000
@@ -102,13 +102,14 @@ def learn_prototypes(
 ) -> dict[str, np.ndarray]:
     """A unit prototype for each language of ``labelled``.
 
-    Rows without text or language are left out.  Of each language about
-    ``rows_per_language`` rows are used, picked by a hash of their text; the
-    result is bounded by :data:`MAX_LANGUAGES` prototypes.
+    Rows without text or language are left out, and equal texts of a language
+    count once.  Of each language about ``rows_per_language`` texts are used,
+    picked by their hash; the result is bounded by :data:`MAX_LANGUAGES`
+    prototypes.
     """
     rows = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang"))
     rows = rows.filter("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    sizes = rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
     if not sizes:
@@ -117,6 +118,8 @@ def learn_prototypes(
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     sums = (
         rows.filter(draw < share[F.col("lang")])
+        .select("text", "lang")
+        .distinct()
         .mapInArrow(_sum_vectors, "lang string, place bigint, value double")
         .groupBy("lang", "place")
         .agg(F.sum("value").alias("value"))

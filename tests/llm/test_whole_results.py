@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from ledgerline.llm import near_dedup
+import numpy as np
+
+from ledgerline.llm import language_id, near_dedup
 
 WORDS = [f"word{i}" for i in range(60)]
 NEAR = [" ".join([*WORDS, end]) for end in ("one", "two", "three")]
@@ -13,3 +15,11 @@ def test_one_near_copy_stays_without_unique_ids(documents):
     rows = [(None, t) for t in NEAR] + [(5, t) for t in other] + [(5, other[0]), (7, None), (7, "")]
     kept = near_dedup.keep_one_per_group(documents(*rows)).collect()
     assert sorted(str(r.doc_id) for r in kept) == ["5", "7", "7", "None"]
+
+
+def test_copies_do_not_weigh_on_a_language(documents):
+    texts = [(i, f"the cat number {i} sat on the mat") for i in range(5)]
+    copies = [(i, "zzz xxx qqq") for i in range(10, 60)]
+    once = language_id.learn_prototypes(documents(*texts, copies[0]))
+    often = language_id.learn_prototypes(documents(*texts, *copies))
+    assert np.allclose(once["en"], often["en"])
