@@ -22,8 +22,14 @@ MIN_SCORE, SCORED_CHARS = 0.3, 200
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language of the labelled ones; those without letters go, like long texts that fit none."""
-    found = language_id.identify(docs, language_id.learn_prototypes(docs))
+    """Documents in a language of the labelled ones; those without letters go, like long texts that fit none.
+
+    Where no document is labelled, all with letters stay.
+    """
+    prototypes = language_id.learn_prototypes(docs)
+    if not prototypes:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, prototypes)
     fits = (F.col("score") >= MIN_SCORE) | (F.char_length("doc.text") < SCORED_CHARS)
     return found.filter((F.col("lang_pred") != language_id.UNKNOWN) & fits).select("doc.*")
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerline.llm import language_id, near_dedup
 
 WORDS = [f"word{i}" for i in range(60)]
@@ -23,3 +25,8 @@ def test_copies_do_not_weigh_on_a_language(documents):
     once = language_id.learn_prototypes(documents(*texts, copies[0]))
     often = language_id.learn_prototypes(documents(*texts, *copies))
     assert np.allclose(once["en"], often["en"])
+
+
+def test_documents_stay_where_no_language_is_labelled(spark, documents):
+    docs = documents((1, "Some text."), (2, "123 --"), (3, None)).withColumn("lang", F.lit(None).cast("string"))
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
