@@ -87,6 +87,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
         count(lambda s: s["live"]).alias("n_live"),
+        F.coalesce(F.array_max("spans.n_repos"), F.lit(0)).alias("most_repos"),
     )
 
 

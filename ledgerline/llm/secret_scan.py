@@ -4,7 +4,8 @@ Three patterns find candidates that always count: assigned passwords and
 tokens, access key ids, and long hexadecimal runs.  Long mixed runs of letters
 and digits are only secrets if few know them.  So the value of every candidate
 is counted over the whole corpus, by distinct repositories and owners: a value
-that many owners carry is a copied example, one of a few owners looks live.
+that many owners or repositories carry is a copied example, one that few of
+both carry looks live.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ KINDS = ("assign", "access", "hex", "opaque")
 BASE_KINDS = KINDS[:3]
 #: A value that more owners than this carry is a copied example.
 MAX_OWNERS = 2
+#: So is one in more repositories than this, even of a single owner.
+MAX_REPOS = 10
 
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -82,6 +85,7 @@ def scan_secrets(
     owner: str,
     text: str = "text",
     max_owners: int = MAX_OWNERS,
+    max_repos: int = MAX_REPOS,
 ) -> DataFrame:
     """All secrets of each document, with how widely their values are known.
 
@@ -113,7 +117,7 @@ def scan_secrets(
     judged = (
         spans.select("row", "span.*")
         .join(known, "value")
-        .withColumn("live", F.col("n_owners") <= max_owners)
+        .withColumn("live", (F.col("n_owners") <= max_owners) & (F.col("n_repos") <= max_repos))
         .filter((F.col("kind") < len(BASE_KINDS)) | F.col("live"))
         .groupBy("row")
         .agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "n_repos", "n_owners", "live"))).alias("spans"))

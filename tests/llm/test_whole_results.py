@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerline.llm import language_id, near_dedup
+from ledgerline.llm import language_id, near_dedup, secret_scan
 
 WORDS = [f"word{i}" for i in range(60)]
 NEAR = [" ".join([*WORDS, end]) for end in ("one", "two", "three")]
@@ -30,3 +30,11 @@ def test_copies_do_not_weigh_on_a_language(documents):
 def test_documents_stay_where_no_language_is_labelled(spark, documents):
     docs = documents((1, "Some text."), (2, "123 --"), (3, None)).withColumn("lang", F.lit(None).cast("string"))
     assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
+def test_value_in_many_repositories_of_one_owner_is_an_example(documents):
+    # Both values are made up for this test.
+    common, rare = "Ab1Cd2Ef3Gh4Ij5Kl6Mn7Op8", "Zy9Xw8Vu7Ts6Rq5Po4Nm3Lk2"
+    docs = documents(*[(i, f"see {common}", "hot") for i in range(20)], (90, f"see {rare}", "hot"))
+    found = secret_scan.scan_secrets(docs, ["doc_id"], "doc_id", "source").filter(F.size("spans") > 0).collect()
+    assert [(r.doc.doc_id, r.spans[0].n_repos, r.spans[0].live) for r in found] == [(90, 1, True)]
