@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import WORD_BYTES, slices, split_words
+from ledgerline.sources import materialize
 
 #: Verbatim runs of this many words count as leaked.
 MATCH_WORDS = 10
-#: Bytes of benchmark text that tasks hold at a time; a larger benchmark takes more passes.
+#: Bytes of benchmark text that tasks hold at a time; a larger benchmark takes more passes, each stored.
 BLOCK_BYTES = 16 << 20
 #: Matches expanded at a time within a task.
 _STEP = 2_000_000
@@ -181,7 +182,10 @@ def find_matches(
     )
     schema = found.schema
     blocks = _blocks(benchmark, item_id, item_text, block_bytes)
-    for ids, texts in blocks:
+    for i, (ids, texts) in enumerate(blocks):
+        if i:
+            # Lets go of the block before, which would stay in the plan and in every task.
+            found = materialize(found, "matches")
         found = found.mapInArrow(_search(text, benchmark_suffixes(ids, texts, match_words)), schema)
     return found
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerline.llm import language_id, near_dedup, secret_scan
+from ledgerline.llm import decontaminate, language_id, near_dedup, secret_scan
 
 WORDS = [f"word{i}" for i in range(60)]
 NEAR = [" ".join([*WORDS, end]) for end in ("one", "two", "three")]
@@ -38,3 +38,11 @@ def test_value_in_many_repositories_of_one_owner_is_an_example(documents):
     docs = documents(*[(i, f"see {common}", "hot") for i in range(20)], (90, f"see {rare}", "hot"))
     found = secret_scan.scan_secrets(docs, ["doc_id"], "doc_id", "source").filter(F.size("spans") > 0).collect()
     assert [(r.doc.doc_id, r.spans[0].n_repos, r.spans[0].live) for r in found] == [(90, 1, True)]
+
+
+def test_plan_holds_one_benchmark_block(spark, documents):
+    items = spark.createDataFrame([(i, " ".join(f"{w}x{i}" for w in WORDS[:12])) for i in range(4)], "item_id bigint, text string")
+    docs = documents(*[(r.item_id, r.text) for r in items.collect()])
+    found = decontaminate.find_matches(docs, items, block_bytes=150)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert all([m.item_id for m in r.matches] == [str(r.doc.doc_id)] for r in found.collect())
