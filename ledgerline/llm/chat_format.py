@@ -23,6 +23,10 @@ from ledgerline.sources import materialize
 TURN, BODY, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: Strings with a meaning to tokenizers of this or other templates; none may stand inside a text.
 CONTROL = (TURN, BODY, END, "<|system|>", "<|user|>", "<|assistant|>", "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
+#: Characters that put most rows of one turn in order; whole texts are only compared where these agree.
+_START = 64
+#: Beginnings with several texts that are sent to every task; beyond it all rows are shuffled.
+BROADCAST_STARTS = 250_000
 _ESCAPE = r"\\|" + "|".join(f"(?<={re.escape(c[0])})(?={re.escape(c[1:])})" for c in CONTROL)
 
 
@@ -116,11 +120,18 @@ def read_loss(formatted: Column, loss: Column) -> Column:
 def turns_as_tree(rows: DataFrame, tree: str, turn: str, role: str = "role", text: str = "text") -> DataFrame:
     """Messages of plain conversations, in which every row answers the one before it.
 
-    Rows are ordered by turn; those of one turn by role, then by how their text
-    begins and a digest of it.  All are kept, repeated ones too, as copies of one message.
+    Rows are ordered by turn; those of one turn by role, then by text.  All are
+    kept, repeated ones too, as copies of one message.
     """
     named = rows.select(*[F.col(f"`{c}`").alias(name) for c, name in ((tree, "tree"), (turn, "turn"), (role, "role"), (text, "text"))])
     # The id follows from the row itself, so that texts need not be sorted to number them.
     named = named.withColumn("id", F.xxhash64("turn", "role", F.coalesce("text", F.lit(""))))
-    before = F.lag("id").over(Window.partitionBy("tree").orderBy("turn", "role", F.substring("text", 1, 64), "id"))
+    start = F.substring("text", 1, _START)
+    named = named.withColumn("start", F.xxhash64("tree", "turn", "role", start))
+    shared = named.filter(F.char_length("text") > _START).groupBy("start").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    shared = materialize(shared.filter("low < high").select("start", F.lit(True).alias("shared")), "shared-starts")
+    if shared.count() <= BROADCAST_STARTS:
+        shared = F.broadcast(shared)
+    named = named.join(shared, "start", "left")
+    before = F.lag("id").over(Window.partitionBy("tree").orderBy("turn", "role", start, F.when(F.col("shared"), F.col("text")), "id"))
     return named.select("tree", "id", before.alias("parent"), "role", "text", F.lit(0.0).alias("score"))

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerline.llm import decontaminate, language_id, near_dedup, secret_scan
+from ledgerline.llm import chat_format, decontaminate, language_id, near_dedup, secret_scan
 
 WORDS = [f"word{i}" for i in range(60)]
 NEAR = [" ".join([*WORDS, end]) for end in ("one", "two", "three")]
@@ -46,3 +46,15 @@ def test_plan_holds_one_benchmark_block(spark, documents):
     found = decontaminate.find_matches(docs, items, block_bytes=150)
     assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
     assert all([m.item_id for m in r.matches] == [str(r.doc.doc_id)] for r in found.collect())
+
+
+def test_rows_of_one_turn_follow_their_whole_text(spark):
+    # Made-up chat turns that only differ behind a long common beginning.
+    texts = ["a" * 70 + end for end in "bcdefgh"]
+    rows = spark.createDataFrame([(1, 0, "user", t) for t in reversed(texts)], "conv_id bigint, turn bigint, role string, text string")
+    after = {r.parent: r for r in chat_format.turns_as_tree(rows, "conv_id", "turn").collect()}
+    found, at = [], None
+    while at in after:
+        found.append(after[at].text)
+        at = after[at].id
+    assert found == texts
