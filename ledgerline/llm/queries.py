@@ -19,9 +19,12 @@ from ledgerline.llm import (
     line_dedup,
     mixture,
     near_dedup,
+    prefix_trie,
     quality_rules,
     secret_scan,
     sharding,
+    simhash,
+    source_divergence,
 )
 from ledgerline.sources import materialize
 
@@ -155,3 +158,42 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
         F.sha2(loss, 256).alias("loss_sha256"),
         F.char_length("formatted").cast("bigint").alias("formatted_chars"),
     )
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the vocabularies of a language's sources are apart, and by which terms each stands out."""
+    return source_divergence.compare_sources(_read(spark, folder, "documents", "text", "lang", "source"))
+
+
+def shared_conversation_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Each distinct beginning of a conversation, and what storing it once saves."""
+    return prefix_trie.shared_beginnings(turns, conversations)
+
+
+def fingerprint_likeness(documents: DataFrame) -> DataFrame:
+    """Fingerprints of documents and their edited texts, and how alike they are.
+
+    ``documents`` has ``doc_id``, ``text``, ``edited`` and ``next_id``, another
+    document to compare with.  Every twentieth document is also searched for:
+    ``n_near`` counts the other documents with a near fingerprint.
+    """
+    size = F.coalesce(F.char_length("text"), F.lit(0)).cast("bigint")
+    described = documents.select("*", size.alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    found = simhash.fingerprint_documents(described, ["doc_id", "next_id", "n_chars", "edited_sha256"], ["text", "edited"])
+    found = materialize(found.select("doc.*", F.col("text").alias("fingerprint"), F.col("edited").alias("edited_print")), "fingerprints")
+    following = found.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_print"))
+
+    distinct = found.groupBy("fingerprint").agg(F.count("*").alias("docs"))
+    asked = found.filter("doc_id % 20 = 0")
+    near = simhash.near_fingerprints(asked.select("fingerprint").distinct(), distinct).groupBy("query").agg((F.sum("docs") - 1).alias("n_near"))
+    counts = asked.join(near, F.col("fingerprint") == F.col("query")).select("doc_id", "n_near")
+    return found.join(following, "next_id").join(counts, "doc_id", "left").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        simhash.as_hex(F.col("fingerprint")).alias("fingerprint"),
+        simhash.as_hex(F.col("edited_print")).alias("edited_fingerprint"),
+        simhash.likeness(F.col("fingerprint"), F.col("edited_print")).alias("near_edited"),
+        simhash.likeness(F.col("fingerprint"), F.col("next_print")).alias("near_next"),
+        "n_near",
+    )

@@ -28,6 +28,10 @@ WORD_BYTES = (
 )
 
 
+#: Letters and everything beyond ASCII.
+LETTER_BYTES = _UPPER | ((_BYTE >= 0x61) & (_BYTE <= 0x7A)) | (_BYTE >= 0x80)
+
+
 def random_odd(n: int, seed: int) -> np.ndarray:
     """``n`` odd 64-bit multipliers, the same for the same seed."""
     draw = np.random.Generator(np.random.PCG64(seed)).integers(0, 2**63, n, dtype=np.uint64)
@@ -136,6 +140,23 @@ def split_words(texts: pa.Array, table: np.ndarray, lower: bool = True) -> Words
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
+def split_strings(texts: pa.Array, table: np.ndarray) -> tuple[pa.StringArray, np.ndarray]:
+    """The words of every text as strings with A-Z lower-cased, and the number of each one's text."""
+    data, offsets = text_bytes(texts)
+    inside = table[data]
+    opens = inside.copy()
+    opens[1:] &= ~inside[:-1]
+    breaks = offsets[:-1][np.diff(offsets) > 0]
+    opens[breaks] = inside[breaks]
+    starts = np.flatnonzero(opens)
+    letters = _LOWER[data[inside]]
+    # Each word begins behind all letters before it.
+    begins = np.flatnonzero(opens[inside])
+    ends = np.append(begins, len(letters)).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(letters))
+    return words, np.searchsorted(offsets, starts, side="right") - 1
+
+
 class Sets(NamedTuple):
     """Distinct shingles of each text, as sorted 48-bit hashes; text i has ``first[i]`` up to ``first[i + 1]``."""
 
