@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.components import connected_components
+from ledgerline.operators import connected_components
 from ledgerline.llm.words import U64, mix, random_odd, shingle_sets, slices
 from ledgerline.sources import materialize
 
