@@ -47,8 +47,10 @@ def branches(messages: DataFrame, per_tree: int | None = None) -> DataFrame:
     same tree and id are copies of one message, and a null tree is one of its
     own.  A message without a parent in its tree is a root, as is one that
     names itself.  With ``per_tree`` only the best branches of each tree are
-    returned, by the sum of their scores and then the leaf's id.  Messages that
-    only answer each other in a circle have no leaf and are left out.
+    returned, by the sum of their scores and then the leaf's id.  Where messages
+    answer each other in a circle, a branch that leads there ends before the
+    first message that it already has; a circle that nothing else answers has no
+    leaf and is left out.
 
     Each round of self-joins is stored, so that none repeats the ones before it.
     """
@@ -68,6 +70,7 @@ def branches(messages: DataFrame, per_tree: int | None = None) -> DataFrame:
         if step + 1 < rounds:
             then = back.select("tree", F.col("from").alias("to"), F.col("to").alias("end"))
             back = materialize(back.join(then, ["tree", "to"]).select("tree", "from", F.col("end").alias("to")), "ancestors")
+    paths = paths.groupBy("tree", "leaf", "id").agg(F.min("back").alias("back"))
     if per_tree is not None:
         scored = paths.join(nodes.select("tree", "id", "score"), ["tree", "id"])
         ranked = scored.groupBy("tree", "leaf").agg(F.sum("score").alias("score"))
@@ -128,7 +131,7 @@ def turns_as_tree(rows: DataFrame, tree: str, turn: str, role: str = "role", tex
     named = named.withColumn("id", F.xxhash64("turn", "role", F.coalesce("text", F.lit(""))))
     start = F.substring("text", 1, _START)
     named = named.withColumn("start", F.xxhash64("tree", "turn", "role", start))
-    shared = named.filter(F.char_length("text") > _START).groupBy("start").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    shared = named.filter(F.char_length("text") >= _START).groupBy("start").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     shared = materialize(shared.filter("low < high").select("start", F.lit(True).alias("shared")), "shared-starts")
     if shared.count() <= BROADCAST_STARTS:
         shared = F.broadcast(shared)

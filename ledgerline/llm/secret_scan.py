@@ -47,9 +47,14 @@ def candidates(text: str) -> list[tuple[int, int, int, str]]:
     found = [(m.start(), 0, m.end(), m[2]) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end(), m[0]) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end(), m[0]) for m in _HEX.finditer(text)]
-    known = [(start, end) for start, _, end, _ in found]
+    known = sorted((start, end) for start, _, end, _ in found)
+    at = covered = 0
     for m in _RUN.finditer(text):
-        if _MIXED.match(m[0]) and not any(start < m.end() and m.start() < end for start, end in known):
+        # Runs and known spans both come in order; a run overlaps one if any that begins before its end reaches into it.
+        while at < len(known) and known[at][0] < m.end():
+            covered = max(covered, known[at][1])
+            at += 1
+        if covered <= m.start() and _MIXED.match(m[0]):
             found.append((m.start(), 3, m.end(), m[0]))
     return sorted(found)
 

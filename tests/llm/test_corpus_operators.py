@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import chat_format, line_dedup, mixture, near_dedup, sharding, token_rollup
-from ledgerline.llm.components import connected_components
+from ledgerline.operators import connected_components
 
 
 def edited(draw, words, edits):
@@ -186,6 +187,8 @@ def test_branches_of_a_reply_tree(spark):
     rows = [("t", 1, None, 0.0), ("t", 2, 1, 1.0), ("t", 3, 1, 5.0), ("t", 4, 2, 2.0), ("t", 5, 2, 9.0), (None, 1, None, None)]
     # Two messages that answer each other have no leaf.
     rows += [("circle", 1, 2, 0.0), ("circle", 2, 1, 0.0)]
+    # The third message answers one of a circle.
+    rows += [("loop", 1, 2, 0.0), ("loop", 2, 1, 0.0), ("loop", 3, 1, 0.0)]
     messages = spark.createDataFrame(rows, "tree string, id bigint, parent bigint, score double")
 
     def paths(df):
@@ -194,8 +197,8 @@ def test_branches_of_a_reply_tree(spark):
             found[r.tree, r.leaf].append(r.id)
         return dict(found)
 
-    assert paths(chat_format.branches(messages)) == {("t", 3): [1, 3], ("t", 4): [1, 2, 4], ("t", 5): [1, 2, 5], (None, 1): [1]}
-    assert paths(chat_format.branches(messages, per_tree=1)) == {("t", 5): [1, 2, 5], (None, 1): [1]}
+    assert paths(chat_format.branches(messages)) == {("t", 3): [1, 3], ("t", 4): [1, 2, 4], ("t", 5): [1, 2, 5], (None, 1): [1], ("loop", 3): [2, 1, 3]}
+    assert paths(chat_format.branches(messages, per_tree=1)) == {("t", 5): [1, 2, 5], (None, 1): [1], ("loop", 3): [2, 1, 3]}
 
 
 def test_formatted_conversations_read_back(spark):
@@ -237,3 +240,26 @@ def test_token_counts_of_odd_texts(documents):
     docs = documents((1, "Hello world"), (2, None), (3, ""), (4, "<|endoftext|>"))
     found = {r.doc_id: r.tokens for r in token_rollup.count_tokens(docs, ["doc_id"]).collect()}
     assert found[1] == 2 and found[2] == found[3] == 0 and found[4] > 1
+
+
+def test_long_gaps_count_as_if_encoded_at_once(monkeypatch):
+    folder = os.environ["TOKENIZER_DIR"]
+    encoder = token_rollup._Encoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    texts = ["a   b", "   ", "a\n\n\n b", " \t  é", "x    ", "a\u3000\u3000\u3000b  \n", "\x1c\x1c\x1c a", "1     2     3"]
+    whole = [len(encoder.words.encode_ordinary(t)) for t in texts]
+    monkeypatch.setattr(token_rollup, "_LONG_GAP", re.compile(token_rollup._LONG_GAP.pattern.replace("100000", "2")))
+    assert [encoder.count(t) for t in texts] == whole
+    monkeypatch.undo()
+    assert encoder.count("a" + " " * 1_000_000 + "b") == encoder.count("a" + " " * 999_999) + 1
+
+
+def test_a_batch_reads_only_its_buckets(spark, tmp_path):
+    root = str(tmp_path / "rollup")
+    schema = "doc_id bigint, source string, lang string, tokenizer string, tokens bigint"
+    token_rollup.commit_batch(spark, root, "1", spark.createDataFrame([(i, "a", "en", "v1", 1) for i in range(300)], schema))
+    stored = {r.doc_id: r.bucket for r in spark.read.parquet(f"{root}/entries").collect()}
+    for bucket in set(stored.values()) - {stored[7]}:
+        (tmp_path / "rollup" / "entries" / f"bucket={bucket}").rename(tmp_path / f"away-{bucket}")
+    assert token_rollup.commit_batch(spark, root, "2", spark.createDataFrame([(7, "b", "en", "v1", 5)], schema))
+    found = {r.source: (r.docs, r.tokens) for r in token_rollup.token_totals(spark, root).collect()}
+    assert found == {"a": (299, 299), "b": (1, 5)}

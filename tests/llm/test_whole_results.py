@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -50,7 +53,7 @@ def test_plan_holds_one_benchmark_block(spark, documents):
 
 def test_rows_of_one_turn_follow_their_whole_text(spark):
     # Made-up chat turns that only differ behind a long common beginning.
-    texts = ["a" * 70 + end for end in "bcdefgh"]
+    texts = ["a" * 64, *["a" * 70 + end for end in "bcdefgh"]]
     rows = spark.createDataFrame([(1, 0, "user", t) for t in reversed(texts)], "conv_id bigint, turn bigint, role string, text string")
     after = {r.parent: r for r in chat_format.turns_as_tree(rows, "conv_id", "turn").collect()}
     found, at = [], None
@@ -58,3 +61,43 @@ def test_rows_of_one_turn_follow_their_whole_text(spark):
         found.append(after[at].text)
         at = after[at].id
     assert found == texts
+
+
+def test_pipeline_runs_whole(spark, tmp_path):
+    draw = random.Random(4)
+    words = {"en": "the of and to in is that it was for".split(), "de": "der die und in den von zu das mit sich".split()}
+    leak = " ".join(f"benchmark{i}" for i in range(12))
+    rows = []
+    for i in range(120):
+        lang = draw.choice(["en", "de"])
+        text = " ".join(f"{draw.choice(words[lang])} {lang}{draw.randrange(10**6)}" for _ in range(40))
+        rows.append((i, text, lang, f"s{i % 3}", "old"))
+    rows += [(200, rows[0][1] + " more", "en", "s1", "old"), (201, rows[3][1] + " " + leak, "en", "s0", "old"), (202, "12 34 -", None, "s0", "old"), (203, None, "en", None, "old")]
+    # The documents have a column of their own that is called like one of the result.
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, shard string").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([("q", leak)], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    found = corpus_pipeline.run(spark, folder)
+    assert found.columns == ["doc_id", "text", "lang", "source", "shard", "slot"]
+    kept = found.collect()
+    ids = {r.doc_id for r in kept}
+    assert not ids & {202, 203} and not any(leak in r.text for r in kept) and not {0, 200} <= ids
+    places = sorted((r.shard, r.slot) for r in kept)
+    sizes = [sum(s == shard for s, _ in places) for shard in range(8)]
+    assert max(sizes) - min(sizes) <= 1 and places == [(s, i) for s, n in enumerate(sizes) for i in range(n)]
+
+
+def test_secrets_of_long_texts_equal_plain_search():
+    # Made-up keys and opaque values.
+    draw = random.Random(6)
+    pieces = ["token=abcdef12", "AKIA" + "B" * 16, "0123456789abcdef" * 2, "aB3" * 9, "aB3/" * 6 + "=", " ", "\n", "secret: x", "pAssword = "]
+    for _ in range(300):
+        text = "".join(draw.choices(pieces, k=12))
+        found = secret_scan.candidates(text)
+        known = [(s, e) for s, kind, e, _ in found if kind < 3]
+        runs = [m for m in secret_scan._RUN.finditer(text) if secret_scan._MIXED.match(m[0])]
+        free = [(m.start(), m.end()) for m in runs if not any(s < m.end() and m.start() < e for s, e in known)]
+        assert [(s, e) for s, kind, e, _ in found if kind == 3] == free
+    began = time.process_time()
+    assert len(secret_scan.candidates(" ".join(pieces) * 80_000)) > 300_000
+    assert time.process_time() - began < 30
