@@ -17,21 +17,17 @@ from ledgerline.llm import decontaminate, language_id, mixture, near_dedup, shar
 from ledgerline.sources import materialize
 
 SHARDS = 8
-#: A text this long that fits no known language so badly is not prose; shorter ones vary too much to tell.
-MIN_SCORE, SCORED_CHARS = 0.3, 200
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language of the labelled ones; those without letters go, like long texts that fit none.
+    """Documents in a language of the labelled ones; those without letters go.
 
     Where no document is labelled, all with letters stay.
     """
     prototypes = language_id.learn_prototypes(docs)
     if not prototypes:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs, prototypes)
-    fits = (F.col("score") >= MIN_SCORE) | (F.char_length("doc.text") < SCORED_CHARS)
-    return found.filter((F.col("lang_pred") != language_id.UNKNOWN) & fits).select("doc.*")
+    return language_id.identify(docs, prototypes).filter(F.col("lang_pred") != language_id.UNKNOWN).select("doc.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +46,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their shard and slot."""
-    return sharding.interleave_shards(docs, SHARDS).select("doc.*", "shard", "slot")
+    """All documents with their shard and slot, which replace columns of these names."""
+    return sharding.interleave_shards(docs.drop("shard", "slot"), SHARDS).select("doc.*", "shard", "slot")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
