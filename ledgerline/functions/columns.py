@@ -92,7 +92,7 @@ def amount_text_parses(c: Column | str) -> Column:
 
 
 def _amount(c: Column) -> Column:
-    return F.trim(c).try_cast("decimal(38,10)").try_cast(MONEY)
+    return F.trim(c).try_cast(MONEY)
 
 
 def amount_text_is_zero(c: Column | str) -> Column:

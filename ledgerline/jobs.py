@@ -32,6 +32,11 @@ from ledgerline.sources import (
 from ledgerline.sources.schemas import DATE_COLUMNS, MONEY_COLUMNS, RAW_COLUMNS
 
 
+def _extracts(spark: SparkSession, folder: str, policy: Policy, require: bool = True) -> Extracts:
+    """The extracts of a folder, in the format that the policy names."""
+    return Extracts(spark, folder, policy.extract_format, require=require, date_format=policy.date_format)
+
+
 class Run:
     """Shared inputs of one job run: extracts, cleaned tables and KPIs, built lazily."""
 
@@ -42,7 +47,7 @@ class Run:
         self.folder = folder
         self.policy = policy
         self.shared = shared
-        self.x = Extracts(spark, folder, policy.extract_format, date_format=policy.date_format)
+        self.x = _extracts(spark, folder, policy)
         self.clean = cleaning.CleanTables(self.x, policy)
         self._memo: dict[str, DataFrame] = {}
 
@@ -125,9 +130,7 @@ class Run:
 
     # Quality and serving -------------------------------------------------
     def raw_tables(self) -> dict[str, DataFrame]:
-        loose = Extracts(
-            self.spark, self.folder, self.policy.extract_format, require=False, date_format=self.policy.date_format
-        )
+        loose = _extracts(self.spark, self.folder, self.policy, require=False)
         return {t: loose.raw(t) for t in RECEIVABLES_TABLES}
 
     def quality_report(self) -> DataFrame:
@@ -149,7 +152,7 @@ def dedupe_keep_first(spark: SparkSession, folder: str, policy: Policy = DEFAULT
     """First raw invoice row per invoice id in stored order, columns unchanged."""
     from ledgerline.operators import first_per_key
 
-    raw = Extracts(spark, folder).raw("invoices")
+    raw = _extracts(spark, folder, policy).raw("invoices")
     keyed = raw.withColumn("_key", missing_to_null("invoice_id"))
     return first_per_key(keyed, ["_key"]).drop("_key", "_ord")
 
@@ -548,7 +551,7 @@ def load_raw_extracts(spark: SparkSession, folder: str, policy: Policy = DEFAULT
     """
     from ledgerline.functions import amount_text_parses, is_missing, parse_iso_date
 
-    x = Extracts(spark, folder)
+    x = _extracts(spark, folder, policy)
     parts = []
     for name in _EIGHT_EXTRACTS:
         raw = x.raw(name)
@@ -772,7 +775,7 @@ class MartRun:
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY):
         self.spark = spark
         self.policy = policy
-        self.x = Extracts(spark, folder, policy.extract_format, date_format=policy.date_format)
+        self.x = _extracts(spark, folder, policy)
         self._base = None
         self._kpis = None
 
@@ -856,44 +859,44 @@ def sql_marts_refresh(spark: SparkSession, folder: str, policy: Policy = DEFAULT
 # Monthly close -------------------------------------------------------------------
 
 
-def _close_input(spark: SparkSession, folder: str) -> DataFrame:
-    return Extracts(spark, folder, require=False).raw("close_input")
+def _close_input(spark: SparkSession, folder: str, policy: Policy) -> DataFrame:
+    return _extracts(spark, folder, policy, require=False).raw("close_input")
 
 
 def close_input_errors(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Close rows and amount fields that do not parse."""
-    return close.input_errors(_close_input(spark, folder))
+    return close.input_errors(_close_input(spark, folder, policy))
 
 
 def close_variance(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per close row: variance, status and action."""
-    return close.variance(_close_input(spark, folder), policy)
+    return close.variance(_close_input(spark, folder, policy), policy)
 
 
 def close_issues(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Quality issues of each close row."""
-    return close.issues(_close_input(spark, folder))
+    return close.issues(_close_input(spark, folder, policy))
 
 
 def close_unit_scorecard(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per business unit close totals."""
-    return close.unit_scorecard(close.variance(_close_input(spark, folder), policy))
+    return close.unit_scorecard(close.variance(_close_input(spark, folder, policy), policy))
 
 
 def close_control_summary(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row of close totals with the report status."""
-    rows = _close_input(spark, folder)
+    rows = _close_input(spark, folder, policy)
     return close.control_summary(close.variance(rows, policy), close.issues(rows))
 
 
 def close_issue_summary(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Close issue counts by unit and severity."""
-    return close.issue_summary(close.issues(_close_input(spark, folder)))
+    return close.issue_summary(close.issues(_close_input(spark, folder, policy)))
 
 
 def close_audit_log(spark: SparkSession, folder: str, run_id: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Four audit rows for the close run."""
-    rows = _close_input(spark, folder)
+    rows = _close_input(spark, folder, policy)
     return close.audit_log(rows, close.variance(rows, policy), close.issues(rows), run_id or policy.run_id)
 
 
@@ -903,7 +906,7 @@ def monthly_close_report(spark: SparkSession, folder: str, run_id: str | None =
     Returns the control summary row.  Outputs are written even when the close
     is blocked by quality issues.
     """
-    rows = _close_input(spark, folder)
+    rows = _close_input(spark, folder, policy)
     absent = close.missing_columns(rows)
     if absent:
         if not rows.isEmpty():
@@ -932,7 +935,7 @@ def monthly_close_report(spark: SparkSession, folder: str, run_id: str | None =
 
 
 def _labelled(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    return transactions.quarantine(Extracts(spark, folder).typed("transactions"), policy)
+    return transactions.quarantine(_extracts(spark, folder, policy).typed("transactions"), policy)
 
 
 def txn_quarantine(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -975,7 +978,7 @@ def transaction_validation_run(spark: SparkSession, folder: str, policy: Policy
     """Validate the transactions extract and publish accepted and rejected rows and the summaries."""
     from ledgerline.sources import check_columns
 
-    x = Extracts(spark, folder, require=False)
+    x = _extracts(spark, folder, policy, require=False)
     check_columns(x.raw("transactions"), "transactions")
     labelled = write_table(
         transactions.quarantine(x.typed("transactions"), policy), table_path(spark, "transactions/labelled", folder)

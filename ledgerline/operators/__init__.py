@@ -9,9 +9,11 @@ from ledgerline.operators.ordering import (
     semi_join_null_safe,
     with_key_count,
 )
+from ledgerline.operators.running import add_running_totals
 from ledgerline.operators.similar import join_one_edit_apart
 
 __all__ = [
+    "add_running_totals",
     "anti_join_null_safe",
     "connected_components",
     "first_per_key",

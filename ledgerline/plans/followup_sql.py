@@ -144,3 +144,19 @@ PERIOD_CUSTOMERS_SQL = with_ctes(
     """SELECT a.m AS first_month, b.m AS last_month, COUNT(DISTINCT customer_id) AS customers
 FROM months a JOIN months b ON a.m <= b.m LEFT JOIN status s ON s.reporting_month BETWEEN a.m AND b.m GROUP BY ALL""",
 )
+
+CUSTOMER_STATEMENTS_SQL = with_ctes(
+    [
+        *CLEANING_CTES,
+        (
+            "entries",
+            "SELECT customer_id, invoice_date AS entry_date, 'invoice' AS entry_type, invoice_id AS entry_id, invoice_id, invoice_amount AS amount FROM clean_invoices "
+            "UNION ALL SELECT i.customer_id, payment_date, 'payment', payment_id, p.invoice_id, -payment_amount "
+            "FROM clean_payments p JOIN clean_invoices i ON p.invoice_id IS NOT DISTINCT FROM i.invoice_id",
+        ),
+    ],
+    """SELECT e.customer_id, row_number() OVER w AS line_no, customer_name, entry_date, entry_type, entry_id, invoice_id,
+    amount::DECIMAL(18,2) AS amount, (SUM(amount) OVER w)::DECIMAL(18,2) AS balance
+FROM entries e LEFT JOIN clean_customers c ON e.customer_id IS NOT DISTINCT FROM c.customer_id
+WINDOW w AS (PARTITION BY e.customer_id ORDER BY entry_date, entry_type, entry_id NULLS LAST ROWS UNBOUNDED PRECEDING)""",
+)

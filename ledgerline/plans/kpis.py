@@ -108,9 +108,10 @@ def approx_monthly_customers(status: DataFrame, customers_clean: DataFrame, rsd:
 
     HyperLogLog++ sketches (``approx_count_distinct``) merge map-side and keep
     a fixed-size state per month however many invoices arrive; ``rsd`` is the
-    relative standard deviation of the estimate.
+    relative standard deviation of the estimate.  Invoices are reduced to
+    months and customers before customers are looked up.
     """
-    rows = _with_customer_attributes(status, customers_clean)
+    rows = _with_customer_attributes(status.select("reporting_month", "customer_id").distinct(), customers_clean)
     cust = F.col("customer_id")
     return rows.groupBy("reporting_month").agg(
         F.approx_count_distinct(cust, rsd).cast("long").alias("total_customers_est"),

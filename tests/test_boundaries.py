@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import jobs
+from ledgerline.functions import parse_amount_text
 from ledgerline.plans import close, kpis, marts
 from ledgerline.policy import DEFAULT_POLICY
 from ledgerline.sources import read_csv_report, read_extract, write_csv_report
@@ -142,3 +143,23 @@ def test_worklist_counts_every_finding_of_known_customers(spark, sf0001):
         assert r.critical_exceptions + r.high_exceptions + r.medium_exceptions + r.low_exceptions == counts[customer]
     report = jobs.customer_report(spark, sf0001)
     assert {r.customer_id for r in report.filter("exception_flag").collect()} <= set(found)
+
+
+def test_close_and_transactions_run_from_csv(spark, sf0001, tmp_path):
+    for table in ("close_input", "transactions"):
+        raw = read_extract(spark, sf0001, table).coalesce(1).sortWithinPartitions("_ord").drop("_ord")
+        if table == "transactions":
+            date = F.try_to_date("transaction_date", "yyyy-MM-dd")
+            raw = raw.withColumn("transaction_date", F.when(F.date_format(date, "yyyy-MM-dd") == F.col("transaction_date"), F.date_format(date, "dd.MM.yyyy")).otherwise(F.col("transaction_date")))
+        write_csv_report(raw, str(tmp_path / table))
+    policy = replace(DEFAULT_POLICY, extract_format="csv", date_format="dd.MM.yyyy")
+    for job in (jobs.close_variance, jobs.txn_validation_counts, jobs.txn_monthly_totals):
+        # Empty text arrives as missing, which changes no figure.
+        found, expected = (df.drop("month", "owner") for df in (job(spark, str(tmp_path), policy=policy), job(spark, sf0001)))
+        assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_close_amounts_are_rounded_once(spark):
+    texts = ["0.00499999999999", "0.005", " -1e3 ", "1e17", "48 200", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [str(r[0]) for r in rows.select(parse_amount_text("t")).collect()] == ["0.00", "0.01", "-1000.00", "None", "None", "None"]
