@@ -9,8 +9,8 @@ large customer) never lands whole in one task:
   the shuffle;
 * key repeat counts are a ``count`` aggregate joined back on the key, and the
   joined side has one row per key, so adaptive skew-join splitting applies;
-* gapless numbering range-partitions the rows, freezes the partitions with a
-  reliable checkpoint and adds per-partition offsets from a table whose size
+* gapless numbering range-partitions the rows, stores each with its partition
+  and place there, and adds per-partition offsets from a table whose size
   is the number of partitions.
 """
 
@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.sources.sinks import checkpoint_dir
+from ledgerline.sources.sinks import materialize
 
 _COPIES = "_copies"
 
@@ -82,20 +82,19 @@ def number_rows(
     """Add ``name``: 1..n without gaps in ``order``, computed in parallel.
 
     ``order`` must be a total order (end it with a unique tie-breaker).  The
-    input is first checkpointed, because range partitioning reads it twice
-    (once to sample boundaries).  Rows are then range-partitioned and sorted
+    input is stored first, because range partitioning reads it twice (once, and
+    then only the columns of ``order``, to sample boundaries).  Rows are then range-partitioned and sorted
     on ``order``; each row's position inside its partition is taken from
-    ``monotonically_increasing_id``.  That result is checkpointed too, so the
+    ``monotonically_increasing_id``.  That result is stored too, so the
     partition contents are fixed, then each partition's offset comes from the
     running sum of partition sizes, a table with one row per partition that is
     broadcast.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = (
-        df.checkpoint(eager=True)
+        materialize(df, "unranked")
         .repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_part", F.spark_partition_id())
@@ -103,7 +102,8 @@ def number_rows(
             "_pos",
             F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33),
         )
-    ).checkpoint(eager=True)
+    )
+    ranged = materialize(ranged, "ranked")
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

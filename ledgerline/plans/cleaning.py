@@ -184,7 +184,11 @@ def reconcile(invoices_clean: DataFrame, totals: DataFrame, as_of: dt.date) -> D
     ``payment_date``.  The join is plain equality, so an invoice without an id
     collects nothing.
     """
-    joined = invoices_clean.join(totals, "invoice_id", "left")
+    return with_balances(invoices_clean.join(totals, "invoice_id", "left"), as_of)
+
+
+def with_balances(joined: DataFrame, as_of: dt.date) -> DataFrame:
+    """Balances and flags of invoices with their ``collected_amount`` and ``payment_date``; null if there is none."""
     collected = F.coalesce(F.col("collected_amount"), F.lit(0).cast(MONEY))
     outstanding = F.greatest(F.col("invoice_amount") - collected, F.lit(0)).cast(MONEY)
     return joined.select(
@@ -197,7 +201,7 @@ def reconcile(invoices_clean: DataFrame, totals: DataFrame, as_of: dt.date) -> D
         (collected >= F.col("invoice_amount")).alias("is_paid"),
         ((outstanding > 0) & (F.col("due_date") < F.lit(as_of))).alias("is_overdue"),
         F.coalesce(F.col("payment_date") > F.col("due_date"), F.lit(False)).alias("paid_after_due_date"),
-        ORD,
+        *[c for c in joined.columns if c == ORD],
     )
 
 

@@ -75,8 +75,8 @@ def _with_customer_attributes(status: DataFrame, customers_clean: DataFrame) ->
     return status.join(attrs, status["customer_id"].eqNullSafe(attrs["_cid"]), "left").drop("_cid")
 
 
-def monthly_receivables(status: DataFrame, customers_clean: DataFrame) -> DataFrame:
-    """Per invoice month: customers, active customers, amounts, mean days and High-risk invoices."""
+def _customer_months(status: DataFrame, customers_clean: DataFrame) -> DataFrame:
+    """Sums per invoice month and customer, with the customer's flag and risk rating."""
     # Customers are looked up after their invoices are summed, so one with very many is no hot key.
     per_customer = status.groupBy("reporting_month", "customer_id").agg(
         F.sum("invoice_amount").alias("_revenue"),
@@ -87,7 +87,12 @@ def monthly_receivables(status: DataFrame, customers_clean: DataFrame) -> DataFr
         F.count("days_to_payment").alias("_days_n"),
         F.count(F.lit(1)).alias("_invoices"),
     )
-    per_customer = _with_customer_attributes(per_customer, customers_clean)
+    return _with_customer_attributes(per_customer, customers_clean)
+
+
+def monthly_receivables(status: DataFrame, customers_clean: DataFrame) -> DataFrame:
+    """Per invoice month: customers, active customers, amounts, mean days and High-risk invoices."""
+    per_customer = _customer_months(status, customers_clean)
     cust = F.col("customer_id")
     return per_customer.groupBy("reporting_month").agg(
         F.count(cust).alias("total_customers"),
@@ -103,6 +108,40 @@ def monthly_receivables(status: DataFrame, customers_clean: DataFrame) -> DataFr
     )
 
 
+#: Figures of a month that changes can be added to, and taken from.
+_SUMS = {
+    "total_revenue": "_revenue",
+    "collected_amount": "_collected",
+    "outstanding_amount": "_outstanding",
+    "overdue_amount": "_overdue",
+    "days_to_payment": "_days_sum",
+    "paid_invoices": "_days_n",
+}
+
+
+def month_sums(status: DataFrame, customers_clean: DataFrame) -> DataFrame:
+    """Sums per invoice month that add up over parts of the invoice table."""
+    risky = F.when(F.col("risk_rating") == "High", F.col("_invoices"))
+    sums = {name: F.sum(c) for name, c in _SUMS.items()} | {"high_risk_invoices": F.sum(risky)}
+    rows = _customer_months(status, customers_clean).groupBy("reporting_month")
+    return rows.agg(*[F.coalesce(c, F.lit(0)).cast("decimal(38,2)").alias(name) for name, c in sums.items()])
+
+
+def month_customers(pairs: DataFrame, customers_clean: DataFrame) -> DataFrame:
+    """Customers and active customers per month, from distinct pairs of month and customer."""
+    rows = _with_customer_attributes(pairs.filter("customer_id IS NOT NULL"), customers_clean).groupBy("reporting_month")
+    counts = {"total_customers": F.count("*"), "active_customers": F.count_if(F.col("active_flag") == "Y")}
+    return rows.agg(*[c.cast("decimal(38,2)").alias(name) for name, c in counts.items()])
+
+
+def receivables_of(sums: DataFrame) -> DataFrame:
+    """The monthly receivables table from the months' sums and customers."""
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("total_customers", "active_customers")]
+    amounts = [F.col(c).cast(MONEY).alias(c) for c in ("total_revenue", "collected_amount", "outstanding_amount", "overdue_amount")]
+    days = F.try_divide(F.col("days_to_payment").cast("double"), F.col("paid_invoices").cast("double")).alias("avg_days_to_payment")
+    return sums.select("reporting_month", *counts, *amounts, days, F.col("high_risk_invoices").cast("bigint").alias("high_risk_invoices"))
+
+
 def approx_monthly_customers(status: DataFrame, customers_clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct and distinct active customers per invoice month.
 
