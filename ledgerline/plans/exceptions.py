@@ -17,9 +17,9 @@ from ledgerline.functions import MONEY, month_label, parse_iso_date
 from ledgerline.operators import (
     anti_join_null_safe,
     first_per_key,
+    key_counts,
     number_rows,
     semi_join_null_safe,
-    with_key_count,
 )
 from ledgerline.policy import DEFAULT_POLICY, Policy
 from ledgerline.sources.extracts import ORD
@@ -140,8 +140,9 @@ def duplicate_invoices(invoices: DataFrame) -> DataFrame:
 
     ``invoices`` is the raw extract with missing-value texts read as NULL.
     """
-    counted = with_key_count(invoices, ["invoice_id"], "_copies").filter(F.col("_copies") > 1)
-    return counted.select(
+    # Only the few repeated ids meet the invoices, so these need no sorting by id.
+    repeated = key_counts(invoices, ["invoice_id"], "_copies").filter(F.col("_copies") > 1)
+    return semi_join_null_safe(invoices, repeated, "invoice_id", "invoice_id").select(
         *_rule_row(
             _raw_invoice_month(),
             F.col("customer_id"),
