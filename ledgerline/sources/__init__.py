@@ -4,6 +4,7 @@ from ledgerline.sources.extracts import (
     ORD,
     MissingColumnError,
     check_columns,
+    extract_files,
     extract_path,
     read_extract,
     typed,
@@ -40,6 +41,7 @@ __all__ = [
     "RECEIVABLES_TABLES",
     "check_columns",
     "checkpoint_dir",
+    "extract_files",
     "materialize",
     "extract_path",
     "output_root",

@@ -69,6 +69,20 @@ def check_columns(df: DataFrame, table: str, required: list[str] | None = None)
             raise MissingColumnError(table, name)
 
 
+def _stored_rows(spark: SparkSession, folder: str, table: str, fmt: str) -> DataFrame:
+    path = extract_path(folder, table, fmt)
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    if fmt == "csv":
+        return spark.read.csv(path, header=True, escape='"', inferSchema=False, multiLine=True)
+    raise ValueError(f"unsupported extract format: {fmt}")
+
+
+def _position(fmt: str) -> Column:
+    # CSV values may hold line breaks, so each file is read whole, in order.
+    return stored_order(F.monotonically_increasing_id() if fmt == "csv" else None)
+
+
 def read_extract(
     spark: SparkSession,
     folder: str,
@@ -85,25 +99,28 @@ def read_extract(
     Parquet extracts keep their stored types; CSV extracts are read as text by
     header and their numeric and timestamp columns are cast by name.
     """
-    path = extract_path(folder, table, fmt)
+    df = _stored_rows(spark, folder, table, fmt)
+    if require:
+        check_columns(df, table)
     if fmt == "parquet":
-        df = spark.read.parquet(path)
-        if require:
-            check_columns(df, table)
-        return iso_dates(df, table, date_format).select(*df.columns, stored_order().alias(ORD))
+        return iso_dates(df, table, date_format).select(*df.columns, _position(fmt).alias(ORD))
     if fmt == "csv":
-        df = spark.read.csv(path, header=True, escape='"', inferSchema=False, multiLine=True)
-        if require:
-            check_columns(df, table)
         types = dict(RAW_COLUMNS[table])
         cols = []
         for c in df.columns:
             t = types.get(c, "string")
             cols.append(F.col(c) if t == "string" else F.col(c).try_cast(t).alias(c))
-        # Values may hold line breaks, so each file is read whole, in order.
-        position = stored_order(F.monotonically_increasing_id())
-        return iso_dates(df.select(*cols, position.alias(ORD)), table, date_format)
-    raise ValueError(f"unsupported extract format: {fmt}")
+        return iso_dates(df.select(*cols, _position(fmt).alias(ORD)), table, date_format)
+
+
+def extract_files(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """The files of an extract that hold rows: ``file`` and ``block`` as in ``_ord``, the first ``row``, and the name.
+
+    ``source_file`` is the file's name without folder and ending.
+    """
+    name = F.regexp_replace(F.col("_metadata.file_name"), r"\.[^.]*$", "")
+    rows = _stored_rows(spark, folder, table, fmt).select(_position(fmt).alias(ORD), name.alias("source_file"))
+    return rows.groupBy(f"{ORD}.file", f"{ORD}.block", "source_file").agg(F.min(f"{ORD}.row").alias("first_row"))
 
 
 def typed(df: DataFrame, table: str) -> DataFrame:
