@@ -1,16 +1,19 @@
 """Filter documents by quality rules whose cutoffs have a proven risk.
 
 Each rule measures a ratio and rejects documents above a cutoff.  Cutoffs come
-from labelled documents: a cutoff is eligible in a stratum if an exact binomial
+from labelled documents: a cutoff is proven in a stratum if an exact binomial
 test shows that it rejects at most a given share of the good documents there.
-The test's level is divided by all cutoffs, rules and strata tried, so that
-with the stated confidence every chosen cutoff keeps its promise at once.  The
-strictest eligible cutoff is used; a stratum with too few labels has none.
+A rule's cutoffs are tested from the mildest to the strictest, and the first
+failure ends the sequence, so that a wrong cutoff can only be chosen if the first
+wrong one passes.  The test's level is therefore divided by rules and strata
+alone, and with the stated confidence every chosen cutoff keeps its promise at
+once.  Strata whose number of labels cannot prove any cutoff are not tested.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import takewhile
 from math import exp, lgamma, log, log1p
 
 import numpy as np
@@ -30,7 +33,7 @@ MAX_REPEAT_PERCENT = 50
 BROADCAST_STRATA = 10_000
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
-#: Rule: numerator, denominator and the cutoffs tried, strictest first.
+#: Rule: numerator, denominator and its cutoffs, strictest first.
 RULES: dict[str, tuple[str, str, tuple[float, ...]]] = {
     "repeated_words": ("n_repeat_words", "n_words", (0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4)),
     "repeated_lines": ("n_dup_lines", "n_lines", (0.02, 0.05, 0.1, 0.2, 0.3, 0.5)),
@@ -112,9 +115,17 @@ def binomial_tail(k: int, n: int, p: float) -> float:
     return min(1.0, sum(map(exp, terms)))
 
 
+def min_labels(max_false_rejection: float = MAX_FALSE_REJECTION, failure_chance: float = FAILURE_CHANCE, strata: int = 1) -> float:
+    """Good documents that a stratum needs for any proof, when that many strata are tested."""
+    return log(failure_chance / (strata * len(RULES))) / log1p(-max_false_rejection / len(RULES))
+
+
 def _choose(strata: int, max_false_rejection: float, failure_chance: float):
     risk = max_false_rejection / len(RULES)
-    level = failure_chance / (strata * sum(len(cutoffs) for _, _, cutoffs in RULES.values()))
+    level = failure_chance / (strata * len(RULES))
+
+    def proven(n: int, rejected: int) -> bool:
+        return rejected <= risk * n and binomial_tail(rejected, n, risk) <= level
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,12 +133,9 @@ def _choose(strata: int, max_false_rejection: float, failure_chance: float):
             for row in batch.to_pylist():
                 cuts = {"stratum": row["stratum"]}
                 for rule, (_, _, cutoffs) in RULES.items():
-                    passed = (
-                        c
-                        for c, k in zip(cutoffs, row[rule], strict=True)
-                        if k <= risk * row["n"] and binomial_tail(k, row["n"], risk) <= level
-                    )
-                    cuts[rule] = next(passed, None)
+                    mildest_first = reversed(list(zip(cutoffs, row[rule], strict=True)))
+                    passed = list(takewhile(lambda cut, n=row["n"]: proven(n, cut[1]), mildest_first))
+                    cuts[rule] = passed[-1][0] if passed else None
                 chosen.append(cuts)
             yield pa.RecordBatch.from_pylist(
                 chosen, pa.schema([("stratum", pa.string()), *((rule, pa.float64()) for rule in RULES)])
@@ -142,9 +150,9 @@ def choose_cutoffs(
     max_false_rejection: float = MAX_FALSE_REJECTION,
     failure_chance: float = FAILURE_CHANCE,
 ) -> DataFrame:
-    """The strictest eligible cutoff of each rule per stratum, from measured documents that are known to be good.
+    """The strictest proven cutoff of each rule per stratum, from measured documents that are known to be good.
 
-    A rule's cutoff is null where none is eligible.  A null stratum is one of its own.
+    A rule's cutoff is null where none is proven.  A null stratum is one of its own.
     """
     counts = good.groupBy(F.col(f"`{stratum}`").cast("string").alias("stratum")).agg(
         F.count("*").alias("n"),
@@ -155,13 +163,13 @@ def choose_cutoffs(
     )
     counts = materialize(counts, "label-counts")
     names = ", ".join(f"{rule} double" for rule in RULES)
-    return counts.mapInArrow(
-        _choose(max(counts.count(), 1), max_false_rejection, failure_chance), f"stratum string, {names}"
-    )
+    # The number of labels says nothing about the share rejected, so it may decide what is tested.
+    testable = counts.filter(F.col("n") >= min_labels(max_false_rejection, failure_chance)).count()
+    return counts.mapInArrow(_choose(max(testable, 1), max_false_rejection, failure_chance), f"stratum string, {names}")
 
 
 def filter_by_rules(measured: DataFrame, labels: DataFrame, doc_id: str = "doc_id", stratum: str = "lang") -> DataFrame:
-    """Measured documents with ``base_failed`` and ``kept``.
+    """Measured documents with ``base_failed``, ``kept`` and ``n_cutoffs``, the number of rules with a cutoff in their stratum.
 
     ``measured`` comes from :func:`measure` with ``doc_id`` and ``stratum``
     kept.  ``labels`` has ``doc_id`` and ``good``; a document with several
@@ -177,4 +185,5 @@ def filter_by_rules(measured: DataFrame, labels: DataFrame, doc_id: str = "doc_i
     passed = ~F.col("base_failed")
     for rule in RULES:
         passed &= F.coalesce(_ratio(rule) <= F.col(rule), F.lit(True))
-    return judged.select("doc", *MEASURES, "base_failed", passed.alias("kept"))
+    n_cutoffs = sum((F.col(rule).isNotNull().cast("int") for rule in RULES), F.lit(0))
+    return judged.select("doc", *MEASURES, "base_failed", passed.alias("kept"), n_cutoffs.alias("n_cutoffs"))

@@ -100,7 +100,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     labels = _read(spark, folder, "labels", "doc_id", "quality", "toxic")
     labels = labels.select("doc_id", F.expr("quality = 1 AND toxic = 0").alias("good"))
     judged = quality_rules.filter_by_rules(quality_rules.measure(documents, ["doc_id", "lang"]), labels)
-    columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_cutoffs")
     return judged.select("doc.doc_id", *columns)
 
 
