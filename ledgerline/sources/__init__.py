@@ -24,6 +24,7 @@ from ledgerline.sources.sinks import (
     output_root,
     read_csv_report,
     table_path,
+    temporary_tables,
     write_csv_report,
     write_table,
     write_text_summary,
@@ -48,6 +49,7 @@ __all__ = [
     "read_csv_report",
     "read_extract",
     "table_path",
+    "temporary_tables",
     "typed",
     "write_csv_report",
     "write_table",

@@ -10,11 +10,17 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.ledgerline.output.dir"
 
+#: Folders that :func:`materialize` made within the current :func:`temporary_tables` block; None outside of one.
+_MADE: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
@@ -63,14 +69,39 @@ def table_path(spark: SparkSession, name: str, source: str | None = None) -> str
     return f"{root}/{name}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that are stored within the block, once it ends.
+
+    Results must be written within the block, as those that are still lazy may
+    read the removed tables.  An inner block removes only its own tables.  If the
+    block fails, its tables are removed as well.
+    """
+    made: list[str] = []
+    outer = _MADE.set(made)
+    try:
+        yield
+    finally:
+        _MADE.reset(outer)
+        hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+        for table in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+            path.getFileSystem(hadoop).delete(path, True)
+
+
+def materialize(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Store ``df`` once as Parquet under the shared checkpoint folder and return the stored table.
 
     Used for intermediate tables that several branches of one job read: the
     lineage is computed once, later reads prune columns, and a lost executor
-    re-reads files instead of recomputing the lineage.
+    re-reads files instead of recomputing the lineage.  The table stays until it
+    is deleted by hand, unless this runs within :func:`temporary_tables` and
+    ``keep`` is not set.
     """
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}-{name}"
+    made = _MADE.get()
+    if made is not None and not keep:
+        made.append(path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
