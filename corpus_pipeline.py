@@ -3,7 +3,8 @@
 Each stage takes all documents that the one before it kept and returns the
 documents table again; the last one adds each document's shard and its place
 there.  :func:`run` stores every stage's result before the next one starts, so
-a stage never repeats the work of another.
+a stage never repeats the work of another, and removes what the stage stored on
+its way.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import decontaminate, language_id, mixture, near_dedup, sharding
-from ledgerline.sources import materialize
+from ledgerline.sources import materialize, temporary_tables
 
 SHARDS = 8
 
@@ -63,5 +64,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with temporary_tables(spark):
+            docs = materialize(stage(spark, docs, sf_dir), name, keep=True)
     return docs

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import time
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerline.llm import chat_format, decontaminate, language_id, near_dedup, secret_scan
+from ledgerline.sources import checkpoint_dir
 
 WORDS = [f"word{i}" for i in range(60)]
 NEAR = [" ".join([*WORDS, end]) for end in ("one", "two", "three")]
@@ -77,7 +79,11 @@ def test_pipeline_runs_whole(spark, tmp_path):
     folder = str(tmp_path)
     spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, shard string").write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([("q", leak)], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    tables = f"{checkpoint_dir(spark).removeprefix('file:')}/tables"
+    before = set(os.listdir(tables)) if os.path.exists(tables) else set()
     found = corpus_pipeline.run(spark, folder)
+    left = sorted(name.split("-", 1)[1] for name in set(os.listdir(tables)) - before)
+    assert left == sorted(name for name, _ in corpus_pipeline.STAGES)
     assert found.columns == ["doc_id", "text", "lang", "source", "shard", "slot"]
     kept = found.collect()
     ids = {r.doc_id for r in kept}
