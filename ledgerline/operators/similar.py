@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 
 def _versions(text: Column) -> Column:
-    """The text, and all texts that result from deleting one character (code point)."""
+    """Hashes of the text, which comes first, and of all texts that result from deleting one character (code point)."""
     n = F.char_length(text)
-    shorter = F.transform(F.sequence(F.lit(1), n), lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, n)))
-    return F.array_distinct(F.concat(F.array(text), F.when(n > 0, shorter).otherwise(F.array().cast("array<string>"))))
+    # Deleting any character of a run of equal ones gives the same text, so only the last of each run is deleted.
+    places = F.filter(F.sequence(F.lit(0), n), lambda i: (i == 0) | (F.substring(text, i, F.lit(1)) != F.substring(text, i + 1, F.lit(1))))
+    shorter = lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, n))
+    return F.transform(places, lambda i: F.xxhash64(F.when(i == 0, text).otherwise(shorter(i))))
 
 
 def join_one_edit_apart(left: DataFrame, right: DataFrame, left_text: str, right_text: str, on: Sequence[str]) -> DataFrame:
@@ -29,9 +31,10 @@ def join_one_edit_apart(left: DataFrame, right: DataFrame, left_text: str, right
     on = list(on)
     # Texts are only taken apart where the other table has the same values at all.
     right = right.join(left.select(*on).distinct(), on, "left_semi")
-    a = left.withColumn("_version", F.explode(_versions(F.col(left_text)))).withColumn("_version", F.xxhash64("_version"))
-    b = right.withColumn("_version", F.explode(_versions(F.col(right_text)))).withColumn("_version", F.xxhash64("_version"))
-    pairs = a.join(b, [*on, "_version"]).filter(F.levenshtein(left_text, right_text, 1) >= 0)
-    # A pair that meets in several versions counts in the smallest of them.
-    shared = F.array_intersect(_versions(F.col(left_text)), _versions(F.col(right_text)))
-    return pairs.filter(F.col("_version") == F.xxhash64(F.array_min(shared))).drop("_version")
+    a = left.select("*", F.posexplode(_versions(F.col(left_text))).alias("_deleted", "_version"))
+    b = right.select("*", F.explode(_versions(F.col(right_text))).alias("_version"))
+    # Versions are many times the rows that they come from, so neither side is ever sent whole to every task.
+    pairs = a.join(b.hint("merge"), [*on, "_version"])
+    # Equal texts meet in all their versions and count in the first; others that are one edit apart share only one.
+    once = (F.col(left_text) != F.col(right_text)) | (F.col("_deleted") == 0)
+    return pairs.filter(once & (F.levenshtein(left_text, right_text, 1) >= 0)).drop("_deleted", "_version")

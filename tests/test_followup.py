@@ -98,3 +98,20 @@ def test_curve_and_forecast(spark):
     assert forecast["Low", 1].expected_amount == 40 + 10 and forecast["Low", 2].expected_amount == 0
     assert forecast["Low", 2].week_start == dt.date(2026, 1, 8) and forecast["Low", 2].open_amount == 50
     assert forecast["High", 1].expected_amount == 0
+
+
+def test_one_edit_apart_lists_each_pair_once_and_sends_no_versions_whole(spark):
+    # Made-up names with runs of equal characters, swapped neighbours and characters beyond the basic plane.
+    words = ["", "a", "b", "aa", "ab", "ba", "aab", "aba", "baa", "aaa", "aaaa", "éa", "é", "🙂a", "a🙂", "🙂", "abab", "baba"]
+    left = spark.createDataFrame([(1, w) for w in words], "k int, a string")
+    found = join_one_edit_apart(left, left.withColumnRenamed("a", "b"), "a", "b", on=["k"])
+
+    def near(a, b):
+        shorter = {b[:i] + b[i + 1 :] for i in range(len(b))}
+        replaced = len(a) == len(b) and sum(x != y for x, y in zip(a, b)) <= 1
+        return replaced or a in shorter or b in {a[:i] + a[i + 1 :] for i in range(len(a))}
+
+    assert sorted((r.a, r.b) for r in found.collect()) == sorted((a, b) for a in words for b in words if near(a, b))
+    # However small the tables, their versions are shuffled and not collected for a broadcast.
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "_version" in line]
