@@ -39,3 +39,8 @@ def test_state_has_one_partition_for_each_core(spark, sf0001, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     partitions = [p for p in os.listdir(f"{tmp_path}/state/checkpoints/arrived/state/0") if p.isdigit()]
     assert len(partitions) == cores
+
+
+def test_clean_tables_are_written_once(spark, sf0001, stored):
+    jobs.publish_clean_tables(spark, sf0001)
+    assert stored() == []
