@@ -44,3 +44,15 @@ def test_state_has_one_partition_for_each_core(spark, sf0001, tmp_path):
 def test_clean_tables_are_written_once(spark, sf0001, stored):
     jobs.publish_clean_tables(spark, sf0001)
     assert stored() == []
+
+
+def test_reporting_pack_keeps_positions_only_where_rules_need_them(spark, sf0001, stored):
+    jobs._write_clean_tables(jobs.Run(spark, sf0001), with_positions=True)
+    assert _names(stored()) == ["contracts", "invoices", "status"]
+
+
+def test_dates_are_exact_days(spark):
+    # Made-up dates: only the first is a day written as yyyy-MM-dd.
+    texts = ["2024-02-29", "2023-02-29", "2024-02-29\n", "2024-02-2 ", "2024-02-29T", "2024-2-29"]
+    rows = spark.createDataFrame([(t,) for t in texts], "day string").select(parse_iso_date("day").cast("string"))
+    assert [r[0] for r in rows.collect()] == ["2024-02-29"] + [None] * 5
