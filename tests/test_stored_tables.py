@@ -56,3 +56,12 @@ def test_dates_are_exact_days(spark):
     texts = ["2024-02-29", "2023-02-29", "2024-02-29\n", "2024-02-2 ", "2024-02-29T", "2024-2-29"]
     rows = spark.createDataFrame([(t,) for t in texts], "day string").select(parse_iso_date("day").cast("string"))
     assert [r[0] for r in rows.collect()] == ["2024-02-29"] + [None] * 5
+
+
+def test_csv_text_is_parsed_once(spark, sf0001, tmp_path, stored):
+    write_csv_report(spark.read.parquet(f"{sf0001}/customers.parquet"), f"{tmp_path}/customers")
+    extracts = Extracts(spark, str(tmp_path), "csv")
+    rows = extracts.raw("customers")
+    assert extracts.unchecked("customers") is rows
+    assert _names(stored()) == ["customers"]
+    assert all(f.endswith(".parquet") for f in rows.inputFiles())
