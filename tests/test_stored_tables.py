@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from ledgerline import followup_jobs, jobs
+from ledgerline import jobs
 from ledgerline.functions import parse_iso_date
 from ledgerline.plans.extracts import Extracts
 from ledgerline.sources import checkpoint_dir, write_csv_report
@@ -58,6 +58,13 @@ def test_dates_are_exact_days(spark):
     assert [r[0] for r in rows.collect()] == ["2024-02-29"] + [None] * 5
 
 
+def test_findings_are_numbered_without_their_texts(spark, sf0001, stored):
+    log = jobs.Run(spark, sf0001, shared=True).exception_log()
+    ranked = dict(stored())["ranked"]
+    assert not {"description", "suggested_action", "exception_type"} & set(spark.read.parquet(ranked).columns)
+    assert log.filter("description IS NULL OR suggested_action IS NULL OR severity IS NULL").isEmpty()
+
+
 def test_csv_text_is_parsed_once(spark, sf0001, tmp_path, stored):
     write_csv_report(spark.read.parquet(f"{sf0001}/customers.parquet"), f"{tmp_path}/customers")
     extracts = Extracts(spark, str(tmp_path), "csv")
