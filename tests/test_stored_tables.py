@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from ledgerline import jobs
+from ledgerline import followup_jobs, jobs
 from ledgerline.functions import parse_iso_date
 from ledgerline.plans.extracts import Extracts
 from ledgerline.sources import checkpoint_dir, write_csv_report
@@ -72,3 +72,8 @@ def test_csv_text_is_parsed_once(spark, sf0001, tmp_path, stored):
     assert extracts.unchecked("customers") is rows
     assert _names(stored()) == ["customers"]
     assert all(f.endswith(".parquet") for f in rows.inputFiles())
+
+
+def test_statement_entries_are_derived_once(spark, sf0001, stored):
+    followup_jobs.customer_statements(spark, sf0001)
+    assert _names(stored()) == ["entries"]
