@@ -109,7 +109,10 @@ def invoice_controls(invoices: DataFrame, customers: DataFrame) -> DataFrame:
 def reporting_base(
     invoices: DataFrame, payments: DataFrame, customers: DataFrame, as_of: dt.date
 ) -> DataFrame:
-    """Valid-amount invoices with customer attributes and non-negative payment totals."""
+    """Valid-amount invoices with customer attributes and non-negative payment totals.
+
+    Payments are joined first, so that customers' texts are moved only once.
+    """
     valid = invoices.filter((F.col("invoice_amount") >= 0) & (F.col("due_date") >= F.col("invoice_date")))
     paid = (
         payments.filter(F.col("payment_amount") >= 0)
@@ -121,8 +124,8 @@ def reporting_base(
         .withColumnRenamed("invoice_id", "_pid")
     )
     attrs = customers.select(*EXPORT_GROUP).withColumnRenamed("customer_id", "_cid")
-    joined = valid.join(attrs, valid["customer_id"] == attrs["_cid"], "inner").join(
-        paid, valid["invoice_id"] == paid["_pid"], "left"
+    joined = valid.join(paid, valid["invoice_id"] == paid["_pid"], "left").join(
+        attrs, valid["customer_id"] == attrs["_cid"], "inner"
     )
     collected = F.coalesce(F.col("_collected"), _zero()).cast(MONEY)
     outstanding = F.greatest(F.col("invoice_amount") - collected, _zero()).cast(MONEY)
@@ -148,6 +151,12 @@ def reporting_base(
     )
 
 
+def customer_months(base: DataFrame) -> DataFrame:
+    """The reporting base summed by month and customer; monthly KPIs and ranks of it are those of the base."""
+    amounts = ["invoice_amount", "collected_amount", "outstanding_amount", "overdue_amount"]
+    return base.groupBy("reporting_month", *RANK_GROUP).agg(*[F.sum(c).alias(c) for c in amounts])
+
+
 def monthly_kpis(base: DataFrame, targets: DataFrame) -> DataFrame:
     """Monthly totals, rates, distinct High-risk share, target achievement and change on the previous row.
 

@@ -77,3 +77,8 @@ def test_csv_text_is_parsed_once(spark, sf0001, tmp_path, stored):
 def test_statement_entries_are_derived_once(spark, sf0001, stored):
     followup_jobs.customer_statements(spark, sf0001)
     assert _names(stored()) == ["entries"]
+
+
+def test_customer_sums_are_derived_once(spark, sf0001, stored):
+    jobs.mart_operational_summary(spark, sf0001)
+    assert _names(stored()) == ["customer-months"]
