@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import MONEY, month_label
+from ledgerline.sources.sinks import materialize
 
 VERSIONED_COLUMNS = ["customer_id", "invoice_date", "due_date", "invoice_amount", "currency", "status"]
 
@@ -100,33 +101,40 @@ def country_target_attainment(status: DataFrame, customers: DataFrame, targets:
 def collection_effectiveness(invoices: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Collected amount against opening and newly invoiced receivables, per month and country.
 
-    An invoice's balance changes only in months with its date or a payment.
-    These changes are summed per month and country, and then over time, so no
-    month reads the invoices before it again.
+    An invoice's balance changes only with its issue and its payments, which are
+    summed by month first.  These changes are summed per month and country, and
+    then over time, so no month reads the invoices before it again.  The order of
+    an invoice's changes within a month makes no difference to their sum.
     """
     zero, nobody = F.lit(0).cast(MONEY), F.lit(None).cast("struct<customer_id:string>")
     issued = invoices.select(
         "invoice_id", month_label("invoice_date").alias("month"), F.col("invoice_amount").alias("invoiced"), zero.alias("paid"), F.struct("customer_id").alias("owner")
     )
-    paid = payments.filter("invoice_id IS NOT NULL").select(
-        "invoice_id", month_label("payment_date").alias("month"), zero.alias("invoiced"), F.col("payment_amount").alias("paid"), nobody.alias("owner")
-    )
-    events = issued.union(paid).groupBy("invoice_id", "month").agg(
-        F.sum("invoiced").alias("invoiced"), F.sum("paid").alias("paid"), F.max("owner").alias("owner")
-    )
+    monthly_payments = payments.filter("invoice_id IS NOT NULL").groupBy("invoice_id", month_label("payment_date").alias("month"))
+    paid = monthly_payments.agg(F.sum("payment_amount").alias("paid")).select("invoice_id", "month", zero.alias("invoiced"), "paid", nobody.alias("owner"))
     invoice = Window.partitionBy("invoice_id")
     so_far = invoice.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    due = F.when(F.max("owner").over(so_far).isNotNull(), F.greatest(F.sum("invoiced").over(so_far) - F.sum("paid").over(so_far), F.lit(0)))
-    events = events.withColumn("balance", F.coalesce(due, F.lit(0))).withColumn("owner", F.max("owner").over(invoice))
-    change = F.col("balance") - F.coalesce(F.lag("balance").over(invoice.orderBy("month")), F.lit(0))
+    events = issued.union(paid).withColumns({
+        "open": F.sum(F.col("invoiced") - F.col("paid")).over(so_far),
+        "known": F.max(F.col("owner").isNotNull()).over(so_far),
+        "issued": F.col("owner").isNotNull(),
+        "owner": F.max("owner").over(invoice),
+    })
+    before = F.when(F.col("issued"), F.lit(0)).otherwise(F.greatest(F.col("open") + F.col("paid"), F.lit(0)))
+    change = F.when(F.col("known"), F.greatest("open", F.lit(0)) - before).otherwise(F.lit(0))
     per_customer = events.withColumn("change", change).groupBy("month", F.col("owner.customer_id").alias("customer_id")).agg(
-        F.sum("change").alias("change"), F.sum("invoiced").alias("invoiced"), F.sum("paid").alias("paid")
+        F.sum("change").alias("change"), F.sum("invoiced").alias("invoiced"), F.sum("paid").alias("paid"), F.max("issued").alias("issued")
+    )
+    by_country = _with_customer(per_customer, customers, "country").groupBy("month", "country").agg(
+        F.sum("change").alias("change"), F.sum("invoiced").alias("invoiced"), F.sum("paid").alias("paid"), F.max("issued").alias("issued")
     )
-    by_country = _with_customer(per_customer, customers, "country").select("month", "country", "change", "invoiced", "paid")
-    months = invoices.select(month_label("invoice_date").alias("month")).distinct().agg(F.collect_list("month").alias("months"))
-    countries = _with_customer(invoices.select("customer_id").distinct(), customers, "country").select("country").distinct()
+    # A row per month and country: stored, so that listing them does not clean the invoices again.
+    by_country = materialize(by_country, "country-changes")
+    issued_in = by_country.filter("issued")
+    months = issued_in.select("month").distinct().agg(F.collect_list("month").alias("months"))
+    countries = issued_in.select("country").distinct()
     listed = countries.select(F.explode(months.scalar()).alias("month"), "country", F.lit(True).alias("listed"))
-    monthly = by_country.unionByName(listed, allowMissingColumns=True).groupBy("month", "country").agg(
+    monthly = by_country.drop("issued").unionByName(listed, allowMissingColumns=True).groupBy("month", "country").agg(
         _total("change").alias("change"), _total("invoiced").alias("invoiced_amount"), _total("paid").alias("collected_amount"), F.max("listed").alias("listed")
     )
     before = Window.partitionBy("country").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)

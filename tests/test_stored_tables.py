@@ -82,3 +82,8 @@ def test_statement_entries_are_derived_once(spark, sf0001, stored):
 def test_customer_sums_are_derived_once(spark, sf0001, stored):
     jobs.mart_operational_summary(spark, sf0001)
     assert _names(stored()) == ["customer-months"]
+
+
+def test_months_and_countries_come_from_stored_changes(spark, sf0001, stored):
+    jobs.collection_effectiveness_index(spark, sf0001)
+    assert _names(stored()) == ["country-changes"]
