@@ -8,6 +8,7 @@ import pytest
 
 from ledgerline import followup_jobs, jobs
 from ledgerline.functions import parse_iso_date
+from ledgerline.plans import kpis
 from ledgerline.plans.extracts import Extracts
 from ledgerline.sources import checkpoint_dir, write_csv_report
 from ledgerline.streaming import incremental, keyed
@@ -51,6 +52,26 @@ def test_reporting_pack_keeps_positions_only_where_rules_need_them(spark, sf0001
     assert _names(stored()) == ["contracts", "invoices", "status"]
 
 
+def test_small_tables_that_rules_look_up_are_stored(spark, sf0001, stored):
+    jobs.exception_stage_refresh(spark, sf0001)
+    names = _names(stored())
+    assert {"repeated-invoices", "negative-payments", "ended-contracts"} <= set(names)
+    assert "status" not in names
+
+
+def test_amounts_are_summed_by_month_and_not_by_customer(spark):
+    # Made-up invoices; the customer without an id has a High rating.
+    status = spark.sql("""SELECT * FROM VALUES
+        ('2025-01', 'A', 10.00BD, 4.00BD, 6.00BD, true, 3),
+        ('2025-01', 'A', 20.00BD, 20.00BD, 0.00BD, false, null),
+        ('2025-01', null, 5.00BD, 0.00BD, 5.00BD, false, 8)
+        AS t(reporting_month, customer_id, invoice_amount, collected_amount, outstanding_amount, is_overdue, days_to_payment)""")
+    customers = spark.createDataFrame([("A", "Y", "Low"), (None, "Y", "High")], "customer_id string, active_flag string, risk_rating string")
+    assert kpis._customer_months(status, customers).filter("customer_id IS NOT NULL AND _revenue IS NOT NULL").isEmpty()
+    month = [float(v) for v in kpis.monthly_receivables(status, customers).drop("reporting_month").first()]
+    assert month == [1, 1, 35, 24, 11, 6, 5.5, 1]
+
+
 def test_dates_are_exact_days(spark):
     # Made-up dates: only the first is a day written as yyyy-MM-dd.
     texts = ["2024-02-29", "2023-02-29", "2024-02-29\n", "2024-02-2 ", "2024-02-29T", "2024-2-29"]
